@@ -24,6 +24,7 @@ MDY_SLASH = (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", "mdy")
 DMY_SLASH = (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", "dmy")
 YMD_STRICT = (r"^(\d{4})-(\d{2})-(\d{2})$", "ymd")
 YMD_HMS_STRICT = (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", "ymdHMS")
+DMY_SLASH_STRICT = (r"^(\d{2})/(\d{2})/(\d{4})$", "dmy")
 
 # Month-first is the fallback for ambiguous slashed dates.
 DEFAULT_FORMATS = (YMD, YMD_HMS, YMD_SLASH, YMD_CHINESE, MDY_SLASH)

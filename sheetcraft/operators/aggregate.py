@@ -109,19 +109,21 @@ def _label(columns) -> Column:
 
 def pivot_table(df: DataFrame, index_columns, column_columns, value_column: str, agg_function: str = "sum",
                 fill_value=0, margins: bool = False, margins_name: str = "合计", labels=None,
-                total_column: str | None = None) -> DataFrame:
+                total_column: str | None = None, drop_missing_values: bool = True) -> DataFrame:
     """Pivot a value by row keys and column keys.
 
     Column labels join several column keys with ``_``; pass ``labels`` to
     fix the output columns (and skip the job that discovers them).  Rows
-    with a missing key or value do not count.  With ``margins`` the totals
+    with a missing key do not count, nor (by default) rows with a missing
+    value; keep those and a group whose values are all missing still gets
+    its row, filled like any gap.  With ``margins`` the totals
     are recomputed from the rows, not from the cells: grouping sets give
     the per-cell, per-row, per-column and grand aggregates in one pass.
     """
     index = as_list(index_columns)
     columns = as_list(column_columns)
     require_columns(index + columns + [value_column], df.columns)
-    base = remove_null_keys(df, index + columns + [value_column])
+    base = remove_null_keys(df, index + columns + ([value_column] if drop_missing_values else []))
     labelled = base.withColumn("_label", _label(columns) if columns else F.lit(value_column))
     if labels is None:
         labels = [r[0] for r in labelled.select("_label").distinct().orderBy("_label").collect()]
