@@ -98,20 +98,33 @@ def data_statistics(df: DataFrame, columns=None, include_count: bool = True, inc
     return one.select(F.inline(F.array(*[entry(i, n) for i, n in enumerate(names)])))
 
 
-def approx_distinct_profile(df: DataFrame, columns=None, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+SKETCH_LG_K = 14
+
+
+def _sketchable(df: DataFrame, name: str) -> Column:
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        return col(name)
+    return col(name).cast("string")
+
+
+def approx_distinct_profile(df: DataFrame, columns=None, lg_k: int = SKETCH_LG_K, exact_below: int = 1000) -> DataFrame:
     """Approximate distinct counts per column, and exact null counts.
 
-    A first pass estimates every column with HyperLogLog++; columns whose
-    estimate is small get an exact distinct count in a second pass, which is
-    cheap precisely because they have few values.
+    A first pass builds one HyperLogLog sketch per column (relative error
+    about 0.8% at ``lg_k`` 14; sketches merge map-side, so the pass scales
+    with the data).  Columns whose estimate is small are counted exactly in
+    a second pass as the size of their set of values: a plain aggregate
+    whose state is bounded by those few values.
     """
     names = as_list(columns) if columns else list(df.columns)
-    first = df.agg(*[F.approx_count_distinct(col(c), rsd).alias(f"d{i}") for i, c in enumerate(names)],
+    first = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(df, c), lg_k)).alias(f"d{i}")
+                     for i, c in enumerate(names)],
                    *[F.count_if(col(c).isNull()).alias(f"z{i}") for i, c in enumerate(names)]).first()
     small = [i for i in range(len(names)) if first[f"d{i}"] < exact_below]
     exact = {}
     if small:
-        row = df.agg(*[F.count_distinct(col(names[i])).alias(f"e{i}") for i in small]).first()
+        row = df.agg(*[F.size(F.collect_set(col(names[i]))).alias(f"e{i}") for i in small]).first()
         exact = {i: row[f"e{i}"] for i in small}
     data = [(c, int(exact.get(i, first[f"d{i}"])), int(first[f"z{i}"])) for i, c in enumerate(names)]
     return df.sparkSession.createDataFrame(data, "column_name string, distinct_approx bigint, nulls bigint")

@@ -7,6 +7,7 @@ are one aggregation pass turned into rows with ``stack``/``inline``.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -71,63 +72,85 @@ def validate_rule(df: DataFrame, column: str, rule: str = "not_empty", rule_valu
     return Validation(flagged.filter("_ok").drop("_ok"), flagged.filter(~F.col("_ok")).drop("_ok"), report)
 
 
-def data_validation(df: DataFrame, check_nulls: bool = True, null_columns=None, check_duplicates: bool = True,
-                    duplicate_columns=None, check_numeric: bool = False, numeric_column: str | None = None,
-                    min_value: float = 0, max_value: float = 999999, order=None) -> Validation:
+@dataclass(frozen=True)
+class RowChecks:
     """Null, duplicate and range checks, counted independently.
 
     A row is invalid when a listed column is missing, when it repeats an
     earlier row's duplicate key (in ``order``; the first copy stays valid),
     or when the numeric column is outside the inclusive range (missing
-    passes).  The report has one row per failing check, or a single pass row.
+    passes).
     """
-    null_cols = as_list(null_columns) or list(df.columns)
-    dup_cols = as_list(duplicate_columns) or list(df.columns)
-    require_columns(null_cols + dup_cols + ([numeric_column] if check_numeric else []), df.columns)
-    flagged = flag_duplicates(df, dup_cols, "first", order, "_dup") if check_duplicates \
-        else df.withColumn("_dup", F.lit(False))
-    failures = [F.col("_dup")]
-    aggs = []
-    report_rows = []
-    if check_nulls:
-        for i, name in enumerate(null_cols):
+    null_columns: tuple = ()
+    duplicate_columns: tuple = ()
+    numeric_column: str | None = None
+    min_value: float = 0
+    max_value: float = 999999
+    order: tuple | None = None
+
+    def flag(self, df: DataFrame) -> DataFrame:
+        """Rows with ``_dup`` (the only check that needs other rows)."""
+        require_columns(list(self.null_columns) + list(self.duplicate_columns)
+                        + ([self.numeric_column] if self.numeric_column else []), df.columns)
+        if self.duplicate_columns:
+            return flag_duplicates(df, list(self.duplicate_columns), "first", self.order, "_dup")
+        return df.withColumn("_dup", F.lit(False))
+
+    def _out_of_range(self) -> Column:
+        x = col(self.numeric_column).cast("double")
+        return F.coalesce(~x.between(float(self.min_value), float(self.max_value)), F.lit(False))
+
+    def split(self, flagged: DataFrame, columns) -> Validation:
+        """Valid rows, invalid rows and the report from flagged rows."""
+        failures = [F.col("_dup")] + [col(c).isNull() for c in self.null_columns]
+        if self.numeric_column:
+            failures.append(self._out_of_range())
+        bad = failures[0]
+        for f in failures[1:]:
+            bad = bad | f
+        aggs, rows = [], []
+        for i, name in enumerate(self.null_columns):
             aggs.append(F.count_if(col(name).isNull()).alias(f"null{i}"))
-            failures.append(col(name).isNull())
-            report_rows.append((f"null{i}", "空值", name, lambda n, name=name: F.concat(
+            rows.append((f"null{i}", "空值", name, lambda n, name=name: F.concat(
                 F.lit(f"列 '{name}' 包含 "), n.cast("string"), F.lit(" 个空值"))))
-    if check_duplicates:
-        aggs.append(F.count_if("_dup").alias("dup"))
-        label = "[" + ", ".join(f"'{c}'" for c in dup_cols) + "]"
-        report_rows.append(("dup", "重复", label, lambda n: F.concat(F.lit("发现 "), n.cast("string"),
-                                                                     F.lit(" 行重复数据"))))
-    if check_numeric:
-        x = col(numeric_column).cast("double")
-        out_of_range = F.coalesce(~x.between(float(min_value), float(max_value)), F.lit(False))
-        aggs.append(F.count_if(out_of_range).alias("range"))
-        failures.append(out_of_range)
-        bounds = f"[{_num(min_value)}, {_num(max_value)}]"
-        report_rows.append(("range", "范围", numeric_column, lambda n: F.concat(
-            F.lit(f"列 '{numeric_column}' 有 "), n.cast("string"), F.lit(f" 个值超出范围 {bounds}"))))
-    bad = failures[0]
-    for f in failures[1:]:
-        bad = bad | f
-    marked = flagged.withColumn("_bad", bad)
-    names = list(df.columns)
-    counts = marked.agg(*aggs) if aggs else df.sparkSession.range(1).select(F.lit(0).alias("none"))
-    entries = [F.struct(F.lit(kind).alias("check_type"), F.lit(column).alias("column_name"),
-                        F.col(key).cast("long").alias("issue_count"), msg(F.col(key)).alias("message"))
-               for key, kind, column, msg in report_rows]
-    issues = counts.select(F.inline(F.array(*entries))).filter("issue_count > 0") if entries else None
-    passed = df.sparkSession.createDataFrame(
-        [("通过", "-", 0, "所有数据验证通过")], "check_type string, column_name string, issue_count bigint, message string")
-    if issues is None:
-        report = passed
-    else:
-        any_issue = issues.select(F.count(F.lit(1))).scalar()
-        report = issues.unionByName(passed.filter(any_issue == 0))
-    return Validation(marked.filter(~F.col("_bad")).select(*[col(c) for c in names]),
-                      marked.filter("_bad").select(*[col(c) for c in names]),
-                      report)
+        if self.duplicate_columns:
+            aggs.append(F.count_if("_dup").alias("dup"))
+            label = "[" + ", ".join(f"'{c}'" for c in self.duplicate_columns) + "]"
+            rows.append(("dup", "重复", label,
+                         lambda n: F.concat(F.lit("发现 "), n.cast("string"), F.lit(" 行重复数据"))))
+        if self.numeric_column:
+            aggs.append(F.count_if(self._out_of_range()).alias("range"))
+            bounds = f"[{_num(self.min_value)}, {_num(self.max_value)}]"
+            name = self.numeric_column
+            rows.append(("range", "范围", name, lambda n: F.concat(
+                F.lit(f"列 '{name}' 有 "), n.cast("string"), F.lit(f" 个值超出范围 {bounds}"))))
+        spark = flagged.sparkSession
+        passed = spark.createDataFrame([("通过", "-", 0, "所有数据验证通过")],
+                                       "check_type string, column_name string, issue_count bigint, message string")
+        if aggs:
+            entries = [F.struct(F.lit(kind).alias("check_type"), F.lit(column).alias("column_name"),
+                                F.col(key).cast("long").alias("issue_count"), msg(F.col(key)).alias("message"))
+                       for key, kind, column, msg in rows]
+            issues = flagged.agg(*aggs).select(F.inline(F.array(*entries))).filter("issue_count > 0")
+            report = issues.unionByName(passed.filter(issues.select(F.count(F.lit(1))).scalar() == 0))
+        else:
+            report = passed
+        marked = flagged.withColumn("_bad", bad)
+        keep = [col(c) for c in columns]
+        return Validation(marked.filter(~F.col("_bad")).select(*keep), marked.filter("_bad").select(*keep), report)
+
+
+def data_validation(df: DataFrame, check_nulls: bool = True, null_columns=None, check_duplicates: bool = True,
+                    duplicate_columns=None, check_numeric: bool = False, numeric_column: str | None = None,
+                    min_value: float = 0, max_value: float = 999999, order=None) -> Validation:
+    """Validate rows with :class:`RowChecks`; the report has one row per
+    failing check, or a single pass row."""
+    checks = RowChecks(
+        null_columns=tuple(as_list(null_columns) or list(df.columns)) if check_nulls else (),
+        duplicate_columns=tuple(as_list(duplicate_columns) or list(df.columns)) if check_duplicates else (),
+        numeric_column=numeric_column if check_numeric else None,
+        min_value=min_value, max_value=max_value, order=tuple(order) if order else None)
+    return checks.split(checks.flag(df), df.columns)
 
 
 def _num(v) -> str:

@@ -61,13 +61,18 @@ def analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check order lines for nulls, repeated order lines and out-of-range
     quantities; write valid rows and a quarantine of invalid ones; return
-    the report."""
+    the report.
+
+    The checked rows are written once; valid rows, invalid rows and the
+    report are all read from that table, so the checks run a single time.
+    """
     lines = read_table(spark, data_dir, "order_lines")
-    result = quality.data_validation(
-        lines, check_nulls=True, null_columns=["customer_name", "price", "quantity"],
-        check_duplicates=True, duplicate_columns=["order_no", "line_no"],
-        check_numeric=True, numeric_column="quantity", min_value=0, max_value=999999, order=ENTRY_ORDER)
     out = run_dir(spark, "validation")
+    checks = quality.RowChecks(null_columns=("customer_name", "price", "quantity"),
+                               duplicate_columns=("order_no", "line_no"), numeric_column="quantity",
+                               min_value=0, max_value=999999, order=tuple(ENTRY_ORDER))
+    checked = _write_and_read(checks.flag(lines), f"{out}/checked")
+    result = checks.split(checked, lines.columns)
     result.valid.write.mode("overwrite").parquet(f"{out}/valid")
     result.invalid.write.mode("overwrite").parquet(f"{out}/invalid")
     return result.report
@@ -214,3 +219,68 @@ def workbook_consolidation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.groupBy("member").agg(F.count_distinct(F.struct("file_id", "sheet_index", "row_index")).alias("rows"),
                                        F.count(F.lit(1)).alias("cells"))
 
+
+
+CLEANING_JOB_SQL = """
+SELECT line_id, order_no, line_no, order_date, entered_at, department, region, customer_name, customer_email,
+       product_code, coalesce(price, 0.0) AS price, coalesce(quantity, 0) AS quantity, discount_text, status, note,
+       source_file_id
+FROM (SELECT DISTINCT * FROM order_lines)
+"""
+
+MERGE_JOB_SQL = """
+SELECT o.line_id, o.order_no, o.line_no, o.order_date, o.entered_at, o.department, o.region, o.customer_name,
+       o.customer_email, o.product_code, o.price, o.quantity, o.discount_text, o.status, o.note, o.source_file_id,
+       p.list_row, p.product_name, p.category, p.unit_price, p.launch_date, p.discontinued
+FROM order_lines o JOIN products p ON o.product_code IS NOT DISTINCT FROM p.product_code
+"""
+
+ANALYSIS_JOB_SQL = """
+SELECT department,
+  CAST(coalesce(sum(quantity) FILTER (WHERE status = '已完成'), 0) AS BIGINT) AS done,
+  CAST(coalesce(sum(quantity) FILTER (WHERE status = '待付款'), 0) AS BIGINT) AS awaiting_payment,
+  CAST(coalesce(sum(quantity) FILTER (WHERE status = '已发货'), 0) AS BIGINT) AS shipped,
+  CAST(coalesce(sum(quantity) FILTER (WHERE status = '已取消'), 0) AS BIGINT) AS cancelled,
+  CAST(coalesce(sum(quantity) FILTER (WHERE status = '退货'), 0) AS BIGINT) AS returned
+FROM order_lines
+WHERE department IS NOT NULL AND status IN ('已完成', '待付款', '已发货', '已取消', '退货')
+GROUP BY department
+"""
+
+VALIDATION_JOB_SQL = """
+WITH c AS (
+  SELECT count(*) FILTER (WHERE customer_name IS NULL) AS n_customer,
+         count(*) FILTER (WHERE price IS NULL) AS n_price,
+         count(*) FILTER (WHERE quantity IS NULL) AS n_quantity,
+         count(*) - (SELECT count(*) FROM (SELECT DISTINCT order_no, line_no FROM order_lines)) AS n_dup,
+         count(*) FILTER (WHERE quantity < 0 OR quantity > 999999) AS n_range
+  FROM order_lines),
+r AS (
+  SELECT '空值' AS check_type, 'customer_name' AS column_name, n_customer AS issue_count,
+         '列 ''customer_name'' 包含 ' || n_customer || ' 个空值' AS message FROM c
+  UNION ALL SELECT '空值', 'price', n_price, '列 ''price'' 包含 ' || n_price || ' 个空值' FROM c
+  UNION ALL SELECT '空值', 'quantity', n_quantity, '列 ''quantity'' 包含 ' || n_quantity || ' 个空值' FROM c
+  UNION ALL SELECT '重复', '[''order_no'', ''line_no'']', n_dup, '发现 ' || n_dup || ' 行重复数据' FROM c
+  UNION ALL SELECT '范围', 'quantity', n_range, '列 ''quantity'' 有 ' || n_range || ' 个值超出范围 [0, 999999]' FROM c)
+SELECT check_type, column_name, CAST(issue_count AS BIGINT) AS issue_count, message FROM r WHERE issue_count > 0
+UNION ALL
+SELECT '通过', '-', 0, '所有数据验证通过' WHERE (SELECT count(*) FROM r WHERE issue_count > 0) = 0
+"""
+
+EXPORT_BY_REGION_SQL = """
+SELECT region AS group_value, 'output_' || region || '.xlsx' AS file_name, count(*) AS row_count
+FROM order_lines WHERE region IS NOT NULL GROUP BY region
+"""
+
+BATCH_FOLDER_JOB_SQL = """
+WITH books AS (SELECT file_id FROM source_files WHERE file_name LIKE '%.xlsx'),
+first AS (SELECT file_id, min(sheet_index) AS si FROM sheet_rows WHERE file_id IN (SELECT file_id FROM books)
+          GROUP BY file_id),
+r AS (SELECT s.* FROM sheet_rows s JOIN first f ON s.file_id = f.file_id AND s.sheet_index = f.si),
+h AS (SELECT file_id, cells AS header FROM r WHERE row_index = 0),
+d AS (SELECT r.cells, list_position(h.header, '产品编码') AS pp, list_position(h.header, '客户') AS cp
+      FROM r JOIN h USING (file_id) WHERE r.row_index > 0)
+SELECT cells[cp] AS group_value, 'output_' || cells[cp] || '.xlsx' AS file_name, count(*) AS row_count
+FROM d WHERE pp IS NOT NULL AND cells[pp] = 'P-100007' AND cp IS NOT NULL AND cells[cp] IS NOT NULL
+GROUP BY 1
+"""
