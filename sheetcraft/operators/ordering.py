@@ -6,9 +6,11 @@ order explicitly as a list of keys, each a column name or a
 ``(name, ascending)`` pair; missing values sort last.
 
 None of these operations sends all rows to one task.  Global positions come
-from one range-partitioned sort: each partition numbers its own rows, the
-per-partition row counts (one row per partition) become offsets, and a
-broadcast join of that tiny table adds them back.  Keep-first and keep-last
+from order buckets: a sample of the sort keys, taken once, fixes bucket
+bounds as literals; a binary search over them tags every row with its
+bucket, the same in every pass over the data.  Rows are numbered within a
+bucket by a window partitioned by bucket, and the row counts of earlier
+buckets (one row per bucket) are broadcast back as offsets.  Keep-first and keep-last
 work through aggregation with map-side combine rather than windows, so a key
 holding a third of all rows is still combined in parallel.
 """
@@ -23,9 +25,6 @@ from pyspark.sql import functions as F
 from sheetcraft.functions.naming import as_list, col, require_columns
 from sheetcraft.functions.predicates import column_type, parse_literal
 
-PID, SEQ = "_pid", "_seq"
-
-
 def normalize_order(order) -> list[tuple[str, bool]]:
     keys = []
     for item in as_list(order) if isinstance(order, str) else list(order):
@@ -51,79 +50,154 @@ def sort_exprs(order, reverse: bool = False) -> list[Column]:
     return out
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+BUCKET = "_bucket"
+SAMPLE_PER_BUCKET = 64
+MAX_BUCKETS = 20_000
 
 
-def ranged(df: DataFrame, order, reverse: bool = False, partitions: int | None = None) -> DataFrame:
-    """Range-partition and sort by the order; tag partition id and sequence.
+def _bucket_count(df: DataFrame, buckets: int | None) -> int:
+    if buckets:
+        return buckets
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(2, min(MAX_BUCKETS, 2 * partitions))
 
-    ``_seq`` grows with the sort order inside a partition and partition ids
-    grow with the order across partitions, so ``(_pid, _seq)`` is the global
-    order.
-    """
-    exprs = sort_exprs(order, reverse)
-    return (df.repartitionByRange(_partitions(df, partitions), *exprs)
-            .sortWithinPartitions(*exprs)
-            .withColumn(PID, F.spark_partition_id())
-            .withColumn(SEQ, F.monotonically_increasing_id()))
+
+def _literal(value, dtype) -> Column:
+    """A literal of the column's type; timestamps and dates go through text so
+    no time zone is involved."""
+    from pyspark.sql import types as T
+    if value is None:
+        return F.lit(None).cast(dtype)
+    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
+        return F.lit(value.isoformat(sep=" ")).cast(dtype)
+    if isinstance(dtype, (T.DateType, T.DecimalType)):
+        return F.lit(str(value)).cast(dtype)
+    return F.lit(value).cast(dtype)
+
+
+def _before(df: DataFrame, keys, bound) -> Column:
+    """True where a row sorts strictly before ``bound`` (missing values last,
+    first when the keys are reversed)."""
+    result = None
+    for (name, ascending, nulls_last), value in reversed(list(zip(keys, bound))):
+        c = col(name)
+        lit = _literal(value, column_type(df, name))
+        if value is None:
+            lt = c.isNotNull() if nulls_last else F.lit(False)
+            eq = c.isNull()
+        else:
+            smaller = (c < lit) if ascending else (c > lit)
+            lt = F.coalesce(smaller, F.lit(not nulls_last))
+            eq = F.coalesce(c == lit, F.lit(False))
+        result = lt if result is None else (lt | (eq & result))
+    return result
 
 
-def _local_index() -> Column:
-    return F.col(SEQ) - F.shiftleft(F.col(PID).cast("long"), 33)
+def _key_specs(order, reverse: bool):
+    return [(name, ascending != reverse, not reverse) for name, ascending in normalize_order(order)]
+
+
+def _bucket_bounds(df: DataFrame, order, reverse: bool, buckets: int) -> list[tuple]:
+    """Bucket boundaries from a sample of the sort keys, fixed as literals.
+
+    The sample is taken once and only decides balance: every later use of
+    the bounds assigns the same bucket to the same row, so plans that read
+    the data several times agree.  Equal keys always share a bucket.
+    """
+    names = [n for n, _ in normalize_order(order)]
+    total = df.count()
+    if total == 0 or buckets < 2:
+        return []
+    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / total)
+    sample = df.select(*[col(n) for n in names]).sample(fraction=fraction, seed=7)
+    rows = [tuple(r) for r in sample.orderBy(*sort_exprs(order, reverse)).collect()]
+    if not rows:
+        return []
+    step = len(rows) / buckets
+    bounds = []
+    for i in range(1, buckets):
+        candidate = rows[min(len(rows) - 1, int(i * step))]
+        if not bounds or candidate != bounds[-1]:
+            bounds.append(candidate)
+    return bounds
+
+
+def _bucket_expr(df: DataFrame, keys, bounds) -> Column:
+    """Index of the bucket a row falls in: a binary search over the bounds."""
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(_before(df, keys, bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
+    return search(0, len(bounds))
+
+
+def bucketed(df: DataFrame, order, reverse: bool = False, buckets: int | None = None) -> DataFrame:
+    """Tag each row with its order bucket: bucket b holds rows that sort
+    after every row of buckets before b."""
+    keys = _key_specs(order, reverse)
+    bounds = _bucket_bounds(df, order, reverse, _bucket_count(df, buckets))
+    return df.withColumn(BUCKET, _bucket_expr(df, keys, bounds).cast("int"))
+
+
+def _within(order, reverse: bool = False):
+    return Window.partitionBy(BUCKET).orderBy(*sort_exprs(order, reverse))
 
 
 def _offsets(tagged: DataFrame, weight: Column | None = None) -> DataFrame:
-    """One row per partition with the total weight of all earlier ones."""
+    """One row per bucket with the total weight of all earlier buckets."""
     w = F.lit(1).cast("long") if weight is None else weight
-    totals = tagged.groupBy(PID).agg(F.sum(w).alias("_total"))
-    earlier = Window.orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
-    return totals.select(PID, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).cast("long").alias("_offset"))
+    totals = tagged.groupBy(BUCKET).agg(F.sum(w).alias("_total"))
+    earlier = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select(BUCKET, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).cast("long").alias("_offset"))
+
 
+def with_position(df: DataFrame, order, name: str = "position", buckets: int | None = None) -> DataFrame:
+    """Add the 0-based position of each row in the given order.
 
-def with_position(df: DataFrame, order, name: str = "position", partitions: int | None = None) -> DataFrame:
-    """Add the 0-based position of each row in the given order."""
-    tagged = ranged(df, order, partitions=partitions)
+    Rows are numbered within their bucket by a window partitioned by bucket;
+    the row counts of earlier buckets (one row per bucket) are broadcast
+    back as offsets.
+    """
+    tagged = bucketed(df, order, buckets=buckets)
     offsets = F.broadcast(_offsets(tagged))
-    return (tagged.join(offsets, PID)
-            .withColumn(name, F.col("_offset") + _local_index())
-            .drop(PID, SEQ, "_offset"))
+    numbered = tagged.withColumn("_rn", F.row_number().over(_within(order)))
+    return (numbered.join(offsets, BUCKET)
+            .withColumn(name, F.col("_offset") + F.col("_rn") - 1)
+            .drop(BUCKET, "_rn", "_offset"))
 
 
-def running_sum(df: DataFrame, order, weight: str, name: str, partitions: int | None = None) -> DataFrame:
+def running_sum(df: DataFrame, order, weight: str, name: str, buckets: int | None = None) -> DataFrame:
     """Running total of ``weight`` in the given order, the current row included."""
-    tagged = ranged(df, order, partitions=partitions)
+    tagged = bucketed(df, order, buckets=buckets)
     offsets = F.broadcast(_offsets(tagged, col(weight)))
-    local = F.sum(col(weight)).over(Window.partitionBy(PID).orderBy(SEQ)
-                                    .rowsBetween(Window.unboundedPreceding, 0))
-    return (tagged.withColumn("_local", local).join(offsets, PID)
+    local = F.sum(col(weight)).over(_within(order).rowsBetween(Window.unboundedPreceding, 0))
+    return (tagged.withColumn("_local", local).join(offsets, BUCKET)
             .withColumn(name, F.col("_offset") + F.col("_local"))
-            .drop(PID, SEQ, "_offset", "_local"))
+            .drop(BUCKET, "_offset", "_local"))
 
 
-def carry_forward(df: DataFrame, columns, order, reverse: bool = False,
-                  partitions: int | None = None) -> DataFrame:
+def carry_forward(df: DataFrame, columns, order, reverse: bool = False, buckets: int | None = None) -> DataFrame:
     """Fill missing cells from the nearest earlier row (later if reversed).
 
-    Each partition of the range-sorted data fills locally; the last
-    non-missing value of every partition, one row per partition, carries into
-    the partitions after it.
+    Each bucket fills locally; the last non-missing value of every bucket,
+    one row per bucket, carries into the buckets after it.
     """
     columns = as_list(columns)
-    tagged = ranged(df, order, reverse=reverse, partitions=partitions)
-    within = Window.partitionBy(PID).orderBy(SEQ).rowsBetween(Window.unboundedPreceding, 0)
-    local = tagged.select("*", *[F.last(col(c), ignorenulls=True).over(within).alias(f"_local_{i}")
-                                 for i, c in enumerate(columns)])
-    last_per_part = tagged.groupBy(PID).agg(
-        *[F.max_by(col(c), F.when(col(c).isNotNull(), F.col(SEQ))).alias(f"_last_{i}")
+    tagged = bucketed(df, order, reverse=reverse, buckets=buckets)
+    within = _within(order, reverse)
+    running = within.rowsBetween(Window.unboundedPreceding, 0)
+    local = tagged.select("*", F.row_number().over(within).alias("_rn"),
+                          *[F.last(col(c), ignorenulls=True).over(running).alias(f"_local_{i}")
+                            for i, c in enumerate(columns)])
+    last_per_bucket = local.groupBy(BUCKET).agg(
+        *[F.max_by(col(c), F.when(col(c).isNotNull(), F.col("_rn"))).alias(f"_last_{i}")
           for i, c in enumerate(columns)])
-    before = Window.orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
-    carry = last_per_part.select(
-        PID, *[F.last(f"_last_{i}", ignorenulls=True).over(before).alias(f"_carry_{i}")
-               for i in range(len(columns))])
-    out = local.join(F.broadcast(carry), PID)
+    before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carry = last_per_bucket.select(
+        BUCKET, *[F.last(f"_last_{i}", ignorenulls=True).over(before).alias(f"_carry_{i}")
+                  for i in range(len(columns))])
+    out = local.join(F.broadcast(carry), BUCKET, "left")
     for i, c in enumerate(columns):
         out = out.withColumn(c, F.coalesce(col(c), F.col(f"_local_{i}"), F.col(f"_carry_{i}")))
     return out.select(*[col(c) for c in df.columns])

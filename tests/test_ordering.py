@@ -174,3 +174,17 @@ def test_split_then_union_is_everything(ordered):
     split = columns.tag_split(ordered, "k", "==", "a")
     assert split.filter(F.col("branch") == "matched").count() + split.filter(
         F.col("branch") == "unmatched").count() == len(ROWS)
+
+
+def test_positions_with_sampled_bounds(spark):
+    # More rows than the bound sample holds, so the bucket bounds come from a
+    # sample; every pass over the data must still agree on the buckets.
+    df = spark.range(20000).select((F.col("id") * 7919 % 20000).alias("k"), (F.col("id") % 3).alias("g"))
+    pos = ordering.with_position(df, [("g", False), "k"], "p", buckets=40)
+    rows = pos.orderBy("p").collect()
+    assert [r.p for r in rows] == list(range(20000))
+    assert [(r.g, r.k) for r in rows] == sorted(((r.g, r.k) for r in rows), key=lambda t: (-t[0], t[1]))
+    filled = ordering.carry_forward(df.withColumn("v", F.when(F.col("k") % 5 == 0, F.col("k"))), ["v"], ["k"],
+                                    buckets=40)
+    got = {r.k: r.v for r in filled.collect()}
+    assert all(got[k] == (k // 5) * 5 for k in range(20000))
