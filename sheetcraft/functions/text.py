@@ -22,8 +22,7 @@ def collapse_spaces(c: Column) -> Column:
 
 def blank_to_null(c: Column) -> Column:
     """Strip a cell and treat what is left empty as missing."""
-    s = strip(c)
-    return F.when(s == "", F.lit(None).cast("string")).otherwise(s)
+    return F.nullif(strip(c), F.lit(""))
 
 
 def title_case(c: Column) -> Column:

@@ -52,6 +52,7 @@ def sort_exprs(order, reverse: bool = False) -> list[Column]:
 
 BUCKET = "_bucket"
 SAMPLE_PER_BUCKET = 64
+MAX_SAMPLE = 200_000
 MAX_BUCKETS = 20_000
 
 
@@ -100,17 +101,18 @@ def _key_specs(order, reverse: bool):
 def _bucket_bounds(df: DataFrame, order, reverse: bool, buckets: int) -> list[tuple]:
     """Bucket boundaries from a sample of the sort keys, fixed as literals.
 
-    The sample is taken once and only decides balance: every later use of
+    The sample is the rows with the smallest seeded random numbers (a top-k,
+    one job, no count first) and only decides balance: every later use of
     the bounds assigns the same bucket to the same row, so plans that read
     the data several times agree.  Equal keys always share a bucket.
     """
-    names = [n for n, _ in normalize_order(order)]
-    total = df.count()
-    if total == 0 or buckets < 2:
+    if buckets < 2:
         return []
-    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / total)
-    sample = df.select(*[col(n) for n in names]).sample(fraction=fraction, seed=7)
-    rows = [tuple(r) for r in sample.orderBy(*sort_exprs(order, reverse)).collect()]
+    names = [n for n, _ in normalize_order(order)]
+    size = min(MAX_SAMPLE, SAMPLE_PER_BUCKET * buckets)
+    sample = (df.select(*[col(n) for n in names]).withColumn("_r", F.rand(7)).orderBy("_r").limit(size)
+              .orderBy(*sort_exprs(order, reverse)).drop("_r"))
+    rows = [tuple(r) for r in sample.collect()]
     if not rows:
         return []
     step = len(rows) / buckets

@@ -158,3 +158,27 @@ def test_export_summary_counts_every_region(spark, sf001):
     want = lines.dropna(subset=["region"]).groupby("region").size().to_dict()
     assert {k: v[1] for k, v in summary.items()} == want
     assert all(v[0] == f"output_{k}.xlsx" for k, v in summary.items())
+
+
+def test_workbook_folder_reads(spark, sf001):
+    from sheetcraft.sources import workbooks
+    folder = tempfile.mkdtemp(prefix="workbooks-")
+    with open(os.path.join(folder, "a.xlsx"), "wb") as fh:
+        fh.write(_hand_made_workbook())
+    with open(os.path.join(folder, "broken.xlsx"), "wb") as fh:
+        fh.write(b"PK not really")  # made up for the test: an unreadable file
+    lines = read_table(spark, sf001, "order_lines").select("line_id", "region").filter("region is not null")
+    xlsx.export_workbooks(lines.filter("line_id < 200"), folder, ["line_id", "region"], None, ["line_id"],
+                          prefix="lines").collect()
+    catalogue = sorted((os.path.basename(r.file), r["Sheet Index"], r["Sheet Name"])
+                       for r in workbooks.list_sheets(spark, folder).collect())
+    assert catalogue == [("a.xlsx", 0, "明细"), ("a.xlsx", 1, "退货"), ("lines.xlsx", 0, "Sheet1")]
+    back = workbooks.read_excel(spark, folder, pattern="lines.xlsx")
+    assert back.columns == ["line_id", "region"]
+    want = sorted((str(r.line_id), r.region) for r in lines.filter("line_id < 200").collect())
+    assert sorted((r.line_id, r.region) for r in back.collect()) == want
+    batch = workbooks.batch_read_excel(spark, folder)
+    files_read = {r["文件名"]: r["行数"] for r in batch.file_list.collect()}
+    assert files_read == {"a.xlsx": 1, "lines.xlsx": len(want)}
+    assert batch.data.count() == 1 + len(want)
+    assert "_文件名" in batch.data.columns and "日期" in batch.data.columns
