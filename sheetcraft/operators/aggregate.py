@@ -15,6 +15,8 @@ from sheetcraft.functions.naming import as_list, col, require_columns
 from sheetcraft.operators.ordering import normalize_order
 
 AGG_FUNCTIONS = ("sum", "mean", "count", "min", "max", "median", "std", "var", "first", "last")
+# Aggregates whose totals can be merged from per-cell partial results.
+DECOMPOSABLE = ("sum", "count", "min", "max", "mean")
 
 
 def aggregate(name: str, c: Column, order=None) -> Column:
@@ -142,9 +144,20 @@ def pivot_table(df: DataFrame, index_columns, column_columns, value_column: str,
     if not margins:
         cells = labelled.groupBy(*[col(k) for k in index]).pivot("_label", labels).agg(agg)
         return fill_cells(cells)
-    keyed = labelled.groupingSets(
-        [[*[col(k) for k in index], F.col("_label")], [*[col(k) for k in index]], [F.col("_label")], []],
-        *[col(k) for k in index], F.col("_label")).agg(agg, F.grouping_id().alias("_gid"))
+    key_cols = [*[col(k) for k in index], F.col("_label")]
+    sets = [[*[col(k) for k in index], F.col("_label")], [*[col(k) for k in index]], [F.col("_label")], []]
+    if agg_function in DECOMPOSABLE:
+        # Aggregate rows to cells first; totals then merge cell partials, so
+        # the grouping-set expansion runs over cells, not over every row.
+        v = col(value_column)
+        cells = labelled.groupBy(*key_cols).agg(F.sum(v).alias("_s"), F.count(v).alias("_c"),
+                                                F.min(v).alias("_mn"), F.max(v).alias("_mx"))
+        merged = {"sum": F.coalesce(F.sum("_s"), F.lit(0).cast(cells.schema["_s"].dataType)),
+                  "count": F.sum("_c"), "min": F.min("_mn"), "max": F.max("_mx"),
+                  "mean": F.sum("_s") / F.sum("_c")}[agg_function]
+        keyed = cells.groupingSets(sets, *key_cols).agg(merged.alias("_v"), F.grouping_id().alias("_gid"))
+    else:
+        keyed = labelled.groupingSets(sets, *key_cols).agg(agg, F.grouping_id().alias("_gid"))
     n = len(index)
     # grouping_id bits: one per grouping column, index keys first, label last.
     row_total = (1 << 0)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from sheetcraft.operators import aggregate as agg
 from sheetcraft.operators import combine, ordering, quality
-from sheetcraft.operators.text import trim_whitespace
 from sheetcraft.plans.summaries import STATUS_COLUMNS
 from sheetcraft.plans.tables import read_table, run_dir
 from sheetcraft.sources import sheets as sh
@@ -129,24 +128,12 @@ def batch_folder_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summary(_write_and_read(manifest, f"{out}/_manifest"))
 
 
-def sheet_copy(rows: DataFrame, filter_query: str | None, mapping: dict[str, str], remove_duplicates: bool = True,
-               strip_whitespace: bool = True) -> DataFrame:
-    """Copy rows into a consolidated sheet: strip text cells, filter, drop
-    repeated rows, then map source columns to target names."""
-    out = trim_whitespace(rows) if strip_whitespace else rows
-    if filter_query:
-        out = out.filter(filter_query)
-    if remove_duplicates:
-        out = out.dropDuplicates()
-    return out.select(*[F.col(src).alias(tgt) for src, tgt in mapping.items() if src in out.columns])
-
-
 def sheet_copy_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid ledger entries copied into a consolidated member by column name."""
     ledger = read_table(spark, data_dir, "ledger_entries")
-    copied = sheet_copy(ledger, f"status = '{PAID}'", LEDGER_MAPPING)
+    copied = tablesets.sheet_copy(ledger, f"status = '{PAID}'", LEDGER_MAPPING, "columns", remove_duplicates=True)
     root = run_dir(spark, "sheet_copy")
-    tablesets.append_member(root, "paid", copied)
+    tablesets.copy_into(root, "paid", copied, "append")
     return tablesets.read_set(spark, root)["paid"]
 
 
@@ -203,7 +190,7 @@ def workbook_consolidation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     sheet_cells = sh.long_cells(sh.workbook_rows(rows)).join(sheet_names, sh.SHEET_KEY)
     csv_cells = sh.long_cells(rows.filter(F.col("sheet_name").isNull())).join(csv_names, "file_id")
     ledger = read_table(spark, data_dir, "ledger_entries")
-    paid = sheet_copy(ledger, f"status = '{PAID}'", LEDGER_MAPPING)
+    paid = tablesets.sheet_copy(ledger, f"status = '{PAID}'", LEDGER_MAPPING, "columns", remove_duplicates=True)
     paid_cells = paid.select(F.lit(None).cast("bigint").alias("file_id"), F.lit(0).alias("sheet_index"),
                              F.col("entry_no").alias("row_index"),
                              F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"),

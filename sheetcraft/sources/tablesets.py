@@ -145,6 +145,67 @@ def gather_sheet_names(sheets: DataFrame) -> DataFrame:
     return named
 
 
+# ---------------------------------------------------------------- copying rows in
+
+COPY_MODES = ("whole", "no_blank", "columns")
+
+
+def parse_column_mapping(mapping) -> list[tuple[str, str]]:
+    """``src=tgt; ...`` (or ``src:tgt``) pairs, or a dict; sources are names
+    or zero-based positions."""
+    if isinstance(mapping, dict):
+        return list(mapping.items())
+    pairs = []
+    for part in re.split(r"[;,\n]", str(mapping or "")):
+        sep = "=" if "=" in part else (":" if ":" in part else None)
+        if sep:
+            src, tgt = part.split(sep, 1)
+            pairs.append((src.strip(), tgt.strip()))
+    return pairs
+
+
+def sheet_copy(rows: DataFrame, filter_query: str | None = None, column_mapping=None, copy_mode: str = "whole",
+               remove_duplicates: bool = False, strip_whitespace: bool = True) -> DataFrame:
+    """Prepare rows for copying into a consolidated sheet, in this order:
+    strip text cells and header names, filter (a Spark SQL condition), drop
+    repeated rows, then apply the copy mode: ``whole``, ``no_blank`` (drop
+    rows with no value at all) or ``columns`` (map sources, by name or
+    zero-based position, to target names; unknown sources are skipped)."""
+    from sheetcraft.operators.text import trim_whitespace
+    from sheetcraft.functions.naming import col
+    out = rows
+    if strip_whitespace:
+        out = trim_whitespace(out)
+        out = out.select(*[col(c).alias(re.sub(r"^\s+|\s+$", "", c)) for c in out.columns])
+    if filter_query:
+        out = out.filter(filter_query)
+    if remove_duplicates:
+        out = out.dropDuplicates()
+    if copy_mode == "whole":
+        return out
+    if copy_mode == "no_blank":
+        return out.na.drop(how="all")
+    if copy_mode == "columns":
+        names = out.columns
+        picked = []
+        for src, tgt in parse_column_mapping(column_mapping):
+            if src in names:
+                picked.append(col(src).alias(tgt))
+            elif src.isdigit() and int(src) < len(names):
+                picked.append(col(names[int(src)]).alias(tgt))
+        return out.select(*picked)
+    raise ValueError(f"unknown copy mode {copy_mode!r}; expected one of {COPY_MODES}")
+
+
+def copy_into(root: str, member: str, df: DataFrame, write_mode: str = "overwrite") -> str:
+    """Write copied rows into a set member: overwrite it, or append by column name."""
+    if write_mode == "append":
+        return append_member(root, member, df)
+    if write_mode == "overwrite":
+        return write_member(root, member, df, "replace")
+    raise ValueError(f"unknown write mode {write_mode!r}")
+
+
 # ---------------------------------------------------------------- storage
 
 def member_dir(root: str, name: str) -> str:

@@ -188,3 +188,25 @@ def test_positions_with_sampled_bounds(spark):
                                     buckets=40)
     got = {r.k: r.v for r in filled.collect()}
     assert all(got[k] == (k // 5) * 5 for k in range(20000))
+
+
+def test_pivot_totals_from_cells_match_rows(spark):
+    rows = [("x", "F", 1.0), ("x", "F", 3.0), ("x", "O", 5.0), ("y", "O", None), ("y", "P", 7.0), (None, "F", 9.0)]
+    df = spark.createDataFrame(rows, "r string, s string, v double")
+    for fn, total in (("sum", 16.0), ("mean", 4.0), ("max", 7.0), ("count", 4), ("median", 4.0)):
+        out = {row.r: row for row in aggregate.pivot_table(df, ["r"], ["s"], "v", fn, fill_value=0, margins=True,
+                                                             labels=["F", "O", "P"], total_column="all").collect()}
+        assert out["合计"]["all"] == total, fn
+    sums = {row.r: row for row in aggregate.pivot_table(df, ["r"], ["s"], "v", "sum", margins=True,
+                                                          labels=["F", "O", "P"], total_column="all").collect()}
+    assert (sums["x"]["F"], sums["x"]["all"], sums["合计"]["O"], sums["y"]["all"]) == (4.0, 9.0, 5.0, 7.0)
+
+
+def test_sheet_copy_modes(spark):
+    from sheetcraft.sources import tablesets
+    # Made-up ledger rows for the test.
+    df = spark.createDataFrame([(1, " 已支付 ", "甲"), (1, "已支付", "甲"), (2, "未支付", None), (None, None, None)],
+                               "id bigint, `状态 ` string, who string")
+    out = tablesets.sheet_copy(df, "`状态` = '已支付'", "0=no; who=name; nope=x", "columns", remove_duplicates=True)
+    assert out.columns == ["no", "name"] and [tuple(r) for r in out.collect()] == [(1, "甲")]
+    assert tablesets.sheet_copy(df, copy_mode="no_blank").count() == 3

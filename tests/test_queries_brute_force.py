@@ -359,3 +359,18 @@ def test_read_all_sheets_covers_every_sheet(spark, data_dir):
     expected = sum(header.get((r.file_id, r.sheet_index), 0) for r in data.itertuples())
     assert out.count() == expected
     assert Counter(tuple(sorted(set(r))) for r in [out.columns]) == Counter([tuple(sorted(out.columns))])
+
+
+def test_sheet_copy_consolidation(spark, data_dir):
+    from sheetcraft.plans import jobs
+    got = sorted((r.entry_no, r.customer, r.amount_value) for r in jobs.sheet_copy_consolidation(spark, data_dir).collect())
+    src = table(data_dir, "ledger_entries")
+    seen, want = set(), []
+    for r in src.itertuples(index=False):
+        cells = tuple(strip(clean(v)) if isinstance(clean(v), str) else clean(v) for v in r)
+        row = dict(zip(src.columns, cells))
+        if row["status"] != "已支付" or cells in seen:
+            continue
+        seen.add(cells)
+        want.append((row["entry_id"], row["counterparty"], row["amount"]))
+    assert got == sorted(want)
