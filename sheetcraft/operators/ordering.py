@@ -19,6 +19,8 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,7 +55,7 @@ def sort_exprs(order, reverse: bool = False) -> list[Column]:
 BUCKET = "_bucket"
 SAMPLE_PER_BUCKET = 64
 MAX_SAMPLE = 200_000
-MAX_BUCKETS = 20_000
+MAX_BUCKETS = 8_192
 
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
@@ -76,13 +78,13 @@ def _literal(value, dtype) -> Column:
     return F.lit(value).cast(dtype)
 
 
-def _before(df: DataFrame, keys, bound) -> Column:
+def _before(dtypes: dict, keys, bound) -> Column:
     """True where a row sorts strictly before ``bound`` (missing values last,
     first when the keys are reversed)."""
     result = None
     for (name, ascending, nulls_last), value in reversed(list(zip(keys, bound))):
         c = col(name)
-        lit = _literal(value, column_type(df, name))
+        lit = _literal(value, dtypes[name])
         if value is None:
             lt = c.isNotNull() if nulls_last else F.lit(False)
             eq = c.isNull()
@@ -126,20 +128,61 @@ def _bucket_bounds(df: DataFrame, order, reverse: bool, buckets: int) -> list[tu
 
 def _bucket_expr(df: DataFrame, keys, bounds) -> Column:
     """Index of the bucket a row falls in: a binary search over the bounds."""
+    dtypes = {f.name: f.dataType for f in df.schema.fields}
+
     def search(lo: int, hi: int) -> Column:
         if lo == hi:
             return F.lit(lo)
         mid = (lo + hi) // 2
-        return F.when(_before(df, keys, bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
+        return F.when(_before(dtypes, keys, bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
     return search(0, len(bounds))
 
 
+def _bucket_udf(keys, bounds):
+    """Bucket index by a vectorised search over the bounds, for many buckets.
+
+    Each key column of a batch and of the bounds is turned into dense ranks
+    that follow the key's direction and missing-value placement; a lexical
+    sort of rows and bounds together (a bound before an equal row) and a
+    running count of bounds then give every row its bucket.
+    """
+    names = [f"k{i}" for i in range(len(keys))]
+    bound_frame = pd.DataFrame(bounds, columns=names)
+    directions = [(ascending, nulls_last) for _, ascending, nulls_last in keys]
+
+    @F.pandas_udf("int")
+    def bucket_of(rows: pd.DataFrame) -> pd.Series:
+        n, m = len(rows), len(bound_frame)
+        ranks = []
+        for name, (ascending, nulls_last) in zip(names, directions):
+            both = pd.concat([bound_frame[name], rows[name].reset_index(drop=True)], ignore_index=True)
+            r = both.rank(method="dense", ascending=ascending, na_option="bottom" if nulls_last else "top")
+            ranks.append(r.to_numpy())
+        is_row = np.concatenate([np.zeros(m, dtype=np.int8), np.ones(n, dtype=np.int8)])
+        order = np.lexsort([is_row] + ranks[::-1])
+        seen = np.cumsum(is_row[order] == 0)
+        result = np.empty(m + n, dtype=np.int64)
+        result[order] = seen
+        return pd.Series(result[m:].astype(np.int32))
+
+    return bucket_of(F.struct(*[col(k[0]).alias(f"k{i}") for i, k in enumerate(keys)]))
+
+
+EXPRESSION_BUCKETS = 64
+
+
 def bucketed(df: DataFrame, order, reverse: bool = False, buckets: int | None = None) -> DataFrame:
     """Tag each row with its order bucket: bucket b holds rows that sort
-    after every row of buckets before b."""
+    after every row of buckets before b.
+
+    Up to 64 buckets the search is a native expression; beyond that an
+    Arrow-batched search over the key columns keeps the plan small.
+    """
     keys = _key_specs(order, reverse)
     bounds = _bucket_bounds(df, order, reverse, _bucket_count(df, buckets))
-    return df.withColumn(BUCKET, _bucket_expr(df, keys, bounds).cast("int"))
+    if len(bounds) < EXPRESSION_BUCKETS:
+        return df.withColumn(BUCKET, _bucket_expr(df, keys, bounds).cast("int"))
+    return df.withColumn(BUCKET, _bucket_udf(keys, bounds))
 
 
 def _within(order, reverse: bool = False):

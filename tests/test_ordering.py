@@ -210,3 +210,25 @@ def test_sheet_copy_modes(spark):
     out = tablesets.sheet_copy(df, "`状态` = '已支付'", "0=no; who=name; nope=x", "columns", remove_duplicates=True)
     assert out.columns == ["no", "name"] and [tuple(r) for r in out.collect()] == [(1, "甲")]
     assert tablesets.sheet_copy(df, copy_mode="no_blank").count() == 3
+
+
+@pytest.mark.parametrize("buckets", [8, 300])
+def test_bucket_search_paths_agree(spark, buckets):
+    # Descending text with missing values, then an ascending tiebreaker:
+    # 300 buckets takes the vectorised search, 8 the native expression.
+    words = [None, "甲", "b", "B", "a", "", "zz", "é"]
+    data = [(i, words[i % len(words)], (i * 37) % 101) for i in range(3000)]
+    df = spark.createDataFrame(data, "id bigint, w string, n bigint").repartition(5)
+    order = [("w", False), ("n", True), ("id", True)]
+    got = [r.id for r in ordering.with_position(df, order, "p", buckets=buckets).orderBy("p").collect()]
+
+    def key(t):
+        present = [x for x in words if x is not None]
+        rank = sorted(set(present), reverse=True)
+        return (t[1] is None, rank.index(t[1]) if t[1] is not None else 0, t[2], t[0])
+
+    assert got == [t[0] for t in sorted(data, key=key)]
+    back = ordering.carry_forward(df.withColumn("v", F.when(F.col("id") % 7 == 0, F.col("id"))), ["v"], ["id"],
+                                  reverse=True, buckets=buckets)
+    values = {r.id: r.v for r in back.collect()}
+    assert all(values[i] == (-(-i // 7) * 7 if -(-i // 7) * 7 < 3000 else None) for i in range(3000))
