@@ -72,9 +72,15 @@ def first_per_key(table: DataFrame, key: str, columns, order) -> DataFrame:
 
 def vlookup(main: DataFrame, lookup_table: DataFrame, main_key: str, lookup_key: str, return_columns,
             no_match_value=None, order=None, fill_always: bool = False, skip_unknown: bool = False,
-            suffixes=("_x", "_y")) -> DataFrame:
+            suffixes=("_x", "_y"), broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Exact lookup of the first row per key; the main table keeps its row count.
 
+    The lookup table is first reduced to one row per key; when that has at
+    most ``broadcast_rows`` rows (counted, not estimated) it is broadcast, so
+    the main table is never shuffled and a hot key costs nothing extra;
+    otherwise both sides are shuffled on the key and adaptive execution
+    splits skewed partitions.
+
     ``order`` fixes which lookup row is first.  A non-empty default fills
     every missing returned value, matched or not; with ``fill_always`` an
     empty default fills too.  A default that does not fit a numeric column
@@ -89,7 +95,8 @@ def vlookup(main: DataFrame, lookup_table: DataFrame, main_key: str, lookup_key:
         raise ValueError("a lookup needs the lookup table's row order to pick the first match")
     reduced = first_per_key(lookup_table, lookup_key, wanted, order)
     renamed = {c: (c + suffixes[1] if c in main.columns else c) for c in wanted}
-    reduced = reduced.select("_lookup_key", *[col(c).alias(renamed[c]) for c in wanted])
+    reduced = checked_broadcast(reduced.select("_lookup_key", *[col(c).alias(renamed[c]) for c in wanted]),
+                                broadcast_rows)
     joined = main.join(reduced, col(main_key).eqNullSafe(F.col("_lookup_key")), "left")
     base = [col(c).alias(c + suffixes[0]) if c in wanted else col(c) for c in main.columns]
     dtypes = {f.name: f.dataType for f in lookup_table.schema.fields}

@@ -144,3 +144,20 @@ def number_text(spark: SparkSession, data_dir: str) -> DataFrame:
         out = convert.number_format(out, "amount", kind, 2, "$", new_column=f"amount_{kind}")
     return out.drop("amount")
 
+
+
+def entry_lag_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-to-entry lag in weeks, months and years (whole days divided by 7,
+    30.44 and 365.25) and in fractional minutes."""
+    lines = read_table(spark, data_dir, "order_lines").select("line_id", "order_date", "entered_at")
+    out = lines
+    for unit in ("weeks", "months", "years", "minutes"):
+        out = ops.date_difference(out, "order_date", "entered_at", f"lag_{unit}", unit)
+    return out.select("line_id", "lag_weeks", "lag_months", "lag_years", "lag_minutes")
+
+
+ENTRY_LAG_UNITS_SQL = """
+SELECT line_id, d / 7.0 AS lag_weeks, d / 30.44 AS lag_months, d / 365.25 AS lag_years,
+       date_diff('microsecond', order_date, entered_at) / 60000000.0 AS lag_minutes
+FROM (SELECT *, floor(date_diff('microsecond', order_date, entered_at) / 86400000000.0) AS d FROM order_lines)
+"""

@@ -186,3 +186,27 @@ SELECT line_id, order_no, line_no,
   count(*) OVER (PARTITION BY order_no, line_no) > 1 AS is_duplicate
 FROM order_lines
 """
+
+
+def rank_price_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit-price ranks within each region, highest first, by every tie rule:
+    lowest rank of the tie (min), highest (max), without gaps (dense), and in
+    entry order (first)."""
+    lines = read_table(spark, data_dir, "order_lines").select("line_id", "region", "price", "entered_at")
+    out = lines
+    for method in ("min", "max", "dense", "first"):
+        out = ops.rank_data(out, "price", f"rank_{method}", ascending=False, method=method, group_by="region",
+                            order=ENTRY_ORDER)
+    return out.select("line_id", "rank_min", "rank_max", "rank_dense", "rank_first")
+
+
+RANK_PRICE_METHODS_SQL = """
+SELECT line_id,
+  CASE WHEN ok THEN CAST(rank() OVER w AS DOUBLE) END AS rank_min,
+  CASE WHEN ok THEN CAST(rank() OVER w + count(*) OVER (PARTITION BY region, price, ok) - 1 AS DOUBLE) END AS rank_max,
+  CASE WHEN ok THEN CAST(dense_rank() OVER w AS DOUBLE) END AS rank_dense,
+  CASE WHEN ok THEN CAST(row_number() OVER (PARTITION BY region, ok ORDER BY price DESC, entered_at, line_id) AS DOUBLE)
+  END AS rank_first
+FROM (SELECT *, price IS NOT NULL AND region IS NOT NULL AS ok FROM order_lines)
+WINDOW w AS (PARTITION BY region, ok ORDER BY price DESC)
+"""

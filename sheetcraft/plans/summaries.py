@@ -230,3 +230,30 @@ def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 CHART_SERIES_SQL = """
 SELECT row_number() OVER (ORDER BY response_id) - 1 AS position, nps FROM survey_responses
 """
+
+
+def pivot_mean_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean unit price by region and order status with a 合计 row and an
+    overall column; totals are means over the rows, not means of cells."""
+    lines = read_table(spark, data_dir, "order_lines")
+    out = agg.pivot_table(lines, ["region"], ["status"], "price", "mean", fill_value=None, margins=True,
+                          labels=[s for s, _ in STATUS_COLUMNS], total_column="overall")
+    return out.select("region", *[F.col(s).alias(n) for s, n in STATUS_COLUMNS], "overall")
+
+
+PIVOT_MEAN_WITH_TOTALS_SQL = """
+WITH base AS (SELECT region, status, price FROM order_lines
+              WHERE region IS NOT NULL AND price IS NOT NULL
+                AND status IN ('已完成', '待付款', '已发货', '已取消', '退货'))
+SELECT region,
+  avg(price) FILTER (WHERE status = '已完成') AS done, avg(price) FILTER (WHERE status = '待付款') AS awaiting_payment,
+  avg(price) FILTER (WHERE status = '已发货') AS shipped, avg(price) FILTER (WHERE status = '已取消') AS cancelled,
+  avg(price) FILTER (WHERE status = '退货') AS returned, avg(price) AS overall
+FROM base GROUP BY region
+UNION ALL
+SELECT '合计',
+  avg(price) FILTER (WHERE status = '已完成'), avg(price) FILTER (WHERE status = '待付款'),
+  avg(price) FILTER (WHERE status = '已发货'), avg(price) FILTER (WHERE status = '已取消'),
+  avg(price) FILTER (WHERE status = '退货'), avg(price)
+FROM base
+"""

@@ -26,7 +26,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -45,7 +45,9 @@ def _norm(v):
 
 def rows_of(frame: pd.DataFrame) -> list[tuple]:
     out = [tuple(_norm(v) for v in row) for row in frame.itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
+    def sort_key(row):
+        return tuple((x is None, str(type(x)), str(round(x, 6) if isinstance(x, float) else x)) for x in row)
+    return sorted(out, key=sort_key)
 
 
 def spark_rows(df) -> pd.DataFrame:
