@@ -8,12 +8,13 @@ written to a machine-local temporary folder on a cluster.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sheetcraft.sources import storage
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -36,15 +37,9 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
-def local_path(path: str) -> str:
-    """Filesystem path of a ``file:`` URI (tasks write workbooks with Python I/O)."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, empty output folder for one run of a job."""
     root = shared_dir(spark).rstrip("/")
     path = f"{root}/sheetcraft-runs/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(local_path(path), exist_ok=True)
+    storage.make_dirs(path)
     return path

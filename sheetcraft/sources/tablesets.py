@@ -14,7 +14,6 @@ clash the first free of ``name``, ``name_1``, ``name_2``, ...
 from __future__ import annotations
 
 import json
-import os
 import re
 import urllib.parse
 
@@ -26,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetcraft.operators.ordering import with_position
+from sheetcraft.sources import storage
 
 # Task functions defined here travel to executors by value, so workers need
 # not have this package installed.
@@ -212,25 +212,16 @@ def member_dir(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{urllib.parse.quote(name, safe='')}"
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def read_members(root: str) -> list[str]:
-    path = os.path.join(_local(root), MEMBERS_FILE)
-    if not os.path.exists(path):
+    path = storage.join(root, MEMBERS_FILE)
+    if not storage.exists(path):
         return []
-    with open(path, encoding="utf-8") as fh:
-        return json.load(fh)
+    return json.loads(storage.read_text(path))
 
 
 def _write_members(root: str, names: list[str]) -> None:
-    os.makedirs(_local(root), exist_ok=True)
-    path = os.path.join(_local(root), MEMBERS_FILE)
-    tmp = path + ".tmp"
-    with open(tmp, "w", encoding="utf-8") as fh:
-        json.dump(names, fh, ensure_ascii=False)
-    os.replace(tmp, path)
+    storage.make_dirs(root)
+    storage.write_text(storage.join(root, MEMBERS_FILE), json.dumps(names, ensure_ascii=False))
 
 
 def free_name(name: str, taken) -> str:

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sheetcraft.sources import storage
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -26,9 +28,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
     """All batches written so far, with their ``batch_id``; empty if none."""
-    import os
-    local = root[len("file:"):] if root.startswith("file:") else root
-    if "://" not in root and not os.path.isdir(local):
+    if not storage.exists(root):
         if schema is None:
             raise FileNotFoundError(root)
         return spark.createDataFrame([], schema)

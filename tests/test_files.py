@@ -182,3 +182,29 @@ def test_workbook_folder_reads(spark, sf001):
     assert files_read == {"a.xlsx": 1, "lines.xlsx": len(want)}
     assert batch.data.count() == 1 + len(want)
     assert "_文件名" in batch.data.columns and "日期" in batch.data.columns
+
+
+@pytest.mark.parametrize("encoding, bom", [("utf-16", b"\xff\xfe"), ("utf-8-sig", b"\xef\xbb\xbf"), ("gbk", b"")])
+def test_byte_order_mark_written_once(spark, sf001, encoding, bom):
+    survey = read_table(spark, sf001, "survey_responses").limit(20).repartition(2)
+    out = run_dir(spark, "bom_once")
+    for part in io.write_csv(survey, out, encoding=encoding, delimiter="|", title_lines=["标题"]).collect():
+        with open(part.path, "rb") as fh:
+            data = fh.read()
+        assert data.startswith(bom + "标题".encode(encoding.replace("-sig", "").replace("utf-16", "utf-16-le")))
+        if bom:
+            assert data.count(bom) == 1
+
+
+def test_table_set_members(spark, sf001):
+    from sheetcraft.sources import tablesets
+    root = run_dir(spark, "members")
+    ledger = read_table(spark, sf001, "ledger_entries")
+    assert tablesets.write_member(root, "a" * 40, ledger.limit(3)) == "a" * 31
+    assert tablesets.write_member(root, "a" * 40, ledger.limit(5), "new") == "a" * 31 + "_1"
+    with pytest.raises(FileExistsError):
+        tablesets.write_member(root, "a" * 31, ledger, "error")
+    tablesets.append_member(root, "a" * 31, ledger.limit(2).select("entry_id", "book"))
+    members = tablesets.read_set(spark, root)
+    assert list(members) == ["a" * 31, "a" * 31 + "_1"]
+    assert members["a" * 31].count() == 5 and members["a" * 31 + "_1"].count() == 5
