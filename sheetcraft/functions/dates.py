@@ -100,11 +100,27 @@ def format_datetime(c: Column, strftime: str) -> Column:
     return F.date_format(c, spark_pattern(strftime))
 
 
+def wall_micros(c: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp.
+
+    Built from the date and the clock fields, so no session time zone (and no
+    daylight-saving shift) enters: Spark's own ``timestamp_diff`` and
+    ``unix_micros`` go through the session zone.
+    """
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    minutes = F.hour(c).cast("long") * 60 + F.minute(c).cast("long")
+    second_micros = (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long")
+    return days * F.lit(86_400_000_000) + minutes * F.lit(60_000_000) + second_micros
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    return wall_micros(end) - wall_micros(start)
+
+
 def floor_days_between(start: Column, end: Column) -> Column:
     """Whole 24-hour days from start to end, rounded down (negative allowed)."""
-    micros = F.timestamp_diff("MICROSECOND", start, end)
-    return F.floor(micros / F.lit(86_400_000_000)).cast("long")
+    return F.floor(micros_between(start, end) / F.lit(86_400_000_000)).cast("long")
 
 
 def hours_between(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(3_600_000_000.0)
+    return micros_between(start, end) / F.lit(3_600_000_000.0)

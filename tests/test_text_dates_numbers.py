@@ -166,3 +166,19 @@ def test_header_names(spark):
     df = spark.createDataFrame([([None, "a", "a", "数量 ", "a", None],)], "cells array<string>")
     names = df.select(header_names(F.col("cells")).alias("n")).first().n
     assert names == ["Unnamed: 0", "a", "a.1", "数量 ", "a.2", "Unnamed: 5"]
+
+
+def test_elapsed_time_ignores_session_time_zone(spark):
+    # Wall-clock times across the 2024 spring-forward night in Los Angeles.
+    df = spark.createDataFrame([(1, "2024-03-10 01:30:00", "2024-03-10 03:30:00"),
+                                (2, "2024-11-03 00:30:00", "2024-11-04 00:15:00")], "id bigint, a string, b string")
+    df = df.select("id", F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b"))
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        out = date_ops.date_difference(df, "a", "b", "h", "hours")
+        out = date_ops.date_difference(out, "a", "b", "d", "days")
+        got = {r.id: (r.h, r.d) for r in out.collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == {1: (2.0, 0), 2: (23.75, 0)}
