@@ -52,8 +52,15 @@ FROM order_lines WHERE department IS NOT NULL AND order_date IS NOT NULL GROUP B
 
 
 def customer_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per trimmed customer name: orders, lines, sales amount, first and last order."""
-    lines = read_table(spark, data_dir, "order_lines").dropDuplicates()
+    """Per trimmed customer name: orders, lines, sales amount, first and last order.
+
+    Repeated rows are dropped on the columns the report uses plus line_id:
+    rows equal in every column stay equal there and distinct line ids never
+    merge, so the result is that of dropping whole-row repeats while the
+    shuffle carries six columns instead of every column.
+    """
+    lines = (read_table(spark, data_dir, "order_lines")
+             .select("line_id", "customer_name", "order_no", "price", "quantity", "order_date").dropDuplicates())
     named = lines.withColumn("customer", strip(F.col("customer_name"))).filter(F.col("customer").isNotNull())
     return named.groupBy("customer").agg(
         F.count_distinct("order_no").alias("orders"), F.count(F.lit(1)).alias("lines"),

@@ -208,3 +208,13 @@ def test_table_set_members(spark, sf001):
     members = tablesets.read_set(spark, root)
     assert list(members) == ["a" * 31, "a" * 31 + "_1"]
     assert members["a" * 31].count() == 5 and members["a" * 31 + "_1"].count() == 5
+
+
+def test_csv_with_index_column(spark, sf001):
+    survey = read_table(spark, sf001, "survey_responses").select("response_id", "city").repartition(3)
+    out = run_dir(spark, "indexed")
+    io.write_csv(survey, out, encoding="utf-8", include_index=True, order=["response_id"]).collect()
+    back = io.read_csv(spark, out, "idx long, response_id long, city string", "utf-8", ",", 0)
+    rows = back.orderBy("idx").collect()
+    assert [r.idx for r in rows] == list(range(survey.count()))
+    assert [r.response_id for r in rows] == sorted(r.response_id for r in rows)
