@@ -218,3 +218,25 @@ def test_csv_with_index_column(spark, sf001):
     rows = back.orderBy("idx").collect()
     assert [r.idx for r in rows] == list(range(survey.count()))
     assert [r.response_id for r in rows] == sorted(r.response_id for r in rows)
+
+
+@pytest.mark.parametrize("orient", ["records", "columns", "index", "values"])
+def test_formatted_json_documents(spark, sf001, orient):
+    import json
+    ledger = read_table(spark, sf001, "ledger_entries").select(*files.LEDGER_DOCUMENT_COLUMNS)
+    out = run_dir(spark, f"json_{orient}")
+    manifest = io.write_json(ledger, out, orient, indent=2, force_ascii=True, label="entry_id",
+                             shard_rows=1000).collect()
+    assert sum(m.rows for m in manifest) == ledger.count() and len(manifest) == 3
+    text = "".join(open(m.path, encoding="utf-8").read() for m in manifest)
+    assert "\\u" in text and not any(ord(ch) > 127 for ch in text) and '\n  ' in text
+    docs = [json.loads(open(m.path, encoding="utf-8").read()) for m in manifest]
+    if orient == "records":
+        ids = sorted(r["entry_id"] for d in docs for r in d)
+    elif orient == "columns":
+        ids = sorted(v for d in docs for v in d["entry_id"].values())
+    elif orient == "index":
+        ids = sorted(int(k) for d in docs for k in d)
+    else:
+        ids = sorted(row[0] for d in docs for row in d)
+    assert ids == sorted(r.entry_id for r in ledger.collect())
