@@ -54,20 +54,35 @@ def read_text(path: str, encoding: str = "utf-8") -> str:
         return fh.read().decode(encoding)
 
 
+BUFFER_BYTES = 1 << 20
+
+
 class AtomicFile:
-    """A binary output file that appears under its final name only on close."""
+    """A binary output file that appears under its final name only on close.
+
+    Writes are gathered into 1 MB blocks before they reach the store.
+    """
 
     def __init__(self, final_path: str):
         self.filesystem, self.final = resolve(final_path)
         folder, name = os.path.split(self.final)
         self.tmp = f"{folder}/.{name}.{uuid.uuid4().hex[:8]}.tmp"
         self.stream = self.filesystem.open_output_stream(self.tmp)
+        self.pending = bytearray()
+        self.written = 0
 
     def write(self, data: bytes) -> int:
-        self.stream.write(data)
+        self.pending += data
+        self.written += len(data)
+        if len(self.pending) >= BUFFER_BYTES:
+            self.stream.write(bytes(self.pending))
+            self.pending.clear()
         return len(data)
 
     def flush(self) -> None:
+        if self.pending:
+            self.stream.write(bytes(self.pending))
+            self.pending.clear()
         self.stream.flush()
 
     def writable(self) -> bool:
@@ -77,9 +92,10 @@ class AtomicFile:
         return False
 
     def tell(self) -> int:
-        return self.stream.tell()
+        return self.written
 
     def close(self) -> None:
+        self.flush()
         self.stream.close()
         self.filesystem.move(self.tmp, self.final)
 
