@@ -312,10 +312,9 @@ def _rank_first(df, column, new_column, ascending, group_by, order, valid):
 
 # ---------------------------------------------------------------- fills
 
-def _fill_value_for(df: DataFrame, name: str, value):
-    dtype = column_type(df, name)
-    parsed = parse_literal(value) if isinstance(value, str) else value
+def _fill_value_for(dtype, value):
     from pyspark.sql import types as T
+    parsed = parse_literal(value) if isinstance(value, str) else value
     if isinstance(dtype, T.NumericType) and not isinstance(parsed, str):
         return F.lit(parsed).cast(dtype), True
     if isinstance(dtype, T.StringType):
@@ -328,34 +327,42 @@ def fill_na(df: DataFrame, columns=None, fill_method: str = "value", fill_value=
 
     Methods: ``value`` (typed like the column where it can be, otherwise the
     column becomes text), ``ffill`` and ``bfill`` in ``order``, ``mean``,
-    ``median`` (exact) and ``mode`` (most frequent, smallest among ties).
-    Column-wide statistics are scalar subqueries, evaluated once.
+    ``median`` (exact) and ``mode`` (most frequent, smallest among ties);
+    mean and median leave non-numeric columns alone.  The statistics of all
+    columns come from one aggregation, evaluated once as a scalar subquery.
     """
     from pyspark.sql import types as T
     names = [c for c in as_list(columns) if c in df.columns] if columns else list(df.columns)
+    dtypes = {f.name: f.dataType for f in df.schema.fields}
     if fill_method in ("ffill", "bfill"):
         if order is None:
             raise ValueError("ffill and bfill need an explicit row order")
         return carry_forward(df, names, order, reverse=(fill_method == "bfill"))
+    if fill_method == "value":
+        out = df
+        for name in names:
+            lit, same_type = _fill_value_for(dtypes[name], fill_value)
+            out = out.withColumn(name, F.coalesce(col(name), lit) if same_type
+                                 else F.coalesce(col(name).cast("string"), F.lit(str(fill_value))))
+        return out
+    if fill_method in ("mean", "median"):
+        targets = [n for n in names if isinstance(dtypes[n], T.NumericType)]
+        stats = [(F.avg(col(n)) if fill_method == "mean" else F.percentile(col(n), F.lit(0.5))).alias(f"s{i}")
+                 for i, n in enumerate(targets)]
+    elif fill_method == "mode":
+        targets = names
+        stats = [F.mode(col(n), True).alias(f"s{i}") for i, n in enumerate(targets)]
+    else:
+        raise ValueError(f"unknown fill method {fill_method!r}")
+    if not targets:
+        return df
+    values = df.select(F.struct(*stats)).scalar()
     out = df
-    for name in names:
-        c = col(name)
-        dtype = column_type(df, name)
-        if fill_method == "value":
-            lit, same_type = _fill_value_for(df, name, fill_value)
-            out = out.withColumn(name, F.coalesce(c, lit) if same_type
-                                 else F.coalesce(c.cast("string"), F.lit(str(fill_value))))
-        elif fill_method in ("mean", "median"):
-            if not isinstance(dtype, T.NumericType):
-                continue
-            stat = F.avg(c) if fill_method == "mean" else F.percentile(c, F.lit(0.5))
-            value = df.select(stat).scalar()
-            out = out.withColumn(name, F.coalesce(c, value.cast(dtype) if isinstance(dtype, T.DoubleType) else value))
-        elif fill_method == "mode":
-            value = df.select(F.mode(c, True)).scalar()
-            out = out.withColumn(name, F.coalesce(c, value))
-        else:
-            raise ValueError(f"unknown fill method {fill_method!r}")
+    for i, name in enumerate(targets):
+        value = values.getField(f"s{i}")
+        if fill_method != "mode" and isinstance(dtypes[name], (T.FloatType, T.DoubleType)):
+            value = value.cast(dtypes[name])
+        out = out.withColumn(name, F.coalesce(col(name), value))
     return out
 
 

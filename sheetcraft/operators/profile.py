@@ -149,8 +149,8 @@ def chart_hist(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
     """
     x = col(column).cast("double")
     values = df.select(x.alias("x")).filter(F.col("x").isNotNull())
-    bounds = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    lo0, hi0 = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    bounds = values.select(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi"))).scalar()
+    lo0, hi0 = bounds.getField("lo"), bounds.getField("hi")
     lo = F.when(lo0 == hi0, lo0 - 0.5).otherwise(lo0)
     hi = F.when(lo0 == hi0, hi0 + 0.5).otherwise(hi0)
     width = (hi - lo) / F.lit(float(bins))
