@@ -263,38 +263,48 @@ def rank_data(df: DataFrame, column: str, new_column: str = "rank", ascending: b
     number of distinct values, and those counts join back to the rows.
     ``first`` breaks ties by row order and needs ``order``.
     """
+    return rank_columns(df, column, {new_column: method}, ascending, group_by, order)
+
+
+def rank_columns(df: DataFrame, column: str, methods: dict, ascending: bool = False,
+                 group_by: str | None = None, order=None) -> DataFrame:
+    """Several rank columns at once (name to method), sharing one table of
+    counts per distinct value and one join back to the rows."""
     require_columns([column] + ([group_by] if group_by else []), df.columns)
-    if method not in RANK_METHODS:
-        raise ValueError(f"unknown rank method {method!r}")
+    for method in methods.values():
+        if method not in RANK_METHODS:
+            raise ValueError(f"unknown rank method {method!r}")
     valid = col(column).isNotNull()
     if group_by:
         valid = valid & col(group_by).isNotNull()
     keys = ([group_by] if group_by else []) + [column]
-    if method == "first":
+    out = df
+    firsts = {name: m for name, m in methods.items() if m == "first"}
+    others = {name: m for name, m in methods.items() if m != "first"}
+    if others:
+        counts = df.filter(valid).groupBy(*[col(k) for k in keys]).agg(F.count(F.lit(1)).alias("_t"))
+        if group_by:
+            direction = col(column).asc() if ascending else col(column).desc()
+            before = Window.partitionBy(col(group_by)).orderBy(direction).rowsBetween(Window.unboundedPreceding, -1)
+            ranked = (counts.withColumn("_before", F.coalesce(F.sum("_t").over(before), F.lit(0)))
+                      .withColumn("_dense", F.row_number().over(Window.partitionBy(col(group_by)).orderBy(direction))))
+        else:
+            order_keys = [(column, ascending)]
+            ranked = running_sum(counts, order_keys, "_t", "_upto").withColumn("_before", F.col("_upto") - F.col("_t"))
+            ranked = with_position(ranked, order_keys, "_dense0").withColumn("_dense", F.col("_dense0") + 1)
+        low = F.col("_before") + 1
+        formulas = {"average": low + (F.col("_t") - 1) / 2.0, "min": low,
+                    "max": F.col("_before") + F.col("_t"), "dense": F.col("_dense")}
+        ranks = ranked.select(*[col(k) for k in keys],
+                              *[formulas[m].cast("double").alias(f"_rank_{i}") for i, m in enumerate(others.values())])
+        joined = out.join(ranks, on=keys, how="left")
+        out = joined.select(*[col(c) for c in out.columns if c not in others],
+                            *[F.col(f"_rank_{i}").alias(name) for i, name in enumerate(others)])
+    for name in firsts:
         if order is None:
             raise ValueError("rank method 'first' needs an explicit row order")
-        return _rank_first(df, column, new_column, ascending, group_by, order, valid)
-    counts = df.filter(valid).groupBy(*[col(k) for k in keys]).agg(F.count(F.lit(1)).alias("_t"))
-    if group_by:
-        direction = col(column).asc() if ascending else col(column).desc()
-        before = Window.partitionBy(col(group_by)).orderBy(direction).rowsBetween(Window.unboundedPreceding, -1)
-        ranked = (counts.withColumn("_before", F.coalesce(F.sum("_t").over(before), F.lit(0)))
-                  .withColumn("_dense", F.row_number().over(Window.partitionBy(col(group_by)).orderBy(direction))))
-    else:
-        order_keys = [(column, ascending)]
-        ranked = running_sum(counts, order_keys, "_t", "_upto").withColumn("_before", F.col("_upto") - F.col("_t"))
-        ranked = with_position(ranked, order_keys, "_dense0").withColumn("_dense", F.col("_dense0") + 1)
-    low = F.col("_before") + 1
-    value = {
-        "average": low + (F.col("_t") - 1) / 2.0,
-        "min": low,
-        "max": F.col("_before") + F.col("_t"),
-        "dense": F.col("_dense"),
-    }[method].cast("double")
-    ranks = ranked.select(*[col(k) for k in keys], value.alias("_rank_value"))
-    joined = df.join(ranks, on=keys, how="left")
-    return joined.withColumnRenamed("_rank_value", new_column).select(
-        *[col(c) for c in df.columns if c != new_column], col(new_column))
+        out = _rank_first(out, column, name, ascending, group_by, order, valid)
+    return out
 
 
 def _rank_first(df, column, new_column, ascending, group_by, order, valid):

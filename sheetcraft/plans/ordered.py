@@ -193,10 +193,8 @@ def rank_price_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     lowest rank of the tie (min), highest (max), without gaps (dense), and in
     entry order (first)."""
     lines = read_table(spark, data_dir, "order_lines").select("line_id", "region", "price", "entered_at")
-    out = lines
-    for method in ("min", "max", "dense", "first"):
-        out = ops.rank_data(out, "price", f"rank_{method}", ascending=False, method=method, group_by="region",
-                            order=ENTRY_ORDER)
+    methods = {f"rank_{m}": m for m in ("min", "max", "dense", "first")}
+    out = ops.rank_columns(lines, "price", methods, ascending=False, group_by="region", order=ENTRY_ORDER)
     return out.select("line_id", "rank_min", "rank_max", "rank_dense", "rank_first")
 
 
