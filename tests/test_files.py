@@ -240,3 +240,23 @@ def test_formatted_json_documents(spark, sf001, orient):
     else:
         ids = sorted(row[0] for d in docs for row in d)
     assert ids == sorted(r.entry_id for r in ledger.collect())
+
+
+def test_workbook_append_to_a_set(spark, sf001):
+    from sheetcraft.sources import tablesets, workbooks
+    folder = tempfile.mkdtemp(prefix="append-")
+    with open(os.path.join(folder, "月报_华东.xlsx"), "wb") as fh:
+        fh.write(_hand_made_workbook())
+    survey = read_table(spark, sf001, "survey_responses").select("response_id", "city").limit(5)
+    io.write_csv(survey, os.path.join(folder, "survey_csv"), encoding="utf-8").collect()
+    csv_file = [p for p in os.listdir(os.path.join(folder, "survey_csv")) if p.endswith(".csv")][0]
+    root = run_dir(spark, "append_set")
+    assert workbooks.workbook_append(spark, root, "file", os.path.join(folder, "survey_csv", csv_file)) == ["part-00000"]
+    assert workbooks.workbook_append(spark, root, "search", folder_path=folder, keyword="华东") == ["月报_华东"]
+    assert workbooks.workbook_append(spark, root, "search", folder_path=folder, keyword="华东",
+                                     sheet_mode="all") == ["明细", "退货"]
+    assert workbooks.workbook_append(spark, root, "file", os.path.join(folder, "月报_华东.xlsx"),
+                                     sheet_mode="name", sheet_name="明细") == ["明细_1"]
+    members = tablesets.read_set(spark, root)
+    assert list(members) == ["part-00000", "月报_华东", "明细", "退货", "明细_1"]
+    assert members["part-00000"].count() == 5
