@@ -103,6 +103,16 @@ def remove_null_keys(df: DataFrame, keys) -> DataFrame:
     return df.filter(cond) if cond is not None else df
 
 
+def discover_labels(values: DataFrame) -> list:
+    """Distinct labels of a one-column frame, sorted; at most
+    ``spark.sql.pivotMaxValues`` of them ever reach the driver."""
+    limit = int(values.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
+    found = [r[0] for r in values.distinct().orderBy(values.columns[0]).limit(limit + 1).collect()]
+    if len(found) > limit:
+        raise ValueError(f"more than {limit} distinct labels; pass the labels to pivot on explicitly")
+    return found
+
+
 def _label(columns) -> Column:
     if len(columns) == 1:
         return col(columns[0]).cast("string")
@@ -128,7 +138,7 @@ def pivot_table(df: DataFrame, index_columns, column_columns, value_column: str,
     base = remove_null_keys(df, index + columns + ([value_column] if drop_missing_values else []))
     labelled = base.withColumn("_label", _label(columns) if columns else F.lit(value_column))
     if labels is None:
-        labels = [r[0] for r in labelled.select("_label").distinct().orderBy("_label").collect()]
+        labels = discover_labels(labelled.select("_label"))
     labels = [str(x) for x in labels]
     labelled = labelled.filter(F.col("_label").isin(labels))
     agg = aggregate(agg_function, col(value_column)).alias("_v") if agg_function != "sum" \
@@ -190,7 +200,7 @@ def cross_tab(df: DataFrame, row_column: str, col_column: str, value_column: str
     require_columns([row_column, col_column], df.columns)
     base = remove_null_keys(df, [row_column, col_column])
     if labels is None:
-        labels = [r[0] for r in base.select(col(col_column).cast("string")).distinct().orderBy(1).collect()]
+        labels = discover_labels(base.select(col(col_column).cast("string").alias("_label")))
     base = base.filter(col(col_column).cast("string").isin([str(x) for x in labels]))
     if value_column is None or agg_function == "count":
         cells = base.groupBy(col(row_column), col(col_column).cast("string").alias("_c")).agg(

@@ -232,3 +232,15 @@ def test_bucket_search_paths_agree(spark, buckets):
                                   reverse=True, buckets=buckets)
     values = {r.id: r.v for r in back.collect()}
     assert all(values[i] == (-(-i // 7) * 7 if -(-i // 7) * 7 < 3000 else None) for i in range(3000))
+
+
+def test_pivot_discovers_labels_and_caps_them(spark):
+    df = spark.createDataFrame([("x", "b", 1), ("x", "a", 2), ("y", "c", 3)], "r string, s string, v bigint")
+    out = aggregate.pivot_table(df, ["r"], ["s"], "v")
+    assert out.columns == ["r", "a", "b", "c"]
+    spark.conf.set("spark.sql.pivotMaxValues", "2")
+    try:
+        with pytest.raises(ValueError):
+            aggregate.pivot_table(df, ["r"], ["s"], "v")
+    finally:
+        spark.conf.set("spark.sql.pivotMaxValues", "10000")
