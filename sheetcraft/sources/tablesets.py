@@ -1,10 +1,10 @@
 """Table sets: named tables stored together, and how their members are named.
 
-A table set is the distributed form of a workbook: an ordered list of member
-names, each member its own Parquet (or CSV) dataset under one folder::
+A table set is the distributed form of a workbook: an ordered catalogue of
+member names, each member one or more Parquet part folders under one root::
 
-    <root>/_members.json       ["Sheet1", "明细", ...]
-    <root>/<member>/part-*.parquet
+    <root>/_members.json       [{"name": "明细", "parts": ["part-…"]}, ...]
+    <root>/<member>/part-…/*.parquet
 
 Writing a member is one distributed write; reading the set gives lazy scans.
 Member names follow workbook rules: at most 31 characters, unique, and on a
@@ -15,9 +15,9 @@ from __future__ import annotations
 
 import json
 import re
-import urllib.parse
-
 import sys
+import urllib.parse
+import uuid
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -207,21 +207,41 @@ def copy_into(root: str, member: str, df: DataFrame, write_mode: str = "overwrit
 
 
 # ---------------------------------------------------------------- storage
+#
+# The catalogue ``_members.json`` lists members in order, each with the part
+# folders that hold its rows.  Writes never touch existing folders: a
+# replacement or an append writes a new part folder and then swaps the
+# catalogue in one atomic move, so a failed job leaves the previous set
+# intact and readers never see half-written members.
 
 def member_dir(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{urllib.parse.quote(name, safe='')}"
 
 
-def read_members(root: str) -> list[str]:
+def _catalogue(root: str) -> list[dict]:
     path = storage.join(root, MEMBERS_FILE)
     if not storage.exists(path):
         return []
     return json.loads(storage.read_text(path))
 
 
-def _write_members(root: str, names: list[str]) -> None:
+def _save_catalogue(root: str, entries: list[dict]) -> None:
     storage.make_dirs(root)
-    storage.write_text(storage.join(root, MEMBERS_FILE), json.dumps(names, ensure_ascii=False))
+    storage.write_text(storage.join(root, MEMBERS_FILE), json.dumps(entries, ensure_ascii=False))
+
+
+def read_members(root: str) -> list[str]:
+    return [entry["name"] for entry in _catalogue(root)]
+
+
+def _write_members(root: str, names: list[str]) -> None:
+    _save_catalogue(root, [e for e in _catalogue(root) if e["name"] in names])
+
+
+def _new_part(root: str, name: str, df: DataFrame) -> str:
+    part = f"part-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(f"{member_dir(root, name)}/{part}")
+    return part
 
 
 def free_name(name: str, taken) -> str:
@@ -236,7 +256,8 @@ def write_member(root: str, name: str, df: DataFrame, if_exists: str = "replace"
     ``if_exists``: replace the member, add it under a new free name, or
     fail.  Returns the member name used.
     """
-    names = read_members(root)
+    entries = _catalogue(root)
+    names = [e["name"] for e in entries]
     target = name[:MAX_NAME]
     if target in names:
         if if_exists == "error":
@@ -245,51 +266,57 @@ def write_member(root: str, name: str, df: DataFrame, if_exists: str = "replace"
             target = free_name(target, names)
         elif if_exists != "replace":
             raise ValueError(f"unknown if_exists {if_exists!r}")
-    df.write.mode("overwrite").parquet(member_dir(root, target))
-    if target not in names:
-        names.append(target)
-        _write_members(root, names)
+    part = _new_part(root, target, df)
+    if target in names:
+        entries = [dict(e, parts=[part]) if e["name"] == target else e for e in entries]
+    else:
+        entries.append({"name": target, "parts": [part]})
+    _save_catalogue(root, entries)
     return target
 
 
 def append_member(root: str, name: str, df: DataFrame) -> str:
-    """Append rows to a member by column name, creating it if absent."""
-    names = read_members(root)
+    """Append rows to a member by column name, creating it if absent; the
+    rows go to a new part folder, nothing already written is rewritten."""
+    entries = _catalogue(root)
     target = name[:MAX_NAME]
-    if target not in names:
+    if target not in [e["name"] for e in entries]:
         return write_member(root, target, df)
-    existing = set(df.sparkSession.read.parquet(member_dir(root, target)).columns)
-    if existing != set(df.columns):
-        current = df.sparkSession.read.parquet(member_dir(root, target))
-        merged = current.unionByName(df, allowMissingColumns=True)
-        staged = f"{member_dir(root, target)}.merge"
-        merged.write.mode("overwrite").parquet(staged)
-        df.sparkSession.read.parquet(staged).write.mode("overwrite").parquet(member_dir(root, target))
-        return target
-    df.write.mode("append").parquet(member_dir(root, target))
+    part = _new_part(root, target, df)
+    entries = [dict(e, parts=e["parts"] + [part]) if e["name"] == target else e for e in entries]
+    _save_catalogue(root, entries)
     return target
 
 
+def read_member(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One member: its parts stacked by column name."""
+    entry = next((e for e in _catalogue(root) if e["name"] == name), None)
+    if entry is None:
+        raise KeyError(f"no member {name!r} in {root}")
+    frames = [spark.read.parquet(f"{member_dir(root, name)}/{part}") for part in entry["parts"]]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
 def read_set(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Members in order, as lazy scans."""
-    return {name: spark.read.parquet(member_dir(root, name)) for name in read_members(root)}
+    return {name: read_member(spark, root, name) for name in read_members(root)}
 
 
 def write_set(root: str, members: dict[str, DataFrame | None]) -> list[str]:
-    """Write several tables as named members; absent (None) inputs are skipped.
-    An empty set still gets one empty member ``Sheet1``."""
+    """Write several tables as named members; absent (None) inputs are skipped."""
     written = []
     for name, df in members.items():
         if df is not None:
             written.append(write_member(root, name, df))
     if not written:
-        _write_members(root, [])
+        _save_catalogue(root, _catalogue(root))
     return written
 
 
 def manifest(spark: SparkSession, root: str) -> DataFrame:
     """One row per member: position, name and row count."""
-    rows = []
-    for i, name in enumerate(read_members(root)):
-        rows.append((i, name, spark.read.parquet(member_dir(root, name)).count()))
+    rows = [(i, name, read_member(spark, root, name).count()) for i, name in enumerate(read_members(root))]
     return spark.createDataFrame(rows, "position int, member string, row_count bigint")
