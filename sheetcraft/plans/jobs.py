@@ -177,16 +177,15 @@ def workbook_consolidation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     member; returns rows per member.
 
     Members are named by the workbook rules (31 characters, first free
-    numbered name); CSV members follow the sheets and take ``csv_`` names
-    from their stems.
+    numbered name); CSV members follow the sheets in one name space, each
+    taking its file stem or the first free numbered variant.
     """
     files = read_table(spark, data_dir, "source_files")
     rows = read_table(spark, data_dir, "sheet_rows")
     book_sheets = (sh.workbook_rows(rows).groupBy("file_id", "sheet_index").agg(F.max("sheet_name").alias("sheet_name"))
                    .join(files.select("file_id", "file_name"), "file_id"))
     sheet_names = tablesets.gather_sheet_names(book_sheets)
-    csv_names = tablesets.append_names(files.filter(F.col("file_name").endswith(".csv"))).withColumn(
-        "target_name", F.concat(F.lit("csv_"), F.col("target_name")))
+    csv_names = tablesets.append_names(files.filter(F.col("file_name").endswith(".csv")), taken=sheet_names)
     sheet_cells = sh.long_cells(sh.workbook_rows(rows)).join(sheet_names, sh.SHEET_KEY)
     csv_cells = sh.long_cells(rows.filter(F.col("sheet_name").isNull())).join(csv_names, "file_id")
     ledger = read_table(spark, data_dir, "ledger_entries")

@@ -63,21 +63,24 @@ def _check_unique(names: DataFrame, column: str) -> bool:
     return names.groupBy(column).count().filter("count > 1").limit(1).count() == 0
 
 
-def append_names(files: DataFrame) -> DataFrame:
+def append_names(files: DataFrame, taken: DataFrame | None = None) -> DataFrame:
     """Name each file by its stem in file_id order, numbering clashes.
 
     The k-th file (from 0) with a stem takes ``stem`` or ``stem_k``.  That
     is the sequential first-free rule whenever the resulting names are all
-    distinct; a stem that literally looks like another's numbered name
-    (``a`` and ``a_1``) is resolved exactly by replaying the rule inside its
-    family of stems, the only names it can clash with.
+    distinct (also from the ``target_name`` values of ``taken``, names
+    already in the set).  Otherwise the rule is replayed exactly within each
+    family of names sharing a root (the name without trailing ``_N``
+    numbers), the only names a file can clash with.
     """
     stems = files.select("file_id", _stem("file_name").alias("stem"))
     ranked = rank_within(stems, "stem", ["file_id"])
-    named = ranked.select("file_id", "stem", _numbered("stem", "_rank").alias("target_name"))
-    if _check_unique(named, "target_name"):
-        return named.select("file_id", "target_name")
-    return _replay_by_family(stems)
+    named = ranked.select("file_id", _numbered("stem", "_rank").alias("target_name"))
+    everything = named if taken is None else named.unionByName(taken.select(F.lit(None).cast("long").alias(
+        "file_id"), "target_name"))
+    if _check_unique(everything, "target_name"):
+        return named
+    return _replay_by_family(stems, taken)
 
 
 def _root(name: str) -> str:
@@ -95,18 +98,25 @@ def _first_free(candidates, taken, fallback):
 
 
 def _replay_family(pdf: pd.DataFrame) -> pd.DataFrame:
-    taken, out = set(), []
-    for file_id, stem in pdf.sort_values("file_id")[["file_id", "stem"]].itertuples(index=False):
+    taken = set(n for n in pdf["taken"].dropna())
+    out = []
+    files = pdf.dropna(subset=["file_id"]).sort_values("file_id")
+    for file_id, stem in files[["file_id", "stem"]].itertuples(index=False):
         name = _first_free([stem], taken, stem)
         taken.add(name)
-        out.append((file_id, name))
+        out.append((int(file_id), name))
     return pd.DataFrame(out, columns=["file_id", "target_name"])
 
 
-def _replay_by_family(stems: DataFrame) -> DataFrame:
-    root = F.regexp_replace("stem", r"(_[0-9]+)+$", "")
-    return (stems.withColumn("_root", root).groupBy("_root")
-            .applyInPandas(lambda pdf: _replay_family(pdf), "file_id bigint, target_name string"))
+def _replay_by_family(stems: DataFrame, taken: DataFrame | None) -> DataFrame:
+    root = F.regexp_replace("_n", r"(_[0-9]+)+$", "")
+    rows = stems.select("file_id", "stem", F.col("stem").alias("_n"), F.lit(None).cast("string").alias("taken"))
+    if taken is not None:
+        rows = rows.unionByName(taken.select(F.lit(None).cast("long").alias("file_id"),
+                                             F.lit(None).cast("string").alias("stem"),
+                                             F.col("target_name").alias("_n"), F.col("target_name").alias("taken")))
+    return (rows.withColumn("_root", root).groupBy("_root")
+            .applyInPandas(_replay_family, "file_id bigint, target_name string"))
 
 
 def gather_sheet_names(sheets: DataFrame) -> DataFrame:

@@ -244,3 +244,15 @@ def test_pivot_discovers_labels_and_caps_them(spark):
             aggregate.pivot_table(df, ["r"], ["s"], "v")
     finally:
         spark.conf.set("spark.sql.pivotMaxValues", "10000")
+
+
+def test_append_names_replay_around_taken_names(spark):
+    from sheetcraft.sources import tablesets
+    # Made-up file names: stems that look like numbered names of each other.
+    files = spark.createDataFrame([(1, "a.csv"), (2, "a_1.csv"), (3, "a.csv"), (4, "b.csv"), (5, "b.csv")],
+                                  "file_id bigint, file_name string")
+    taken = spark.createDataFrame([("b",), ("a_2",)], "target_name string")
+    got = {r.file_id: r.target_name for r in tablesets.append_names(files, taken).collect()}
+    assert got == {1: "a", 2: "a_1", 3: "a_3", 4: "b_1", 5: "b_2"}
+    plain = {r.file_id: r.target_name for r in tablesets.append_names(files.filter("file_id != 2")).collect()}
+    assert plain == {1: "a", 3: "a_1", 4: "b", 5: "b_1"}
