@@ -260,3 +260,16 @@ def test_workbook_append_to_a_set(spark, sf001):
     members = tablesets.read_set(spark, root)
     assert list(members) == ["part-00000", "月报_华东", "明细", "退货", "明细_1"]
     assert members["part-00000"].count() == 5
+
+
+def test_read_json_dispatch(spark, sf001):
+    ledger = read_table(spark, sf001, "ledger_entries").select(*files.LEDGER_DOCUMENT_COLUMNS)
+    root = run_dir(spark, "read_json")
+    io.write_json_records(ledger, f"{root}/records")
+    inferred = io.read_json(spark, f"{root}/records")
+    assert sorted(inferred.columns) == sorted(files.LEDGER_DOCUMENT_COLUMNS)
+    assert inferred.count() == ledger.count()
+    io.write_json_documents(ledger, f"{root}/index", "index", "entry_id", 2)
+    same_rows(io.read_json(spark, f"{root}/index", "index", ledger.schema), ledger)
+    with pytest.raises(ValueError):
+        io.read_json(spark, f"{root}/index", "index")
