@@ -273,3 +273,13 @@ def test_read_json_dispatch(spark, sf001):
     same_rows(io.read_json(spark, f"{root}/index", "index", ledger.schema), ledger)
     with pytest.raises(ValueError):
         io.read_json(spark, f"{root}/index", "index")
+
+
+def test_workbook_export_with_index(spark, sf001):
+    lines = read_table(spark, sf001, "order_lines").select("line_id", "region").filter("region is not null")
+    out = run_dir(spark, "wb_index")
+    xlsx.export_workbooks(lines.filter("line_id < 300"), out, ["line_id", "region"], None, ["line_id"],
+                          prefix="indexed", include_index=True).collect()
+    rows = sorted(xlsx.read_workbooks(spark, out).collect(), key=lambda r: r.row_index)
+    assert rows[0].cells[:2] == [None, "line_id"] or rows[0].cells[1] == "line_id"
+    assert [r.cells[0] for r in rows[1:4]] == ["0", "1", "2"]
