@@ -188,6 +188,27 @@ def class_chances(weights: np.ndarray, context: np.ndarray) -> np.ndarray:
     return scores / scores.sum(axis=1, keepdims=True)
 
 
+def feature_counts(contexts: DataFrame, weights: np.ndarray | None = None) -> np.ndarray:
+    """How often each class follows each feature: as seen, or as the weights expect it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((BUCKETS, CLASSES))
+        for batch in batches:
+            context, label, n = (column.to_numpy() for column in batch.columns)
+            found, place = np.unique(context.astype(np.int64), return_inverse=True)
+            counts = np.zeros((len(found), CLASSES))
+            np.add.at(counts, (place, label), n)
+            if weights is not None:
+                counts = counts.sum(axis=1, keepdims=True) * class_chances(weights, found)
+            for row in feature_rows(found).T:
+                np.add.at(total, row, counts)
+        yield pa.RecordBatch.from_pydict({"total": [total.astype(np.float32).tobytes()]})
+
+    total = np.zeros((BUCKETS, CLASSES))
+    for part in contexts.select("context", "next", "n").mapInArrow(run, "total binary").toLocalIterator():
+        total += np.frombuffer(part[0], np.float32).reshape(total.shape)
+    return total
+
+
 def train_classes(contexts: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
     """Weights of the class factor by gradient steps, each summed over all tasks.
 
@@ -196,26 +217,9 @@ def train_classes(contexts: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
     that it never overshoots.
     """
     weights = np.zeros((BUCKETS, CLASSES), np.float32)
+    seen = feature_counts(contexts)
     for _ in range(rounds):
-        def run(batches: Iterator[pa.RecordBatch], weights: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
-            slope, expected = np.zeros((2, BUCKETS, CLASSES))
-            for batch in batches:
-                context, label, n = (column.to_numpy() for column in batch.columns)
-                found, place = np.unique(context, return_inverse=True)
-                seen = np.zeros((len(found), CLASSES))
-                np.add.at(seen, (place, label), n)
-                wanted = seen.sum(axis=1, keepdims=True) * class_chances(weights, found.astype(np.int64))
-                for row in feature_rows(found.astype(np.int64)).T:
-                    np.add.at(slope, row, seen - wanted)
-                    np.add.at(expected, row, wanted)
-            yield pa.RecordBatch.from_pydict({"slope": [slope.tobytes()], "expected": [expected.tobytes()]})
-
-        slope, expected = np.zeros((2, BUCKETS, CLASSES))
-        for part in contexts.select("context", "next", "n").mapInArrow(
-                run, "slope binary, expected binary").toLocalIterator():
-            slope += np.frombuffer(part[0]).reshape(slope.shape)
-            expected += np.frombuffer(part[1]).reshape(slope.shape)
-        step = np.log1p(slope / (expected + PRIOR)) / FEATURES
+        step = np.log((seen + PRIOR) / (feature_counts(contexts, weights) + PRIOR)) / FEATURES
         weights = weights + step.astype(np.float32)
     return weights
 
