@@ -38,8 +38,9 @@ FREQUENT = 31  # classes 1 to 31; 0 is the end of a text, the rest are shared
 BUCKETS = 1 << 12
 FEATURES = 4
 ROUNDS = 15
-#: Added to seen and expected counts, against weights without limit for what was never seen.
-PRIOR = 0.5
+#: Counts that a weight of 1 must be worth, and the least expected count a step is measured by.
+DECAY = 4.0
+PRIOR = 1.0
 #: Tokens in the table that every task holds, at most.
 TABLE_TOKENS = 1 << 17
 #: Tokens counted at once in a task.
@@ -212,15 +213,17 @@ def feature_counts(contexts: DataFrame, weights: np.ndarray | None = None) -> np
 def train_classes(contexts: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
     """Weights of the class factor by gradient steps, each summed over all tasks.
 
-    The gradient of a weight is its seen less its expected count.  The step is
-    the logarithm of their ratio, shared between the features of a context, so
-    that it never overshoots.
+    The gradient of a weight is its seen less its expected count, less a decay
+    that keeps rare contexts close to the common ones.  The step is the
+    logarithm of the relative change it asks for, shared between the features
+    of a context, so that it does not overshoot.
     """
     weights = np.zeros((BUCKETS, CLASSES), np.float32)
     seen = feature_counts(contexts)
     for _ in range(rounds):
-        step = np.log((seen + PRIOR) / (feature_counts(contexts, weights) + PRIOR)) / FEATURES
-        weights = weights + step.astype(np.float32)
+        expected = feature_counts(contexts, weights)
+        slope = (seen - expected - DECAY * weights) / (expected + PRIOR)
+        weights = weights + (np.log1p(np.maximum(slope, -0.9)) / FEATURES).astype(np.float32)
     return weights
 
 

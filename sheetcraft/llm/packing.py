@@ -64,7 +64,7 @@ class TextEncoder(dict):
     def encode(self, text: str) -> bytes:
         if SPECIAL in text:
             return np.array(self.full.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(text.split()) != text.count(" ") + text.count("\n") + 1:
+        if text.split() != text.replace("\n", " ").split(" "):
             return self.ids(text)
         if len(self) > REMEMBERED:
             self.clear()
