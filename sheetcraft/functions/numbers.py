@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional sign, digits with an optional fraction,
 # optional exponent.  Spark's own cast also accepts suffixes such as ``1d``
 # and ``1f`` and surrounding spaces, so casts are gated by this pattern.
-DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def parse_number(c: Column) -> Column:
@@ -25,9 +25,9 @@ def parse_amount(c: Column, currency: str = "¥") -> Column:
 
 def parse_whole(c: Column) -> Column:
     """Integer text with optional thousands separators and a ``.0`` tail."""
-    ok = c.rlike(r"^[+-]?\d[\d,]*(\.0+)?$")
+    ok = c.rlike(r"^[+-]?\d[\d,]*(\.0+)?\z")
     digits = F.regexp_replace(F.regexp_replace(c, ",", ""), r"\.0+$", "")
-    return F.when(ok, digits.cast("long"))
+    return F.when(ok, digits.try_cast("long"))
 
 
 def truncate_to_long(c: Column) -> Column:

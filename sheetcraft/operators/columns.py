@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ast
+import operator
 import re
 from typing import NamedTuple
 
@@ -129,11 +131,38 @@ def calculate_column(df: DataFrame, new_column: str, expression_text: str) -> Da
     ``**`` is power and ``//`` floor division; the rest is Spark SQL.
     """
     text = _BRACKET.sub(lambda m: quote(m.group(1)), expression_text)
-    text = re.sub(r"(\S+)\s*\*\*\s*(\S+)", r"power(\1, \2)", text)
-    text = re.sub(r"(\S+)\s*//\s*(\S+)", r"floor(\1 / \2)", text)
+    if "**" in text or "//" in text:
+        names: list[str] = []
+
+        def placeholder(match: re.Match) -> str:
+            names.append(match.group(1))
+            return f"_c{len(names) - 1}"
+
+        tree = ast.parse(_BRACKET.sub(placeholder, expression_text).strip(), mode="eval").body
+        return df.withColumn(new_column, _arithmetic(tree, names))
     return df.withColumn(new_column, F.expr(text))
 
 
+_OPERATIONS = {ast.Add: operator.add, ast.Sub: operator.sub, ast.Mult: operator.mul, ast.Div: operator.truediv,
+               ast.Mod: operator.mod, ast.Pow: F.pow, ast.FloorDiv: lambda a, b: F.floor(a / b),
+               ast.USub: operator.neg, ast.UAdd: lambda a: a}
+
+
+def _arithmetic(node: ast.expr, names: list[str]) -> Column:
+    """The column of an arithmetic expression, with the usual precedence of its operators."""
+    if isinstance(node, ast.BinOp):
+        return _OPERATIONS[type(node.op)](_arithmetic(node.left, names), _arithmetic(node.right, names))
+    if isinstance(node, ast.UnaryOp):
+        return _OPERATIONS[type(node.op)](_arithmetic(node.operand, names))
+    if isinstance(node, ast.Constant):
+        return F.lit(node.value)
+    if isinstance(node, ast.Name):
+        return col(names[int(node.id[2:])]) if re.fullmatch(r"_c\d+", node.id) else col(node.id)
+    if isinstance(node, ast.Call) and isinstance(node.func, ast.Name):
+        return F.call_function(node.func.id, *(_arithmetic(a, names) for a in node.args))
+    raise ValueError(f"cannot calculate {ast.unparse(node)!r}")
+
+
 def formula(df: DataFrame, new_column: str, formula_expr) -> DataFrame:
     """A column from an expression or a ``DataFrame -> Column`` callable.
 

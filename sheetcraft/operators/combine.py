@@ -14,16 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sheetcraft.functions.naming import as_list, col, require_columns
-from sheetcraft.operators.ordering import normalize_order, with_position
-
-BROADCAST_ROWS = 1_000_000
-
-
-def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``small`` only after counting it; past the bound, leave the
-    choice to the planner, which shuffles both sides."""
-    n = small.count()
-    return F.broadcast(small) if n <= max_rows else small
+from sheetcraft.operators.ordering import order_fields, with_position
 
 
 def merge_data(left: DataFrame, right: DataFrame, left_on: str, right_on: str | None = None,
@@ -63,8 +54,7 @@ def merge_data(left: DataFrame, right: DataFrame, left_on: str, right_on: str |
 
 def first_per_key(table: DataFrame, key: str, columns, order) -> DataFrame:
     """The first row per key in ``order``, reduced to the key and ``columns``."""
-    order_names = [n for n, _ in normalize_order(order)]
-    packed = F.struct(*[col(c).alias(f"_o{i}") for i, c in enumerate(order_names)],
+    packed = F.struct(*order_fields(table, order),
                       F.struct(*[col(c).alias(f"_v{i}") for i, c in enumerate(columns)]).alias("_v"))
     first = table.groupBy(col(key).alias("_lookup_key")).agg(F.min(packed).alias("_first"))
     return first.select("_lookup_key", *[F.col(f"_first._v._v{i}").alias(c) for i, c in enumerate(columns)])
@@ -72,14 +62,12 @@ def first_per_key(table: DataFrame, key: str, columns, order) -> DataFrame:
 
 def vlookup(main: DataFrame, lookup_table: DataFrame, main_key: str, lookup_key: str, return_columns,
             no_match_value=None, order=None, fill_always: bool = False, skip_unknown: bool = False,
-            suffixes=("_x", "_y"), broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+            suffixes=("_x", "_y")) -> DataFrame:
     """Exact lookup of the first row per key; the main table keeps its row count.
 
-    The lookup table is first reduced to one row per key; when that has at
-    most ``broadcast_rows`` rows (counted, not estimated) it is broadcast, so
-    the main table is never shuffled and a hot key costs nothing extra;
-    otherwise both sides are shuffled on the key and adaptive execution
-    splits skewed partitions.
+    The lookup table is first reduced to one row per key.  Spark broadcasts it
+    if its measured size allows; otherwise both sides are shuffled on the key
+    and adaptive execution splits skewed partitions.
 
     ``order`` fixes which lookup row is first.  A non-empty default fills
     every missing returned value, matched or not; with ``fill_always`` an
@@ -95,8 +83,7 @@ def vlookup(main: DataFrame, lookup_table: DataFrame, main_key: str, lookup_key:
         raise ValueError("a lookup needs the lookup table's row order to pick the first match")
     reduced = first_per_key(lookup_table, lookup_key, wanted, order)
     renamed = {c: (c + suffixes[1] if c in main.columns else c) for c in wanted}
-    reduced = checked_broadcast(reduced.select("_lookup_key", *[col(c).alias(renamed[c]) for c in wanted]),
-                                broadcast_rows)
+    reduced = reduced.select("_lookup_key", *[col(c).alias(renamed[c]) for c in wanted])
     joined = main.join(reduced, col(main_key).eqNullSafe(F.col("_lookup_key")), "left")
     base = [col(c).alias(c + suffixes[0]) if c in wanted else col(c) for c in main.columns]
     dtypes = {f.name: f.dataType for f in lookup_table.schema.fields}

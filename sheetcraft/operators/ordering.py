@@ -17,10 +17,10 @@ holding a third of all rows is still combined in parallel.
 
 from __future__ import annotations
 
+import json
+from datetime import datetime
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,135 +54,80 @@ def sort_exprs(order, reverse: bool = False) -> list[Column]:
 
 BUCKET = "_bucket"
 SAMPLE_PER_BUCKET = 64
-MAX_SAMPLE = 200_000
-MAX_BUCKETS = 8_192
-
-
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return buckets
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(2, min(MAX_BUCKETS, 2 * partitions))
-
-
-def _literal(value, dtype) -> Column:
-    """A literal of the column's type; timestamps and dates go through text so
-    no time zone is involved."""
-    from pyspark.sql import types as T
-    if value is None:
-        return F.lit(None).cast(dtype)
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        return F.lit(value.isoformat(sep=" ")).cast(dtype)
-    if isinstance(dtype, (T.DateType, T.DecimalType)):
-        return F.lit(str(value)).cast(dtype)
-    return F.lit(value).cast(dtype)
-
-
-def _before(dtypes: dict, keys, bound) -> Column:
-    """True where a row sorts strictly before ``bound`` (missing values last,
-    first when the keys are reversed)."""
-    result = None
-    for (name, ascending, nulls_last), value in reversed(list(zip(keys, bound))):
-        c = col(name)
-        lit = _literal(value, dtypes[name])
-        if value is None:
-            lt = c.isNotNull() if nulls_last else F.lit(False)
-            eq = c.isNull()
-        else:
-            smaller = (c < lit) if ascending else (c > lit)
-            lt = F.coalesce(smaller, F.lit(not nulls_last))
-            eq = F.coalesce(c == lit, F.lit(False))
-        result = lt if result is None else (lt | (eq & result))
-    return result
+ROWS_PER_BUCKET = 4_000_000
 
 
 def _key_specs(order, reverse: bool):
     return [(name, ascending != reverse, not reverse) for name, ascending in normalize_order(order)]
 
 
-def _bucket_bounds(df: DataFrame, order, reverse: bool, buckets: int) -> list[tuple]:
-    """Bucket boundaries from a sample of the sort keys, fixed as literals.
+def _bucket_bounds(df: DataFrame, order, reverse: bool, buckets: int | None) -> list[tuple]:
+    """Bucket boundaries from a random sample of the sort keys, fixed as literals.
 
-    The sample is the rows with the smallest seeded random numbers (a top-k,
-    one job, no count first) and only decides balance: every later use of
-    the bounds assigns the same bucket to the same row, so plans that read
-    the data several times agree.  Equal keys always share a bucket.
+    There are two buckets for each shuffle partition, and more once a bucket
+    would exceed ``ROWS_PER_BUCKET`` rows.  Every input split keeps the same
+    share of its rows, so the sample's size depends on the number of buckets
+    alone.  It only decides balance: all later uses of the bounds put a row in
+    the same bucket, so plans that read the data several times agree.  Equal
+    keys always share a bucket.
     """
-    if buckets < 2:
+    total = df.count()
+    if not buckets:
+        buckets = max(2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // ROWS_PER_BUCKET))
+    if buckets < 2 or not total:
         return []
-    names = [n for n, _ in normalize_order(order)]
-    size = min(MAX_SAMPLE, SAMPLE_PER_BUCKET * buckets)
-    sample = (df.select(*[col(n) for n in names]).withColumn("_r", F.rand(7)).orderBy("_r").limit(size)
-              .orderBy(*sort_exprs(order, reverse)).drop("_r"))
-    rows = [tuple(r) for r in sample.collect()]
-    if not rows:
-        return []
-    step = len(rows) / buckets
+    share = SAMPLE_PER_BUCKET * buckets / total
+    sample = df.select(*[col(n) for n, _ in normalize_order(order)])
+    if share < 1:
+        sample = sample.where(F.rand(7) < share)
+    rows = [tuple(r) for r in sample.orderBy(*sort_exprs(order, reverse)).collect()]
     bounds = []
-    for i in range(1, buckets):
-        candidate = rows[min(len(rows) - 1, int(i * step))]
+    for i in range(1, buckets if rows else 0):
+        candidate = rows[min(len(rows) - 1, i * len(rows) // buckets)]
         if not bounds or candidate != bounds[-1]:
             bounds.append(candidate)
     return bounds
 
 
-def _bucket_expr(df: DataFrame, keys, bounds) -> Column:
-    """Index of the bucket a row falls in: a binary search over the bounds."""
-    dtypes = {f.name: f.dataType for f in df.schema.fields}
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_before(dtypes, keys, bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
-    return search(0, len(bounds))
-
-
-def _bucket_udf(keys, bounds):
-    """Bucket index by a vectorised search over the bounds, for many buckets.
-
-    Each key column of a batch and of the bounds is turned into dense ranks
-    that follow the key's direction and missing-value placement; a lexical
-    sort of rows and bounds together (a bound before an equal row) and a
-    running count of bounds then give every row its bucket.
-    """
-    names = [f"k{i}" for i in range(len(keys))]
-    bound_frame = pd.DataFrame(bounds, columns=names)
-    directions = [(ascending, nulls_last) for _, ascending, nulls_last in keys]
-
-    @F.pandas_udf("int")
-    def bucket_of(rows: pd.DataFrame) -> pd.Series:
-        n, m = len(rows), len(bound_frame)
-        ranks = []
-        for name, (ascending, nulls_last) in zip(names, directions):
-            both = pd.concat([bound_frame[name], rows[name].reset_index(drop=True)], ignore_index=True)
-            r = both.rank(method="dense", ascending=ascending, na_option="bottom" if nulls_last else "top")
-            ranks.append(r.to_numpy())
-        is_row = np.concatenate([np.zeros(m, dtype=np.int8), np.ones(n, dtype=np.int8)])
-        order = np.lexsort([is_row] + ranks[::-1])
-        seen = np.cumsum(is_row[order] == 0)
-        result = np.empty(m + n, dtype=np.int64)
-        result[order] = seen
-        return pd.Series(result[m:].astype(np.int32))
-
-    return bucket_of(F.struct(*[col(k[0]).alias(f"k{i}") for i, k in enumerate(keys)]))
-
-
-EXPRESSION_BUCKETS = 64
+def _literals(values, dtype) -> Column:
+    """A constant array of the column's type; values go through text so no time zone is involved."""
+    texts = [None if v is None else v.isoformat(sep=" ") if isinstance(v, datetime) else str(v) for v in values]
+    return F.from_json(F.lit(json.dumps(texts)), "array<string>").cast(f"array<{dtype.simpleString()}>")
 
 
 def bucketed(df: DataFrame, order, reverse: bool = False, buckets: int | None = None) -> DataFrame:
     """Tag each row with its order bucket: bucket b holds rows that sort
     after every row of buckets before b.
 
-    Up to 64 buckets the search is a native expression; beyond that an
-    Arrow-batched search over the key columns keeps the plan small.
+    A binary search over constant arrays of the bounds finds the bucket; the
+    plan stays small however many buckets there are.
     """
     keys = _key_specs(order, reverse)
-    bounds = _bucket_bounds(df, order, reverse, _bucket_count(df, buckets))
-    if len(bounds) < EXPRESSION_BUCKETS:
-        return df.withColumn(BUCKET, _bucket_expr(df, keys, bounds).cast("int"))
-    return df.withColumn(BUCKET, _bucket_udf(keys, bounds))
+    bounds = _bucket_bounds(df, order, reverse, buckets)
+    if not bounds:
+        return df.withColumn(BUCKET, F.lit(0))
+    arrays = [_literals(values, df.schema[name].dataType) for (name, _, _), values in zip(keys, zip(*bounds))]
+
+    def before(place: Column) -> Column:
+        """True where the row sorts strictly before the bound at this place."""
+        result = F.lit(False)
+        for (name, ascending, nulls_last), array in reversed(list(zip(keys, arrays))):
+            c, bound = col(name), F.get(array, place)
+            smaller = F.coalesce((c < bound) if ascending else (c > bound), F.lit(not nulls_last))
+            less = F.when(bound.isNull(), c.isNotNull() & F.lit(nulls_last)).otherwise(smaller)
+            result = less | (c.eqNullSafe(bound) & result)
+        return result
+
+    def halve(span: Column, _: Column) -> Column:
+        low, high = span["low"], span["high"]
+        middle = F.shiftright(low + high, 1)
+        return (F.when(low >= high, span)
+                .when(before(middle), F.struct(low.alias("low"), middle.alias("high")))
+                .otherwise(F.struct((middle + 1).alias("low"), high.alias("high"))))
+
+    steps = F.sequence(F.lit(1), F.lit(len(bounds).bit_length()))
+    whole = F.struct(F.lit(0).alias("low"), F.lit(len(bounds)).alias("high"))
+    return df.withColumn(BUCKET, F.aggregate(steps, whole, halve, lambda span: span["low"]))
 
 
 def _within(order, reverse: bool = False):
@@ -325,6 +270,8 @@ def _rank_first(df, column, new_column, ascending, group_by, order, valid):
 def _fill_value_for(dtype, value):
     from pyspark.sql import types as T
     parsed = parse_literal(value) if isinstance(value, str) else value
+    if isinstance(dtype, T.IntegralType) and isinstance(parsed, float) and not parsed.is_integer():
+        return F.lit(parsed), True  # the column becomes a fractional one
     if isinstance(dtype, T.NumericType) and not isinstance(parsed, str):
         return F.lit(parsed).cast(dtype), True
     if isinstance(dtype, T.StringType):
@@ -405,16 +352,13 @@ def data_preview(df: DataFrame, order, max_rows: int = 100, position: str = "pos
             .withColumn("total_columns", F.lit(len(df.columns))))
 
 
-SMALL_SAMPLE = 100_000
-
-
 def sample_data(df: DataFrame, method: str = "n", value=100, random_state=42, key=None) -> DataFrame:
     """Exact-size random sample without replacement, repeatable for a seed.
 
     ``n`` takes min(n, N) rows; ``frac`` takes round(f * N) rows, half to
     even, and a fraction above 1 is read as a percentage.  Rows are ranked by
-    a seeded hash of ``key`` (all columns by default) and the lowest ranks
-    kept: a top-k for small samples, a global position for large ones.
+    a seeded hash of ``key`` (all columns by default) and the lowest
+    positions kept.
     """
     keys = as_list(key) if key else list(df.columns)
     seed = 0 if random_state in (None, "") else int(random_state)
@@ -430,8 +374,6 @@ def sample_data(df: DataFrame, method: str = "n", value=100, random_state=42, ke
     else:
         raise ValueError(f"unknown sample method {method!r}")
     order = [("_h", True)] + [(k, True) for k in keys]
-    if n <= SMALL_SAMPLE:
-        return hashed.orderBy(*sort_exprs(order)).limit(n).drop("_h")
     return with_position(hashed, order, "_p").filter(F.col("_p") < n).drop("_h", "_p")
 
 
@@ -451,6 +393,26 @@ def sample_positional(df: DataFrame, order, method: str = "every_nth", value: in
 
 # ---------------------------------------------------------------- duplicates
 
+def _descending(c: Column, dtype) -> Column:
+    """A value whose ascending order is the column's descending order."""
+    from pyspark.sql import types as T
+    if isinstance(dtype, T.IntegralType):
+        return F.bitwise_not(c)
+    if isinstance(dtype, T.NumericType):
+        return -c
+    digits = F.translate(F.hex(F.encode(c.cast("string"), "utf-8")), "0123456789ABCDEF", "FEDCBA9876543210")
+    return F.concat(digits, F.lit("G"))  # after all digits, so that a longer text comes first
+
+
+def order_fields(df: DataFrame, order) -> list[Column]:
+    """The order keys as struct fields: comparing the structs follows the order, missing values last."""
+    fields = []
+    for i, (name, ascending) in enumerate(normalize_order(order)):
+        value = col(name) if ascending else _descending(col(name), df.schema[name].dataType)
+        fields += [col(name).isNull().alias(f"_m{i}"), value.alias(f"_o{i}")]
+    return fields
+
+
 def _struct_of(names) -> Column:
     return F.struct(*[col(c).alias(f"_{i}") for i, c in enumerate(names)])
 
@@ -459,7 +421,7 @@ def remove_duplicates(df: DataFrame, columns=None, keep="first", order=None) ->
     """Keep the first, the last, or none of the rows sharing a key.
 
     Without columns the key is the whole row, where first and last are the
-    same.  With columns, first and last follow ``order`` (ascending keys);
+    same.  With columns, first and last follow ``order``;
     the choice is the minimum (maximum) of the row as a struct led by the
     order keys, an aggregate Spark combines map-side.
     """
@@ -478,8 +440,7 @@ def remove_duplicates(df: DataFrame, columns=None, keep="first", order=None) ->
         return agg.filter("_n = 1").select(*[F.col(f"_row._{i}").alias(c) for i, c in enumerate(names)])
     if order is None:
         raise ValueError("keep first/last on key columns needs an explicit row order")
-    order_names = [n for n, _ in normalize_order(order)]
-    ordered = F.struct(*[col(c).alias(f"_o{i}") for i, c in enumerate(order_names)], _struct_of(names).alias("_r"))
+    ordered = F.struct(*order_fields(df, order), _struct_of(names).alias("_r"))
     pick = F.min(ordered) if keep in ("first", True) else F.max(ordered)
     agg = df.groupBy(*[col(k) for k in keys]).agg(pick.alias("_row"))
     return agg.select(*[F.col(f"_row._r._{i}").alias(c) for i, c in enumerate(names)])
@@ -510,9 +471,8 @@ def flag_duplicates(df: DataFrame, columns=None, keep="first", order=None,
         cond = [col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
         joined = df.join(counts, cond, "left")
         return joined.withColumn(flag, F.col("_n") > 1).select(*[col(c) for c in names], flag)
-    order_names = [n for n, _ in normalize_order(order)] if order else []
     counted = df.groupBy(*[col(c) for c in names]).agg(F.count(F.lit(1)).alias("_copies"))
-    ordered = F.struct(*[col(c).alias(f"_o{i}") for i, c in enumerate(order_names)], _struct_of(names).alias("_r"))
+    ordered = F.struct(*(order_fields(df, order) if order else []), _struct_of(names).alias("_r"))
     pick = F.min(ordered) if keep in ("first", True) else F.max(ordered)
     chosen = counted.groupBy(*[col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(pick.alias("_keep"))
     cond = [col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]

@@ -82,7 +82,7 @@ def data_statistics(df: DataFrame, columns=None, include_count: bool = True, inc
             fields.append(F.col(f"n{i}").alias("count"))
         if include_missing:
             fields += [missing.alias("missing"),
-                       round_half_even(missing / F.col("_rows") * 100.0, 2).alias("missing_pct")]
+                       round_half_even(missing / F.nullif(F.col("_rows"), F.lit(0)) * 100.0, 2).alias("missing_pct")]
         if include_mean:
             fields.append((round_half_even(F.col(f"mean{i}"), 4) if num else null_d).alias("mean"))
         if include_std:
@@ -102,32 +102,25 @@ SKETCH_LG_K = 14
 
 
 def _sketchable(df: DataFrame, name: str) -> Column:
-    dtype = df.schema[name].dataType
-    if isinstance(dtype, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+    if isinstance(df.schema[name].dataType, (T.IntegerType, T.LongType)):
         return col(name)
-    return col(name).cast("string")
+    return F.concat(F.lit("."), col(name).cast("string"))  # sketches pass over empty texts
 
 
-def approx_distinct_profile(df: DataFrame, columns=None, lg_k: int = SKETCH_LG_K, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_profile(df: DataFrame, columns=None, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Approximate distinct counts per column, and exact null counts.
 
-    A first pass builds one HyperLogLog sketch per column (relative error
-    about 0.8% at ``lg_k`` 14; sketches merge map-side, so the pass scales
-    with the data).  Columns whose estimate is small are counted exactly in
-    a second pass as the size of their set of values: a plain aggregate
-    whose state is bounded by those few values.
+    One pass builds a HyperLogLog sketch per column (relative error about
+    0.8% at ``lg_k`` 14, and next to none for a few thousand values);
+    sketches merge map-side.
     """
     names = as_list(columns) if columns else list(df.columns)
-    first = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(df, c), lg_k)).alias(f"d{i}")
-                     for i, c in enumerate(names)],
-                   *[F.count_if(col(c).isNull()).alias(f"z{i}") for i, c in enumerate(names)]).first()
-    small = [i for i in range(len(names)) if first[f"d{i}"] < exact_below]
-    exact = {}
-    if small:
-        row = df.agg(*[F.size(F.collect_set(col(names[i]))).alias(f"e{i}") for i in small]).first()
-        exact = {i: row[f"e{i}"] for i in small}
-    data = [(c, int(exact.get(i, first[f"d{i}"])), int(first[f"z{i}"])) for i, c in enumerate(names)]
-    return df.sparkSession.createDataFrame(data, "column_name string, distinct_approx bigint, nulls bigint")
+    one = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(df, c), lg_k)).alias(f"d{i}")
+                   for i, c in enumerate(names)],
+                 *[F.count_if(col(c).isNull()).alias(f"z{i}") for i, c in enumerate(names)])
+    return one.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.coalesce(F.col(f"d{i}"), F.lit(0)).cast("long").alias(
+            "distinct_approx"), F.col(f"z{i}").alias("nulls")) for i, c in enumerate(names)])))
 
 
 def chart_pie(df: DataFrame, x_column: str, y_column: str, sum_name: str | None = None,

@@ -19,7 +19,7 @@ from sheetcraft.functions.text import strip
 from sheetcraft.operators.ordering import flag_duplicates
 
 # Pattern a valid email address must match as a whole.
-EMAIL_PATTERN = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$"
+EMAIL_PATTERN = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}\z"
 
 RULES = ("not_empty", "is_number", "is_email", "min_length", "max_length", "in_range", "in_list", "regex")
 

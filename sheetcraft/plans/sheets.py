@@ -57,11 +57,13 @@ READ_SHEET_SQL = _long_sql("sheet_name = '明细'", 0)
 def read_sheet_header_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workbook's first sheet with the header at row index 2."""
     rows = read_table(spark, data_dir, "sheet_rows")
-    first = sh.workbook_rows(rows).filter(F.col("sheet_index") == 0)
+    books = sh.workbook_rows(rows).select("file_id").distinct()
+    first = rows.filter(F.col("sheet_index") == 0).join(books, "file_id", "left_semi")
     return sh.long_cells(first, header_row=2).select("file_id", "row_index", "column_name", "value")
 
 
-READ_SHEET_HEADER_ROW_SQL = _long_sql("sheet_index = 0 AND sheet_name IS NOT NULL", 2)
+READ_SHEET_HEADER_ROW_SQL = _long_sql(
+    "sheet_index = 0 AND file_id IN (SELECT file_id FROM sheet_rows WHERE sheet_name IS NOT NULL)", 2)
 
 
 def read_all_sheets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,15 +6,14 @@
   the newest entry winning, merged on read.
 * :func:`quarantine_order_lines` drops repeated deliveries and routes
   incomplete or negative lines to a quarantine table.
-* :func:`department_totals` keeps running totals per department in
-  Structured Streaming state.
+* :func:`department_totals` keeps the lines behind the running totals per
+  department.
 * :func:`late_daily_totals` totals on-time lines per order day and sends
   lines recorded more than seven days late to a side table.
 
-Repeated deliveries of a line id are identical rows, so de-duplication keys
-on (line_id, entered_at) under a watermark on entered_at: state for a line
-is dropped once the watermark passes it, and a re-delivery inside the delay
-is still recognised.
+Repeated deliveries of a line id are identical rows.  Each batch drops its own
+repeats as it is written, and readers drop those between batches, so a line
+counts once however late it or its repeat arrives.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ from sheetcraft.sources.ingest import TYPED_DETAIL_SCHEMA, typed_detail
 from sheetcraft.streaming.batches import read_batches, run_to_end, write_batch
 
 ENTRY_ORDER = ["entered_at", "line_id"]
-DEDUP_DELAY = "1 day"
+LINE = ["line_id"]
 LATE_AFTER_HOURS = 168
 
 
@@ -82,12 +81,6 @@ def upserted_table(spark: SparkSession, target: str, key=("order_no", "line_no")
     return remove_duplicates(rows, list(key), "last", order)
 
 
-def _deduplicated(stream: DataFrame) -> DataFrame:
-    # Watermarks need a zoned timestamp; the cast keeps entry order.
-    timed = stream.withColumn("_event", F.col("entered_at").cast("timestamp"))
-    return timed.withWatermark("_event", DEDUP_DELAY).dropDuplicates(["line_id", "_event"]).drop("_event")
-
-
 def quarantine_reason() -> Column:
     return (F.when(F.col("price").isNull(), F.lit("missing_price"))
             .when(F.col("quantity").isNull(), F.lit("missing_quantity"))
@@ -97,12 +90,12 @@ def quarantine_reason() -> Column:
 def quarantine_order_lines(stream: DataFrame, target: str, checkpoint: str) -> None:
     """Valid lines to ``target/valid``, others with a reason to ``target/quarantine``."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("reason", quarantine_reason()).persist()
+        batch = batch.dropDuplicates(LINE).withColumn("reason", quarantine_reason()).persist()
         write_batch(batch.filter(F.col("reason").isNull()).drop("reason"), f"{target}/valid", batch_id)
         write_batch(batch.filter(F.col("reason").isNotNull()), f"{target}/quarantine", batch_id)
         batch.unpersist()
 
-    run_to_end(_deduplicated(stream).writeStream.foreachBatch(per_batch), checkpoint)
+    run_to_end(stream.writeStream.foreachBatch(per_batch), checkpoint)
 
 
 def quarantine_outcomes(spark: SparkSession, target: str) -> DataFrame:
@@ -110,62 +103,55 @@ def quarantine_outcomes(spark: SparkSession, target: str) -> DataFrame:
         "line_id", F.lit("valid").alias("outcome"), F.lit(None).cast("string").alias("reason"))
     held = read_batches(spark, f"{target}/quarantine").select(
         "line_id", F.lit("quarantined").alias("outcome"), "reason")
-    return valid.unionByName(held)
+    return valid.unionByName(held).dropDuplicates(LINE)
 
 
 def department_totals(stream: DataFrame, target: str, checkpoint: str) -> None:
-    """Running lines and quantity per department, emitted in update mode.
-
-    The aggregation state holds one row per department; each batch writes
-    the departments it changed, and the newest batch per department is the
-    current total.
-    """
-    totals = (_deduplicated(stream).filter(F.col("department").isNotNull())
-              .groupBy("department")
-              .agg(F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity_sum")))
-
+    """Write what each batch adds to the totals: its lines with a department, two columns wide."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, target, batch_id)
+        lines = batch.filter(F.col("department").isNotNull()).dropDuplicates(LINE)
+        write_batch(lines.select("line_id", "department", "quantity"), target, batch_id)
 
-    run_to_end(totals.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint)
+    run_to_end(stream.writeStream.foreachBatch(per_batch), checkpoint)
 
 
 def current_totals(spark: SparkSession, target: str) -> DataFrame:
-    rows = read_batches(spark, target)
-    latest = rows.groupBy("department").agg(F.max_by(F.struct("lines", "quantity_sum"), "batch_id").alias("t"))
-    return latest.select("department", "t.lines", "t.quantity_sum")
+    """Lines and quantity per department over all batches so far, each line once."""
+    lines = read_batches(spark, target).dropDuplicates(LINE)
+    return lines.groupBy("department").agg(
+        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity_sum"))
 
 
 def late_daily_totals(stream: DataFrame, target: str, checkpoint: str, late_after_hours: int = LATE_AFTER_HOURS) -> None:
-    """Per batch: late lines to a side table, on-time lines as partial daily totals.
+    """Per batch: late lines to a side table, on-time lines with their amount to another.
 
-    A line is late when entered more than ``late_after_hours`` after its
-    order.  Partial totals of a day add up across batches; a day is final
-    once the stream's entry times have passed the day's end by the lateness
-    limit, since no on-time line can arrive after that.
+    A line is late when entered more than ``late_after_hours`` after its order.
     """
-    dated = _deduplicated(stream).filter(F.col("order_date").isNotNull())
     late = F.col("entered_at") > F.col("order_date") + F.make_interval(hours=F.lit(late_after_hours))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.filter(F.col("order_date").isNotNull()).dropDuplicates(LINE)
         batch = batch.withColumn("_late", late).withColumn("day", F.to_date("order_date")).persist()
         write_batch(batch.filter("_late").drop("_late"), f"{target}/late", batch_id)
-        partial = (batch.filter(~F.col("_late")).groupBy("day")
-                   .agg(F.count(F.lit(1)).alias("on_time_lines"),
-                        F.coalesce(F.sum(F.col("price") * F.col("quantity")), F.lit(0.0)).alias("on_time_amount"),
-                        F.max("entered_at").alias("seen_until")))
-        write_batch(partial, f"{target}/on_time", batch_id)
+        on_time = batch.filter(~F.col("_late"))
+        write_batch(on_time.select("line_id", "day", "entered_at", (F.col("price") * F.col("quantity")).alias("amount")),
+                    f"{target}/on_time", batch_id)
         batch.unpersist()
 
-    run_to_end(dated.writeStream.foreachBatch(per_batch), checkpoint)
+    run_to_end(stream.writeStream.foreachBatch(per_batch), checkpoint)
 
 
 def daily_totals(spark: SparkSession, target: str, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
-    """Days with on-time totals, late line counts, and whether the day is final."""
-    on_time = read_batches(spark, f"{target}/on_time").groupBy("day").agg(
-        F.sum("on_time_lines").alias("on_time_lines"), F.sum("on_time_amount").alias("on_time_amount"))
-    late = read_batches(spark, f"{target}/late").groupBy("day").agg(F.count(F.lit(1)).alias("late_lines"))
-    seen = read_batches(spark, f"{target}/on_time").select(F.max("seen_until")).scalar()
+    """Days with on-time totals, late line counts, and whether the day is final.
+
+    A day is final once entry times have passed its end by the lateness limit:
+    what arrives for it after that is late.
+    """
+    on_time = read_batches(spark, f"{target}/on_time").dropDuplicates(LINE).groupBy("day").agg(
+        F.count(F.lit(1)).alias("on_time_lines"), F.sum("amount").alias("on_time_amount"))
+    late = read_batches(spark, f"{target}/late").dropDuplicates(LINE).groupBy("day").agg(
+        F.count(F.lit(1)).alias("late_lines"))
+    seen = read_batches(spark, f"{target}/on_time").select(F.max("entered_at")).scalar()
     joined = on_time.join(late, "day", "full_outer")
     day_end = F.col("day").cast("timestamp_ntz") + F.make_interval(days=F.lit(1))
     return joined.select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -147,12 +149,40 @@ def test_sample_exact_size_and_repeatable(spark):
     assert ordering.sample_data(df, "n", 5000, 1, key=["key"]).count() == 1000
 
 
-def test_large_sample_uses_positions(spark, monkeypatch):
-    monkeypatch.setattr(ordering, "SMALL_SAMPLE", 10)
-    df = spark.range(500).withColumnRenamed("id", "key")
-    small = sorted(r.key for r in ordering.sample_data(df, "n", 50, 3, key=["key"]).collect())
-    monkeypatch.setattr(ordering, "SMALL_SAMPLE", 100_000)
-    assert small == sorted(r.key for r in ordering.sample_data(df, "n", 50, 3, key=["key"]).collect())
+def test_many_buckets_with_missing_and_extreme_keys(spark):
+    times = [datetime.datetime(2024, 1, 1) + datetime.timedelta(hours=7 * k % 900) for k in range(900)]
+    values = [*times, None, None, datetime.datetime(9999, 12, 31), datetime.datetime(1, 1, 1)]
+    df = spark.createDataFrame(list(enumerate(values)), "id int, at timestamp_ntz").repartition(5)
+    for ascending in (True, False):
+        order = [("at", ascending), ("id", True)]
+        rows = ordering.with_position(df, order, "p", buckets=400).orderBy("p").collect()
+        known = sorted((k for k, v in enumerate(values) if v), key=lambda k: k)
+        known.sort(key=lambda k: values[k], reverse=not ascending)
+        assert [r.id for r in rows] == [*known, 900, 901]
+        assert [r.p for r in rows] == list(range(len(values)))
+
+
+def test_bound_sample_does_not_grow_with_the_splits(spark):
+    df = spark.range(200_000, numPartitions=64)
+    assert len(ordering._bucket_bounds(df, ["id"], False, 10)) == 9
+    plan = ordering.bucketed(df, ["id"], buckets=300)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_descending_and_missing_order_keys(spark):
+    rows = [(1, "b", 1), (1, "ba", 2), (1, None, 3), (2, None, 4), (2, "a", 5)]
+    df = spark.createDataFrame(rows, "k int, name string, v int")
+    first = ordering.remove_duplicates(df, ["k"], "first", [("name", False)])
+    assert sorted(r.v for r in first.collect()) == [2, 5]
+    first = ordering.remove_duplicates(df, ["k"], "first", ["name"])
+    assert sorted(r.v for r in first.collect()) == [1, 5]
+    numbers = ordering.remove_duplicates(df, ["k"], "first", [("v", False)])
+    assert sorted(r.v for r in numbers.collect()) == [3, 5]
+
+
+def test_filling_whole_numbers_with_a_fraction(spark):
+    df = spark.createDataFrame([(1,), (None,)], "n int")
+    assert sorted(r.n for r in ordering.fill_na(df, ["n"], "value", "0.5").collect()) == [0.5, 1.0]
 
 
 @settings(max_examples=15, deadline=None)
