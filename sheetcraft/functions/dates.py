@@ -8,6 +8,8 @@ error, and nothing depends on the session time zone.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,6 +62,28 @@ def parse_datetime(c: Column, formats=DEFAULT_FORMATS, serial_days: tuple[int, i
     return F.coalesce(*candidates)
 
 
+# Date-format directives that can be read, as (pattern, timestamp part).
+READ_DIRECTIVES = {"%Y": (r"(\d{4})", "y"), "%m": (r"(\d{1,2})", "m"), "%d": (r"(\d{1,2})", "d"),
+                   "%H": (r"(\d{1,2})", "H"), "%M": (r"(\d{1,2})", "M"), "%S": (r"(\d{1,2})", "S")}
+
+
+def parse_by_format(c: Column, date_format: str) -> Column:
+    """Text that matches ``date_format`` (such as ``%d/%m/%Y``) from its first
+    to its last character, as ``timestamp_ntz``; anything else is NULL."""
+    pattern, order = "", ""
+    for piece in re.findall(r"%.|[^%]+", date_format):
+        if piece.startswith("%"):
+            if piece not in READ_DIRECTIVES:
+                raise ValueError(f"cannot read {piece!r} in the date format {date_format!r}")
+            pattern += READ_DIRECTIVES[piece][0]
+            order += READ_DIRECTIVES[piece][1]
+        else:
+            pattern += re.escape(piece)
+    if not {"y", "m", "d"} <= set(order) or len(set(order)) < len(order):
+        raise ValueError(f"the date format {date_format!r} needs %Y, %m and %d, each once")
+    return _parse_one(c, (rf"^{pattern}\z", order))
+
+
 # strftime directives and the Spark datetime pattern letters that render them
 # the same way.
 STRFTIME_TO_SPARK = {

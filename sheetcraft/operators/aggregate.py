@@ -189,15 +189,21 @@ def pivot_table(df: DataFrame, index_columns, column_columns, value_column: str,
 
 
 def cross_tab(df: DataFrame, row_column: str, col_column: str, value_column: str | None = None,
-              agg_function: str = "count", normalize: str = "none", labels=None) -> DataFrame:
+              agg_function: str = "count", normalize: str = "none", labels=None,
+              margins_name: str | None = None) -> DataFrame:
     """Counts (or an aggregate of a value) by a row key and a column key.
 
+    ``margins_name`` adds a column and a last row of totals under that name
+    to plain counts; they are summed from the counted cells.
+
     ``normalize`` divides counts by the grand total (``all``), the row total
     (``index``) or the column total (``columns``); gaps are 0.  Totals are
     window sums over the already aggregated cells.
     """
     from pyspark.sql import Window
     require_columns([row_column, col_column], df.columns)
+    if margins_name and (normalize != "none" or (value_column is not None and agg_function != "count")):
+        raise ValueError("totals are only defined for plain counts")
     base = remove_null_keys(df, [row_column, col_column])
     if labels is None:
         labels = discover_labels(base.select(col(col_column).cast("string").alias("_label")))
@@ -214,11 +220,20 @@ def cross_tab(df: DataFrame, row_column: str, col_column: str, value_column: str
             cells = cells.withColumn("_v", F.col("_v") / total)
         out = cells.groupBy(col(row_column)).pivot("_c", [str(x) for x in labels]).agg(F.first("_v"))
         zero = F.lit(0.0) if normalize != "none" else F.lit(0).cast("long")
-        return out.select(col(row_column), *[F.coalesce(col(str(x)), zero).alias(str(x)) for x in labels])
+        out = out.select(col(row_column), *[F.coalesce(col(str(x)), zero).alias(str(x)) for x in labels])
+        return _with_totals(out, row_column, [str(x) for x in labels], margins_name) if margins_name else out
     out = base.groupBy(col(row_column)).pivot(col_column, list(labels)).agg(aggregate(agg_function, col(value_column)))
     return out
 
 
+def _with_totals(counts: DataFrame, row_column: str, labels, name: str) -> DataFrame:
+    """Add a column with each row's total and a row with each column's total."""
+    totals = counts.agg(*[F.coalesce(F.sum(col(x)), F.lit(0)).alias(x) for x in labels])
+    rows = counts.withColumn(row_column, col(row_column).cast("string"))
+    both = rows.unionByName(totals.select(F.lit(name).alias(row_column), *[col(x) for x in labels]))
+    return both.withColumn(name, sum((col(x) for x in labels), F.lit(0)).cast("long"))
+
+
 def unpivot(df: DataFrame, id_columns, value_columns=None, var_name: str = "变量",
             value_name: str = "值") -> DataFrame:
     """Wide to long over chosen (or all other) columns; missing values are kept.

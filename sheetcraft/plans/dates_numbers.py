@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +12,9 @@ from sheetcraft.operators import convert
 from sheetcraft.operators import dates as ops
 from sheetcraft.plans.tables import read_table
 
+# Ledger columns whose conversion must fail as a whole if one value is bad.
+STRICT_CONVERSIONS = (("fee_text", "float"), ("amount", "int"), ("entry_id", "int"))
+
 
 def extract_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year, month, day, weekday, quarter and ISO week of each order date."""
@@ -119,6 +123,54 @@ def fee_type_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
     return convert.change_data_type(ledger, "fee_text", "float", "ignore").withColumnRenamed("fee_text", "fee")
 
 
+def change_data_type_raise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether whole ledger columns convert when every bad value is an error.
+
+    Each conversion runs over the full column; the error of a failed one
+    reaches this function, which reports it as a row.
+    """
+    ledger = read_table(spark, data_dir, "ledger_entries")
+    report = []
+    for column, target in STRICT_CONVERSIONS:
+        converted = convert.change_data_type(ledger.select(column), column, target, "raise")
+        try:
+            rows = converted.agg(F.count(F.lit(1)).alias("rows"), F.count(column).alias("present")).first().rows
+            report.append((column, target, False, rows))
+        except PySparkException as error:
+            if convert.CONVERSION_ERROR not in str(error):
+                raise
+            report.append((column, target, True, 0))
+    return spark.createDataFrame(report, "column_name string, target_type string, failed boolean, converted_rows long")
+
+
+CHANGE_DATA_TYPE_RAISE_SQL = r"""
+WITH f AS (
+  SELECT 'fee_text' AS column_name, 'float' AS target_type, count(*) AS n,
+         count(*) FILTER (WHERE fee_text <> '' AND NOT regexp_full_match(fee_text,
+           '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')) > 0 AS failed FROM ledger_entries
+  UNION ALL SELECT 'amount', 'int', count(*), count(*) FILTER (WHERE amount <> floor(amount)) > 0 FROM ledger_entries
+  UNION ALL SELECT 'entry_id', 'int', count(*), false FROM ledger_entries)
+SELECT column_name, target_type, failed, CASE WHEN failed THEN 0 ELSE n END AS converted_rows FROM f
+"""
+
+
+def due_dates_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed due dates read by one fixed format at a time: day first, then year first."""
+    ledger = read_table(spark, data_dir, "ledger_entries").select("entry_id", "due_text")
+    out = convert.type_convert(ledger, "due_text", "datetime", "due_day_first", "%d/%m/%Y")
+    return convert.type_convert(out, "due_text", "datetime", "due_year_first", "%Y-%m-%d").drop("due_text")
+
+
+DUE_DATES_BY_FORMAT_SQL = r"""
+SELECT entry_id,
+       CASE WHEN regexp_full_match(due_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(due_text, '%d/%m/%Y') END
+         AS due_day_first,
+       CASE WHEN regexp_full_match(due_text, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN try_strptime(due_text, '%Y-%m-%d') END
+         AS due_year_first
+FROM ledger_entries
+"""
+
+
 def fee_to_bool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fee text truthiness: non-empty text is true."""
     ledger = read_table(spark, data_dir, "ledger_entries").select("entry_id", "fee_text")

@@ -22,7 +22,9 @@ def sheet_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SHEET_CATALOGUE_SQL = """
 SELECT f.file_id, f.folder, f.file_name, s.sheet_index, s.sheet_name
-FROM source_files f JOIN (SELECT file_id, sheet_index, max(sheet_name) AS sheet_name FROM sheet_rows GROUP BY ALL) s
+FROM source_files f JOIN (
+  SELECT file_id, sheet_index, arg_min(sheet_name, row_index) FILTER (WHERE sheet_name IS NOT NULL) AS sheet_name
+  FROM sheet_rows GROUP BY ALL) s
   USING (file_id)
 WHERE f.file_name LIKE '%.xlsx'
 """

@@ -132,6 +132,29 @@ FROM base GROUP BY gender
 """
 
 
+def cross_tab_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey responses by gender and age band with a total row and column."""
+    survey = read_table(spark, data_dir, "survey_responses")
+    out = agg.cross_tab(survey, "gender", "age_band", labels=[b for b, _ in AGE_BANDS], margins_name="合计")
+    return out.select("gender", *[F.col(b).alias(n) for b, n in AGE_BANDS], F.col("合计").alias("total"))
+
+
+CROSS_TAB_MARGINS_SQL = """
+WITH base AS (SELECT gender, age_band FROM survey_responses
+              WHERE gender IS NOT NULL AND age_band IN ('18岁以下','18-24','25-34','35-44','45-54','55-64','65岁及以上'))
+SELECT CASE WHEN grouping(gender) = 1 THEN '合计' ELSE gender END AS gender,
+  count(*) FILTER (WHERE age_band = '18岁以下') AS under_18,
+  count(*) FILTER (WHERE age_band = '18-24') AS a18_24,
+  count(*) FILTER (WHERE age_band = '25-34') AS a25_34,
+  count(*) FILTER (WHERE age_band = '35-44') AS a35_44,
+  count(*) FILTER (WHERE age_band = '45-54') AS a45_54,
+  count(*) FILTER (WHERE age_band = '55-64') AS a55_64,
+  count(*) FILTER (WHERE age_band = '65岁及以上') AS a65_plus,
+  count(*) AS total
+FROM base GROUP BY ROLLUP (gender)
+"""
+
+
 def unpivot_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide monthly target sheet as one row per month."""
     targets = read_table(spark, data_dir, "region_targets")

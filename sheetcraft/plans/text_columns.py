@@ -120,3 +120,19 @@ def comment_length(spark: SparkSession, data_dir: str) -> DataFrame:
 COMMENT_LENGTH_SQL = """
 SELECT response_id, CAST(length(comment_text) AS INTEGER) AS comment_len FROM survey_responses
 """
+
+
+def text_process_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces of customer names around ``#``, two of them counted from the
+    end, and the names with their literal prefix translated."""
+    out = read_table(spark, data_dir, "customer").select("c_custkey", "c_name")
+    for name, piece in (("last_piece", -1), ("piece_before", -2), ("third_piece", 2)):
+        out = ops.text_process(out, "c_name", "split", "#", piece, name)
+    return ops.text_process(out, "c_name", "replace", "Customer#", "客户-", "label").drop("c_name")
+
+
+TEXT_PROCESS_SPLIT_SQL = """
+SELECT c_custkey, string_split(c_name, '#')[-1] AS last_piece, string_split(c_name, '#')[-2] AS piece_before,
+       string_split(c_name, '#')[3] AS third_piece, replace(c_name, 'Customer#', '客户-') AS label
+FROM customer
+"""
