@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from sheetcraft.operators import aggregate as agg
 from sheetcraft.operators import combine, ordering, quality
 from sheetcraft.plans.summaries import STATUS_COLUMNS
-from sheetcraft.plans.tables import read_table, run_dir
+from sheetcraft.plans.tables import read_table, run_dir, shared_dir
 from sheetcraft.sources import sheets as sh
-from sheetcraft.sources import tablesets, xlsx
+from sheetcraft.sources import inbox, tablesets, xlsx
 
 ENTRY_ORDER = ["entered_at", "line_id"]
 HOT_PRODUCT = "P-100007"
@@ -87,6 +87,28 @@ def export_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summary(written)
 
 
+def export_numbered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One workbook per department, named by its place in sorted order."""
+    lines = read_table(spark, data_dir, "order_lines")
+    out = run_dir(spark, "export_numbered")
+    manifest = xlsx.export_workbooks(lines.filter(F.col("department").isNotNull()), out, lines.columns, "department",
+                                     ENTRY_ORDER, numbered_files=True)
+    return _summary(_write_and_read(manifest, f"{out}/_manifest"))
+
+
+def inbox_consolidation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All mailed-in report files as one typed table, beside a manifest of
+    every file with its status and row count.
+
+    Files are decoded once; the table and the manifest are made from the
+    stored rows.
+    """
+    out = run_dir(spark, "inbox")
+    decoded = _write_and_read(inbox.decode_reports(read_table(spark, data_dir, "inbox_files")), f"{out}/decoded")
+    inbox.report_manifest(decoded).write.parquet(f"{out}/manifest")
+    return _write_and_read(inbox.typed_reports(decoded), f"{out}/order_lines")
+
+
 def _summary(manifest: DataFrame) -> DataFrame:
     return manifest.groupBy("group_value").agg(
         F.min_by("file_name", "part").alias("file_name"), F.sum("row_count").alias("row_count"))
@@ -171,6 +193,19 @@ def copy_sheet_between_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return tablesets.manifest(spark, root)
 
 
+def consolidation_names(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Names of all workbook sheets and then all CSV files in one set."""
+    named = sh.sheet_names(rows).filter(F.col("sheet_name").isNotNull())
+    sheets = named.join(files.select("file_id", "file_name"), "file_id", "left")
+    return tablesets.member_names(sheets, files.filter(F.col("file_name").endswith(".csv")))
+
+
+def consolidation_member_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name that each sheet and CSV file gets when all are consolidated."""
+    shared_dir(spark)
+    return consolidation_names(read_table(spark, data_dir, "source_files"), read_table(spark, data_dir, "sheet_rows"))
+
+
 def workbook_consolidation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather every workbook sheet and CSV file into one table set, add the
     cleaned paid ledger entries, and save it as one dataset partitioned by
@@ -180,14 +215,11 @@ def workbook_consolidation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     numbered name); CSV members follow the sheets in one name space, each
     taking its file stem or the first free numbered variant.
     """
+    out = run_dir(spark, "consolidation")
     files = read_table(spark, data_dir, "source_files")
     rows = read_table(spark, data_dir, "sheet_rows")
-    book_sheets = (sh.workbook_rows(rows).groupBy("file_id", "sheet_index").agg(F.max("sheet_name").alias("sheet_name"))
-                   .join(files.select("file_id", "file_name"), "file_id"))
-    sheet_names = tablesets.gather_sheet_names(book_sheets)
-    csv_names = tablesets.append_names(files.filter(F.col("file_name").endswith(".csv")), taken=sheet_names)
-    sheet_cells = sh.long_cells(sh.workbook_rows(rows)).join(sheet_names, sh.SHEET_KEY)
-    csv_cells = sh.long_cells(rows.filter(F.col("sheet_name").isNull())).join(csv_names, "file_id")
+    names = consolidation_names(files, rows)
+    file_cells = sh.long_cells(rows).join(names, sh.SHEET_KEY)
     ledger = read_table(spark, data_dir, "ledger_entries")
     paid = tablesets.sheet_copy(ledger, f"status = '{PAID}'", LEDGER_MAPPING, "columns", remove_duplicates=True)
     paid_cells = paid.select(F.lit(None).cast("bigint").alias("file_id"), F.lit(0).alias("sheet_index"),
@@ -197,8 +229,7 @@ def workbook_consolidation_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                                 for c in paid.columns])),
                              F.lit("paid_ledger").alias("target_name"))
     keep = ["file_id", "sheet_index", "row_index", "column_name", "value", "target_name"]
-    members = sheet_cells.select(*keep).unionByName(csv_cells.select(*keep)).unionByName(paid_cells.select(*keep))
-    out = run_dir(spark, "consolidation")
+    members = file_cells.select(*keep).unionByName(paid_cells.select(*keep))
     members.withColumnRenamed("target_name", "member").write.mode("overwrite").partitionBy("member").parquet(
         f"{out}/set")
     saved = spark.read.parquet(f"{out}/set")
@@ -253,6 +284,12 @@ UNION ALL
 SELECT '通过', '-', 0, '所有数据验证通过' WHERE (SELECT count(*) FROM r WHERE issue_count > 0) = 0
 """
 
+EXPORT_NUMBERED_FILES_SQL = """
+SELECT department AS group_value, 'output_' || row_number() OVER (ORDER BY encode(department)) || '.xlsx' AS file_name,
+       count(*) AS row_count
+FROM order_lines WHERE department IS NOT NULL GROUP BY department
+"""
+
 EXPORT_BY_REGION_SQL = """
 SELECT region AS group_value, 'output_' || region || '.xlsx' AS file_name, count(*) AS row_count
 FROM order_lines WHERE region IS NOT NULL GROUP BY region

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sheetcraft.sources import sheets as sh
 from sheetcraft.sources import tablesets
 from sheetcraft.sources.ingest import typed_detail
-from sheetcraft.plans.tables import read_table
+from sheetcraft.plans.tables import read_table, run_dir
 
 DETAIL_SHEET = "明细"
 RETURNS_SHEET = "退货"
@@ -108,6 +108,24 @@ FROM source_files JOIN f USING (file_id) WHERE file_name LIKE '%.xlsx'
 """
 
 
+def batch_read_separate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first sheet of every workbook stored as a table of its own; returns
+    the list of tables with their columns."""
+    root = run_dir(spark, "separate")
+    sh.write_separate(read_table(spark, data_dir, "source_files"), read_table(spark, data_dir, "sheet_rows"), root)
+    return spark.read.parquet(f"{root}/tables")
+
+
+BATCH_READ_SEPARATE_SQL = f"""
+WITH s AS (SELECT * FROM sheet_rows
+           QUALIFY sheet_index = min(sheet_index) OVER (PARTITION BY file_id)),
+h AS (SELECT file_id, {_NAMES_SQL} AS column_names FROM s WHERE row_index = 0),
+n AS (SELECT file_id, count(*) FILTER (WHERE row_index > 0) AS row_count FROM s GROUP BY file_id)
+SELECT file_id, folder || '/' || file_name AS file_path, column_names, row_count
+FROM source_files JOIN n USING (file_id) JOIN h USING (file_id) WHERE file_name LIKE '%.xlsx'
+"""
+
+
 def typed_detail_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail sheets of all files as one typed order-line table."""
     return typed_detail(read_table(spark, data_dir, "sheet_rows"))

@@ -111,9 +111,9 @@ class TextFile:
     so a byte-order mark (``utf-16``, ``utf-8-sig``) is written exactly once,
     at the start."""
 
-    def __init__(self, path: str, encoding: str):
+    def __init__(self, path: str, encoding: str, errors: str = "strict"):
         self.file = AtomicFile(path)
-        self.encoder = codecs.getincrementalencoder(encoding)()
+        self.encoder = codecs.getincrementalencoder(encoding)(errors)
 
     def write(self, text: str) -> None:
         self.file.write(self.encoder.encode(text))

@@ -151,10 +151,85 @@ def gather_sheet_names(sheets: DataFrame) -> DataFrame:
                              .otherwise(F.concat(F.col("_group"), F.lit("_"), rank.cast("string"))).alias("target_name"))
     named = keepers.unionByName(numbered)
     if not _check_unique(named, "target_name"):
-        raise ValueError("sheet names clash across name families; rename the conflicting sheets first")
+        return member_names(sheets)
     return named
 
 
+def member_names(sheets: DataFrame, csv_files: DataFrame | None = None) -> DataFrame:
+    """Names in one set for every sheet and then every CSV file, by the
+    sequential rule, whatever names clash.
+
+    ``sheets`` is as for :func:`gather_sheet_names`; ``csv_files`` has
+    file_id and file_name.  In order of (file_id, sheet_index), CSV files
+    last, each member takes the first name no earlier member has: its sheet
+    name (CSV: its stem) cut to 31 characters, then for sheets outside the
+    base file ``stem_sheet`` cut to 31, then the last one tried with ``_1``,
+    ``_2``, ...
+
+    Only names that are equal but for trailing numbers can clash, so each such
+    family is settled on its own.  A first choice lost to another family's
+    numbered name moves its sheet on to its second choice, which may unsettle
+    other families; they are settled again until no sheet moves.  Every
+    repetition fixes at least the next sheet in order that was wrong.
+    """
+    base_file = sheets.select(F.min("file_id")).scalar()
+    stem = F.coalesce(_stem("file_name"), F.lit(""))
+    second = F.substring(F.concat(stem, F.lit("_"), F.col("sheet_name")), 1, MAX_NAME)
+    members = sheets.select(F.lit(0).alias("kind"), "file_id", "sheet_index",
+                            F.substring("sheet_name", 1, MAX_NAME).alias("first"),
+                            F.when(F.col("file_id") != base_file, second).alias("second"))
+    if csv_files is not None:
+        members = members.unionByName(csv_files.select(
+            F.lit(1).alias("kind"), "file_id", F.lit(0).alias("sheet_index"),
+            F.substring(stem, 1, MAX_NAME).alias("first"), F.lit(None).cast("string").alias("second")))
+    place = F.struct("kind", "file_id", "sheet_index")
+    earliest = members.groupBy("first").agg(F.min(place).alias("_earliest"))
+    members = members.join(earliest, "first").withColumn("leads", place == F.col("_earliest")).drop("_earliest").checkpoint()
+
+    # Whoever asks first for a name may get it; for all others it is taken.
+    leading = members.filter("leads").withColumn("name", F.col("first")).withColumn(
+        "may_move", F.col("second").isNotNull())
+    following = members.filter("NOT leads").withColumn("name", F.coalesce("second", "first")).withColumn(
+        "may_move", F.lit(False))
+    asking = leading.unionByName(following).select(*MEMBER_KEY, "name", "may_move")
+    moved = leading.filter("false").select(*MEMBER_KEY)
+    while True:
+        second_choice = leading.join(moved, MEMBER_KEY, "left_semi").select(
+            *MEMBER_KEY, F.col("second").alias("name"), F.lit(False).alias("may_move"))
+        settled = (asking.unionByName(second_choice)
+                   .groupBy(F.regexp_replace("name", r"(_[0-9]+)+\z", "").alias("_root"))
+                   .applyInPandas(_settle_family, "kind int, file_id bigint, sheet_index int, target_name string")
+                   .checkpoint())
+        lost = settled.filter("target_name IS NULL").select(*MEMBER_KEY)
+        if lost.exceptAll(moved).isEmpty() and moved.exceptAll(lost).isEmpty():
+            return settled.filter("target_name IS NOT NULL").select("file_id", "sheet_index", "target_name")
+        moved = lost
+
+
+MEMBER_KEY = ["kind", "file_id", "sheet_index"]
+
+
+def _settle_family(asked: pd.DataFrame) -> pd.DataFrame:
+    """Names given in member order within one family; a member that may move
+    on gets none if its name is taken."""
+    taken, next_number, given = set(), {}, []
+    for row in asked.sort_values(MEMBER_KEY).itertuples(index=False):
+        name = row.name
+        if name in taken:
+            if row.may_move:
+                name = None
+            else:
+                k = next_number.get(row.name, 1)
+                while f"{row.name}_{k}" in taken:
+                    k += 1
+                next_number[row.name] = k + 1
+                name = f"{row.name}_{k}"
+        if name is not None:
+            taken.add(name)
+        given.append((row.kind, row.file_id, row.sheet_index, name))
+    return pd.DataFrame(given, columns=[*MEMBER_KEY, "target_name"])
+
+
 # ---------------------------------------------------------------- copying rows in
 
 COPY_MODES = ("whole", "no_blank", "columns")
