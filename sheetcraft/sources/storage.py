@@ -43,6 +43,15 @@ def make_dirs(path: str) -> None:
     filesystem.create_dir(inner, recursive=True)
 
 
+def new_dir(path: str) -> None:
+    """Make a folder for output, which must not hold files yet: parts of an
+    earlier write would be read back among the new ones."""
+    make_dirs(path)
+    filesystem, inner = resolve(path)
+    if any(not f.base_name.startswith((".", "_")) for f in filesystem.get_file_info(pafs.FileSelector(inner))):
+        raise FileExistsError(f"{path} already holds files; write to a new folder")
+
+
 def exists(path: str) -> bool:
     filesystem, inner = resolve(path)
     return filesystem.get_file_info(inner).type != pafs.FileType.NotFound
