@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetcraft.operators import ordering as ops
-from sheetcraft.plans.tables import read_table
+from sheetcraft.plans.tables import read_table, run_dir
 
 ENTRY_ORDER = ["entered_at", "line_id"]
 
@@ -175,9 +175,13 @@ WHERE email IN (SELECT email FROM survey_responses WHERE email IS NOT NULL GROUP
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order line flagged when its (order number, line number) repeats."""
+    """Every order line flagged when its (order number, line number) repeats;
+    repeated and unique lines are also written apart."""
     lines = read_table(spark, data_dir, "order_lines").select("line_id", "order_no", "line_no")
     report = ops.duplicate_report(lines, ["order_no", "line_no"], keep=False)
+    out = run_dir(spark, "duplicate_report")
+    report.duplicates.write.parquet(f"{out}/duplicates")
+    report.unique.write.parquet(f"{out}/unique")
     return report.all_data.withColumnRenamed("_is_duplicate", "is_duplicate")
 
 

@@ -1,7 +1,6 @@
 """Single-rule validation of survey responses: valid rows, invalid rows, report.
 
-Each query returns the report; the valid and invalid outputs are the other
-two members of :class:`sheetcraft.operators.quality.Validation`.
+Each query writes the valid and the invalid responses and returns the report.
 """
 
 from __future__ import annotations
@@ -9,25 +8,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetcraft.operators import quality
-from sheetcraft.plans.tables import read_table
+from sheetcraft.plans.tables import read_table, run_dir
+
+
+def _outputs_written(spark: SparkSession, checked: quality.Validation) -> DataFrame:
+    """Store both outputs of a validation and hand on its report."""
+    out = run_dir(spark, "survey_validation")
+    checked.valid.write.parquet(f"{out}/valid")
+    checked.invalid.write.parquet(f"{out}/invalid")
+    return checked.report
 
 
 def validate_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survey emails checked against the email pattern."""
     survey = read_table(spark, data_dir, "survey_responses")
-    return quality.validate_rule(survey, "email", "is_email").report
+    return _outputs_written(spark, quality.validate_rule(survey, "email", "is_email"))
 
 
 def validate_satisfaction_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Satisfaction scores checked to lie between 1 and 5 inclusive."""
     survey = read_table(spark, data_dir, "survey_responses")
-    return quality.validate_rule(survey, "satisfaction", "in_range", (1, 5)).report
+    return _outputs_written(spark, quality.validate_rule(survey, "satisfaction", "in_range", (1, 5)))
 
 
 def validate_gender_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survey gender checked against the allowed list 男, 女."""
     survey = read_table(spark, data_dir, "survey_responses")
-    return quality.validate_rule(survey, "gender", "in_list", ["男", "女"]).report
+    return _outputs_written(spark, quality.validate_rule(survey, "gender", "in_list", ["男", "女"]))
 
 
 def _report_sql(condition: str) -> str:
