@@ -125,7 +125,8 @@ def export_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_folder_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the first sheet of every readable workbook, keep the hot product's
-    rows, and write one workbook per customer; returns the summary."""
+    rows, and write one workbook per customer and a manifest of the files
+    read; returns the summary."""
     files = read_table(spark, data_dir, "source_files")
     rows = read_table(spark, data_dir, "sheet_rows")
     books = files.filter(F.col("file_name").endswith(".xlsx")).select("file_id")
@@ -145,6 +146,7 @@ def batch_folder_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                 F.try_element_at("cells", F.array_position("columns", F.lit(n)).cast("int")))
                          .alias(n) for n in names])
     out = run_dir(spark, "batch_folder")
+    sh.batch_manifest(files, rows).write.parquet(f"{out}/_files_read")
     manifest = xlsx.export_workbooks(wide.withColumnRenamed("_customer", "_group"), out, names, "_group",
                                      ["file_id", "row_index"])
     return _summary(_write_and_read(manifest, f"{out}/_manifest"))

@@ -127,8 +127,10 @@ FROM source_files JOIN n USING (file_id) JOIN h USING (file_id) WHERE file_name
 
 
 def typed_detail_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The detail sheets of all files as one typed order-line table."""
-    return typed_detail(read_table(spark, data_dir, "sheet_rows"))
+    """The detail sheets of all files written as one typed order-line table."""
+    path = f"{run_dir(spark, 'typed_detail')}/order_lines"
+    typed_detail(read_table(spark, data_dir, "sheet_rows")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def workbook_sheet_names(spark: SparkSession, data_dir: str) -> DataFrame:
