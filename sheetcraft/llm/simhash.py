@@ -281,10 +281,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each group of near duplicates, the one with the smallest id, with all columns.
 
-    Rows that repeat an id count once.  Rows without an id cannot be named by
-    a group: they stay, once for each different text.
+    Ids need not be unique: an id with several texts keeps every text that
+    comes first in its group, and equal texts under one id count once.  Rows
+    without an id come after all others.
     """
-    later = near_duplicate_groups(docs, id_col, text_col).where("id != component").select(F.col("id").alias("_later"))
-    kept = docs.join(later.distinct(), docs[id_col] == F.col("_later"), "left_anti")
-    unnamed = F.when(F.col(id_col).isNull(), F.xxhash64(text_col))
-    return kept.withColumn("_unnamed", unnamed).dropDuplicates([id_col, "_unnamed"]).drop("_unnamed")
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("name"),
+                   F.xxhash64(text_col).alias("text"))
+    keyed = docs.withColumn("_key", key)
+    later = near_duplicate_groups(keyed, "_key", text_col).where("id != component").select(F.col("id").alias("_later"))
+    kept = keyed.join(later.distinct(), F.col("_key") == F.col("_later"), "left_anti")
+    return kept.dropDuplicates(["_key"]).drop("_key")

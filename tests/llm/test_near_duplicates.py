@@ -61,3 +61,11 @@ def test_thresholds_satisfy_the_pigeonhole_principle():
         plan = simhash.plan_probes(count, both)
         assert sum(threshold + 1 for _, threshold in plan) == simhash.MAX_DISTANCE + 1
         assert len({bit for part, _ in plan for bit in part}) == sum(len(part) for part, _ in plan)
+
+
+def test_clean_texts_stay_when_ids_repeat_or_lack(spark):
+    one, two, three, four = (prose(seed, 300) for seed in range(70, 74))
+    rows = [(5, one), (7, one), (7, two), (7, two), (5, three), (None, three), (None, four), (None, four)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    kept = [tuple(row) for row in simhash.drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(5, one), (7, two), (5, three), (None, four)], key=str)
