@@ -6,7 +6,8 @@ each group is packed by best-fit decreasing.  Dual feasible functions give a
 lower bound on the sequences any packing of the group needs: a group that
 meets its bound is proven optimal and settled.  Groups with a gap settle their
 full sequences and hand the pieces of the others on; those pieces are dealt
-anew and packed again, until few enough remain for one last group.
+anew and packed again, until few enough remain for one last group or another
+exchange would hardly settle any.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ SPECIAL = "<|endoftext|>"
 #: Word forms that a worker remembers, and pieces that one task packs.
 REMEMBERED = 400_000
 GROUP_PIECES = 50_000
+#: Packing ends when a turn leaves more than this share of its pieces unsettled.
+STALLED = 0.9
 
 
 class TextEncoder(dict):
@@ -155,7 +158,7 @@ def least_sequences(lengths: np.ndarray, capacity: int = CAPACITY) -> int:
 
 
 def pack_group(rows: pd.DataFrame, turn: int, last: bool, capacity: int) -> pd.DataFrame:
-    """Pack one group; its pieces are settled if it is proven optimal, if no other group is left, or in a full sequence."""
+    """Pack one group; its pieces are settled if it is proven optimal, if this turn is the last, or in a full sequence."""
     rows = rows.sort_values(["length", "ids_crc32", "id", "piece"], ignore_index=True)
     lengths = rows["length"].to_numpy()
     sequence, offset = best_fit(lengths, capacity)
@@ -171,17 +174,20 @@ def pack(pieces: DataFrame, scratch: Scratch, capacity: int = CAPACITY, group_pi
     Groups are dealt by row number, whatever the ids, so repeated rows and
     hot ids do not gather.
     """
-    rest, done = scratch.keep(pieces, "pieces"), []
+    rest, done, before = scratch.keep(pieces, "pieces"), [], float("inf")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     schema += ", sequence_id long, offset long, settled boolean"
     while True:
-        groups = max(1, -(-rest.count() // group_pieces))
-        packer = partial(pack_group, turn=len(done), last=groups == 1, capacity=capacity)
+        total = rest.count()
+        groups = max(1, -(-total // group_pieces))
+        last = groups == 1 or total > STALLED * before
+        packer = partial(pack_group, turn=len(done), last=last, capacity=capacity)
         dealt = rest.withColumn("group", F.monotonically_increasing_id() % groups)
         packed = scratch.keep(dealt.groupBy("group").applyInPandas(lambda rows: packer(rows), schema), "packed")
         done.append(packed.where("settled").drop("settled"))
-        if groups == 1:
+        if last:
             return reduce(DataFrame.unionAll, done)
+        before = total
         rest = packed.where("not settled").select(pieces.columns)
 
 

@@ -144,3 +144,13 @@ def test_chat_turns_read_back():
     formatted, attached = chat_format.format_turn("user", parts)
     assert formatted == "<|im_start|>user\nsee <|image|><|document|><|im_end|>\n"
     assert [(a["ref"], a["tokens"]) for a in attached] == [("a.png", 3), ("b.pdf", 1536)]
+
+
+def test_packing_ends_when_no_group_can_be_proven(spark):
+    # No sequence of these lengths is ever full, and the bound stays one short of the best packing.
+    lengths = np.repeat([64, 26, 42], [8, 4, 16])
+    rows = [(turn, k, 0, int(n), 0) for turn in range(40) for k, n in enumerate(lengths)]
+    pieces = spark.createDataFrame(rows, "id int, piece int, start long, length long, ids_crc32 long").coalesce(1)
+    packed = packing.pack(pieces, packing.Scratch(spark, "test"), capacity=100, group_pieces=140)
+    used = packed.groupBy("sequence_id").agg(F.sum("length").alias("used"), F.max(F.col("offset") + F.col("length")))
+    assert packed.count() == len(rows) and used.where("used > 100").count() == 0
