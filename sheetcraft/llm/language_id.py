@@ -142,11 +142,11 @@ def train_network(rows: pd.DataFrame, epochs: int = 8, batch: int = 64, rate: fl
 
 
 def labelled_windows(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
-    """``(lang, window)`` from about ``TEXTS_PER_LANGUAGE`` texts of each language, chosen by a hash of the id."""
+    """``(lang, window)`` from about ``TEXTS_PER_LANGUAGE`` texts of each language, chosen by a hash of id and text."""
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     docs = docs.where("lang is not null and text is not null")
     counts = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES)
-    share = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
+    share = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 30)) / float(1 << 30)
     chosen = docs.join(F.broadcast(counts), "lang").where(share * F.col("count") < TEXTS_PER_LANGUAGE)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
