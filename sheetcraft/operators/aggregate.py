@@ -2,8 +2,9 @@
 
 Missing group keys form no group.  Aggregates skip missing values; a sum
 over nothing is 0, standard deviation and variance are the sample ones, and
-median is exact.  Every aggregate is one ``agg`` so Spark combines partial
-results map-side before the shuffle.
+median is exact.  Every aggregate but the median is part of one ``agg``, so
+Spark combines partial results map-side before the shuffle; group medians come
+from ranked value counts, so a large group does not fill one task.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sheetcraft.functions.naming import as_list, col, require_columns
 from sheetcraft.operators.ordering import normalize_order
+from sheetcraft.operators.quantiles import exact_quantiles
 
 AGG_FUNCTIONS = ("sum", "mean", "count", "min", "max", "median", "std", "var", "first", "last")
 # Aggregates whose totals can be merged from per-cell partial results.
@@ -58,6 +60,8 @@ def group_by(df: DataFrame, group_columns, agg_column: str, agg_function: str =
     keys = as_list(group_columns)
     require_columns(keys + [agg_column], df.columns)
     name = new_column or f"{agg_column}_{agg_function}"
+    if agg_function == "median":
+        return group_stats(df, keys, agg_column, ["median"], names=[name])
     value = _typed_sum(df, agg_column) if agg_function == "sum" else aggregate(agg_function, col(agg_column), order)
     present = None
     for k in keys:
@@ -71,7 +75,7 @@ group_aggregate = group_by
 
 def group_stats(df: DataFrame, group_columns, agg_column: str, functions, order=None,
                 names=None) -> DataFrame:
-    """Several aggregates of one column per group in a single pass."""
+    """Several aggregates of one column per group; all but the median in a single pass."""
     keys = as_list(group_columns)
     require_columns(keys + [agg_column], df.columns)
     funcs = as_list(functions)
@@ -81,8 +85,13 @@ def group_stats(df: DataFrame, group_columns, agg_column: str, functions, order=
         present = col(k).isNotNull() if present is None else present & col(k).isNotNull()
     base = df.filter(present) if present is not None else df
     exprs = [(_typed_sum(df, agg_column) if f == "sum" else aggregate(f, col(agg_column), order)).alias(n)
-             for f, n in zip(funcs, names)]
-    return base.groupBy(*[col(k) for k in keys]).agg(*exprs)
+             for f, n in zip(funcs, names) if f != "median"]
+    grouped = base.groupBy(*[col(k) for k in keys]).agg(*exprs) if exprs else base.select(*[col(k) for k in keys]).distinct()
+    medians = [n for f, n in zip(funcs, names) if f == "median"]
+    if medians:
+        found = exact_quantiles(base, keys, agg_column, [0.5], "_median")
+        grouped = grouped.join(found, keys, "left").withColumns({n: F.col("_median")[0] for n in medians})
+    return grouped.select(*[col(c) for c in [*keys, *names]])
 
 
 def unique_values(df: DataFrame, columns, include_count: bool = True, count_name: str = "count") -> DataFrame:

@@ -285,10 +285,11 @@ def fill_na(df: DataFrame, columns=None, fill_method: str = "value", fill_value=
     Methods: ``value`` (typed like the column where it can be, otherwise the
     column becomes text), ``ffill`` and ``bfill`` in ``order``, ``mean``,
     ``median`` (exact) and ``mode`` (most frequent, smallest among ties);
-    mean and median leave non-numeric columns alone.  The statistics of all
-    columns come from one aggregation, evaluated once as a scalar subquery.
+    mean and median leave non-numeric columns alone.  Statistics are scalar
+    subqueries: one for the means or medians of all columns, one per mode.
     """
     from pyspark.sql import types as T
+    from sheetcraft.operators.quantiles import column_quantiles, mode_of
     names = [c for c in as_list(columns) if c in df.columns] if columns else list(df.columns)
     dtypes = {f.name: f.dataType for f in df.schema.fields}
     if fill_method in ("ffill", "bfill"):
@@ -302,21 +303,22 @@ def fill_na(df: DataFrame, columns=None, fill_method: str = "value", fill_value=
             out = out.withColumn(name, F.coalesce(col(name), lit) if same_type
                                  else F.coalesce(col(name).cast("string"), F.lit(str(fill_value))))
         return out
-    if fill_method in ("mean", "median"):
-        targets = [n for n in names if isinstance(dtypes[n], T.NumericType)]
-        stats = [(F.avg(col(n)) if fill_method == "mean" else F.percentile(col(n), F.lit(0.5))).alias(f"s{i}")
-                 for i, n in enumerate(targets)]
-    elif fill_method == "mode":
-        targets = names
-        stats = [F.mode(col(n), True).alias(f"s{i}") for i, n in enumerate(targets)]
-    else:
+    targets = names if fill_method == "mode" else [n for n in names if isinstance(dtypes[n], T.NumericType)]
+    if fill_method not in ("mean", "median", "mode"):
         raise ValueError(f"unknown fill method {fill_method!r}")
     if not targets:
         return df
-    values = df.select(F.struct(*stats)).scalar()
+    if fill_method == "mode":
+        values = [mode_of(df, n) for n in targets]
+    elif fill_method == "median":
+        found = column_quantiles(df, targets, [0.5])
+        medians = found.agg(F.map_from_entries(F.collect_list(F.struct("place", F.col("quantiles")[0])))).scalar()
+        values = [F.try_element_at(medians, F.lit(i)) for i in range(len(targets))]
+    else:
+        means = df.select(F.struct(*[F.avg(col(n)).alias(f"s{i}") for i, n in enumerate(targets)])).scalar()
+        values = [means.getField(f"s{i}") for i in range(len(targets))]
     out = df
-    for i, name in enumerate(targets):
-        value = values.getField(f"s{i}")
+    for name, value in zip(targets, values):
         if fill_method != "mode" and isinstance(dtypes[name], (T.FloatType, T.DoubleType)):
             value = value.cast(dtypes[name])
         out = out.withColumn(name, F.coalesce(col(name), value))

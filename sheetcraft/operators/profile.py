@@ -2,9 +2,9 @@
 
 Each profile is one aggregation pass over the table; per-column results are
 then turned into rows with ``inline``, a narrow operation on a single row.
-Exact quartiles use Spark's ``percentile`` (linear interpolation at rank
-p * (n - 1)); its memory grows with the number of distinct values, so the
-``approx`` variants use ``percentile_approx`` for columns with very many.
+Exact quartiles (linear interpolation at rank p * (n - 1)) take a second
+reading that ranks the distinct values; the ``approx`` variants use
+``percentile_approx`` in the first.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from sheetcraft.functions.naming import as_list, col, require_columns
 from sheetcraft.functions.numbers import round_half_even
 from sheetcraft.operators.ordering import with_position
+from sheetcraft.operators.quantiles import column_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
 APPROX_ACCURACY = 10_000
@@ -26,13 +27,6 @@ def numeric_columns(df: DataFrame) -> list[str]:
             if isinstance(f.dataType, T.NumericType) and not isinstance(f.dataType, T.BooleanType)]
 
 
-def _quartiles(c: Column, approx: bool) -> Column:
-    x = c.cast("double")
-    if approx:
-        return F.percentile_approx(x, list(QUARTILES), APPROX_ACCURACY)
-    return F.percentile(x, F.array(*[F.lit(q) for q in QUARTILES]))
-
-
 def statistics_summary(df: DataFrame, columns=None, approx: bool = False) -> DataFrame:
     """count, mean, std, min, q25, q50, q75, max and null_count per numeric column."""
     names = [c for c in as_list(columns)] if columns else numeric_columns(df)
@@ -41,43 +35,46 @@ def statistics_summary(df: DataFrame, columns=None, approx: bool = False) -> Dat
     for i, name in enumerate(names):
         x = col(name).cast("double")
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"std{i}"),
-                 F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"), _quartiles(col(name), approx).alias(f"q{i}"),
-                 F.count_if(col(name).isNull()).alias(f"nulls{i}")]
-    one = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(name).alias("column_name"), F.col(f"n{i}").alias("count"),
-                              F.col(f"mean{i}").alias("mean"), F.col(f"std{i}").alias("std"),
-                              F.col(f"min{i}").alias("min"), F.col(f"q{i}")[0].alias("q25"),
-                              F.col(f"q{i}")[1].alias("q50"), F.col(f"q{i}")[2].alias("q75"),
-                              F.col(f"max{i}").alias("max"), F.col(f"nulls{i}").alias("null_count"))
-                     for i, name in enumerate(names)])
-    return one.select(F.inline(rows))
+                 F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"), F.count_if(col(name).isNull()).alias(f"nulls{i}")]
+        if approx:
+            aggs.append(F.percentile_approx(x, list(QUARTILES), APPROX_ACCURACY).alias(f"quantiles{i}"))
+    fields = ["n", "mean", "std", "min", "max", "nulls", *(["quantiles"] if approx else [])]
+    rows = df.agg(*aggs).select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("place"), F.lit(name).alias("column_name"), *[F.col(f"{f}{i}").alias(f) for f in fields])
+        for i, name in enumerate(names)])))
+    if not approx:
+        rows = rows.join(column_quantiles(df, names, QUARTILES), "place", "left")
+    return rows.select("column_name", F.col("n").alias("count"), "mean", "std", "min",
+                       *[F.col("quantiles")[j].alias(label) for j, label in enumerate(("q25", "q50", "q75"))],
+                       "max", F.col("nulls").alias("null_count"))
 
 
 def data_statistics(df: DataFrame, columns=None, include_count: bool = True, include_missing: bool = True,
                     include_mean: bool = True, include_std: bool = True, include_min_max: bool = True,
                     include_quartiles: bool = True) -> DataFrame:
-    """Profile every (or each listed) column in one pass.
+    """Profile every (or each listed) column.
 
     All columns get count, missing and missing_pct (2 places, half-even);
     numeric ones also mean and std (4 places), min, max and exact quartiles.
     """
     names = as_list(columns) if columns else list(df.columns)
     require_columns(names, df.columns)
-    numeric = set(numeric_columns(df))
+    numeric = [name for name in names if name in numeric_columns(df)]
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, name in enumerate(names):
         aggs += [F.count(col(name)).alias(f"n{i}")]
         if name in numeric:
             x = col(name).cast("double")
             aggs += [F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"std{i}"), F.min(x).alias(f"min{i}"),
-                     F.max(x).alias(f"max{i}"), _quartiles(col(name), False).alias(f"q{i}")]
+                     F.max(x).alias(f"max{i}")]
     one = df.agg(*aggs)
     null_d = F.lit(None).cast("double")
 
     def entry(i, name):
         num = name in numeric
         missing = F.col("_rows") - F.col(f"n{i}")
-        fields = [F.lit(name).alias("column_name")]
+        fields = [F.lit(numeric.index(name) if num else None).cast("int").alias("place"),
+                  F.lit(name).alias("column_name")]
         if include_count:
             fields.append(F.col(f"n{i}").alias("count"))
         if include_missing:
@@ -90,12 +87,16 @@ def data_statistics(df: DataFrame, columns=None, include_count: bool = True, inc
         if include_min_max:
             fields += [(F.col(f"min{i}") if num else null_d).alias("min"),
                        (F.col(f"max{i}") if num else null_d).alias("max")]
-        if include_quartiles:
-            fields += [(F.col(f"q{i}")[j] if num else null_d).alias(label)
-                       for j, label in enumerate(("q25", "q50", "q75"))]
         return F.struct(*fields)
 
-    return one.select(F.inline(F.array(*[entry(i, n) for i, n in enumerate(names)])))
+    rows = one.select(F.inline(F.array(*[entry(i, n) for i, n in enumerate(names)])))
+    if include_quartiles:
+        quartiles = [null_d] * 3
+        if numeric:
+            rows = rows.join(column_quantiles(df, numeric, QUARTILES), "place", "left")
+            quartiles = [F.col("quantiles")[j] for j in range(3)]
+        rows = rows.withColumns(dict(zip(("q25", "q50", "q75"), quartiles)))
+    return rows.drop("place", "quantiles")
 
 
 SKETCH_LG_K = 14
