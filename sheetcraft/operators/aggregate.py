@@ -86,7 +86,8 @@ def group_stats(df: DataFrame, group_columns, agg_column: str, functions, order=
     base = df.filter(present) if present is not None else df
     exprs = [(_typed_sum(df, agg_column) if f == "sum" else aggregate(f, col(agg_column), order)).alias(n)
              for f, n in zip(funcs, names) if f != "median"]
-    grouped = base.groupBy(*[col(k) for k in keys]).agg(*exprs) if exprs else base.select(*[col(k) for k in keys]).distinct()
+    by = [col(k) for k in keys]
+    grouped = base.groupBy(*by).agg(*exprs) if exprs else base.select(*by).distinct()
     medians = [n for f, n in zip(funcs, names) if f == "median"]
     if medians:
         found = exact_quantiles(base, keys, agg_column, [0.5], "_median")
