@@ -11,8 +11,12 @@ of the next token given the tokens before it, then the token within its class.
   and a constant, hashed to rows of a weight matrix.  Tasks compute gradients
   over their share of the context counts of the whole corpus, and each round
   adds them up and takes one step.
-* Within a class a token's only feature is itself; for it the best weights are
-  the smoothed relative frequencies, so they are counted and not iterated.
+* Within a class a token starts from its smoothed relative frequency, which is
+  counted and not iterated.
+* The words themselves are features too: the word before, the one before that
+  and both, each together with the token.  Their number grows with the corpus.
+  Every token is sent to a bucket that holds all its occurrences, learns their
+  weights there and returns what they add to each text.
 
 Counts cover all training texts.  A bounded table of the most frequent tokens
 goes to every task; the other tokens of a text meet their counts in a join, so
@@ -26,11 +30,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sheetcraft.llm.blocks import LOWER, Block, mixed, prefix_sums, span_hashes, text_blocks, words
 from sheetcraft.llm.fitting import learns_from
 from sheetcraft.llm.scratch import Scratch
+from sheetcraft.llm.word_weights import HEAVY, Events, bucket_of, evidence
 from sheetcraft.plans.tables import read_table
 
 CLASSES = 64
@@ -45,6 +51,11 @@ PRIOR = 1.0
 TABLE_TOKENS = 1 << 17
 #: Tokens counted at once in a task.
 CHUNK_TOKENS = 1 << 22
+#: Tokens whose word histories are learnt together, about; and tokens sent at once.
+BUCKET_TOKENS = 1 << 20
+SENT_TOKENS = 1 << 20
+#: Steps in which the class factor's part of a chance is sent, per unit of its natural logarithm.
+LIFT_STEPS = 8
 END = np.uint64(0x5E_4D)
 U64 = np.uint64
 
@@ -117,6 +128,16 @@ class FrequentTokens:
         own = self.own_class[at]
         return np.where(known, self.count[at], 0), np.where(known & (own > 0), own, tokens.spelling)
 
+    def numbers(self, tokens: Tokens) -> np.ndarray:
+        """A 32-bit number for each token: its rank by count if it is in the table, else a higher one by hash."""
+        number = (U64(TABLE_TOKENS) + mixed(tokens.code) % U64((1 << 32) - TABLE_TOKENS)).astype(np.uint32)
+        if len(self.code):
+            rank = np.empty(len(self.code), np.uint32)
+            rank[np.lexsort((self.code, -self.count))] = np.arange(len(self.code))
+            at = np.minimum(np.searchsorted(self.code, tokens.code), len(self.code) - 1)
+            number = np.where(self.code[at] == tokens.code, rank[at], number)
+        return number
+
 
 def frequent_tokens(counts: DataFrame) -> FrequentTokens:
     """Read the table off the vocabulary: the lowest count that at most ``TABLE_TOKENS`` tokens reach decides."""
@@ -227,24 +248,27 @@ def train_classes(contexts: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
     return weights
 
 
-def _summed(docs: DataFrame, frequent: FrequentTokens, weights: np.ndarray, id_col: str, text_col: str) -> DataFrame:
+def class_factor(frequent: FrequentTokens, weights: np.ndarray) -> np.ndarray:
+    """Logarithm of each class's chance in each context over the size of the class."""
+    every = np.arange(CLASSES * CLASSES)
+    return (np.log10(class_chances(weights, every)) - np.log10(frequent.class_size)[None, :]).reshape(-1)
+
+
+def _summed(docs: DataFrame, frequent: FrequentTokens, factor: np.ndarray, id_col: str, text_col: str) -> DataFrame:
     """``(id, text, token, times, value)``: tokens that still need their count, and sums over all others.
 
     ``text`` is a hash of the text.  Rows with negative ``times`` hold a sum:
     -1 tokens, -2 known tokens, -3 logarithms of counts, -4 of class factors.
     Their ``token`` is the text's hash, which spreads them evenly.
     """
-    every = np.arange(CLASSES * CLASSES)
-    factor = np.log10(class_chances(weights, every)) - np.log10(frequent.class_size)[None, :]
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, factor.reshape(-1)))
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, factor))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, factor = shared.value
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 tokens, texts = tokens_of(block), len(block)
-                name = span_hashes(prefix_sums(block.data), block.offsets[:-1], block.offsets[1:]) if len(
-                    block.data) else np.zeros(texts, U64)
+                name = text_names(block).view(U64)
                 count, classes = frequent.look_up(tokens)
                 known = count > 0
                 sums = [np.bincount(tokens.owner, w, minlength=texts) for w in (
@@ -263,6 +287,147 @@ def _summed(docs: DataFrame, frequent: FrequentTokens, weights: np.ndarray, id_c
     return docs.select(id_col, text_col).mapInArrow(run, f"id {kind}, text long, token long, times int, value double")
 
 
+def _packed(events: Events, text: np.ndarray, buckets: int) -> Iterator[tuple[int, int, bytes]]:
+    """``(bucket, tokens, payload)``: the events of each bucket as compressed byte planes."""
+    bucket = bucket_of(events.token, events.before, events.skip, buckets)
+    order = np.argsort(bucket, kind="stable")
+    found, starts = np.unique(bucket[order], return_index=True)
+    text = text[order]
+    ahead = np.diff(text, prepend=0)
+    ahead[starts] = text[starts]
+    lift = np.clip(np.rint(events.lift * LIFT_STEPS) + 64, 0, 127).astype(np.uint8) << 1 | events.learn
+    planes = np.concatenate([
+        events.token[order].astype("<u4").view(np.uint8).reshape(-1, 4).T,
+        events.before[order].astype("<u4").view(np.uint8).reshape(-1, 4).T[:3],
+        events.skip[order].astype("<u4").view(np.uint8).reshape(-1, 4).T[:3],
+        lift[order][None, :], ahead.astype("<u4").view(np.uint8).reshape(-1, 4).T])
+    codec = pa.Codec("zstd", compression_level=1)
+    for b, start, stop in zip(found.tolist(), starts.tolist(), [*starts[1:].tolist(), len(order)]):
+        yield b, stop - start, codec.compress(planes[:, start:stop].tobytes(), asbytes=True)
+
+
+def _unpacked(n: int, payload: bytes) -> tuple[Events, np.ndarray]:
+    planes = np.frombuffer(pa.Codec("zstd").decompress(payload, 15 * n, asbytes=True), np.uint8).reshape(15, n)
+
+    def number(first: int, stop: int) -> np.ndarray:
+        return sum(planes[k].astype(np.uint32) << np.uint32(8 * (k - first)) for k in range(first, stop))
+
+    lift = ((planes[10] >> 1).astype(np.float32) - 64) / LIFT_STEPS
+    return (Events(number(0, 4), number(4, 7), number(7, 10), lift, (planes[10] & 1).astype(bool)),
+            np.cumsum(number(11, 15), dtype=np.int64))
+
+
+def _word_evidence(docs: DataFrame, learn: Column, frequent: FrequentTokens, factor: np.ndarray, id_col: str,
+                   text_col: str) -> DataFrame:
+    """``(id, text, token, times, value)`` as in :func:`_summed`, with ``times`` -5: what word histories add to a text."""
+    buckets = max(1, -(-frequent.total // BUCKET_TOKENS))
+    shares = np.zeros(HEAVY)
+    heaviest = np.sort(frequent.count)[::-1][:HEAVY]
+    shares[:len(heaviest)] = heaviest / max(frequent.total, 1)
+    total = max(frequent.total, 1)
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, factor))
+    kind = docs.schema[id_col].dataType.simpleString()
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, factor = shared.value
+        held, ids, names, size, texts = [], [], [], 0, 0
+        chunk = TaskContext.get().partitionId() << 32
+
+        def sent() -> Iterator[pa.RecordBatch]:
+            columns = [np.concatenate(x) for x in zip(*held)]
+            owners = pa.concat_arrays(ids).to_pylist()
+            for k, (bucket, n, payload) in enumerate(_packed(Events(*columns[:5]), columns[5], buckets)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([bucket], pa.int32()), pa.array([chunk]), pa.array([n], pa.int32()), pa.array([payload]),
+                     pa.array([owners if k == 0 else None], pa.list_(ids[0].type)),
+                     pa.array([np.concatenate(names).tobytes() if k == 0 else None], pa.binary())],
+                    ["bucket", "chunk", "n", "payload", "ids", "names"])
+
+        for batch in batches:
+            learns = batch.column(2).fill_null(False).to_numpy(zero_copy_only=False)
+            for block in text_blocks(batch.column(1)):
+                tokens = tokens_of(block)
+                _, classes = frequent.look_up(tokens)
+                number = frequent.numbers(tokens)
+                word = np.where(number < TABLE_TOKENS, number,
+                                TABLE_TOKENS + number % np.uint32((1 << 24) - TABLE_TOKENS)).astype(np.uint32)
+                # Before a text stands a word that no token has.
+                before, skip = (np.full(len(word), (1 << 24) - 1, np.uint32) for _ in range(2))
+                before[1:] = np.where(tokens.owner[1:] == tokens.owner[:-1], word[:-1], before[1:])
+                skip[2:] = np.where(tokens.owner[2:] == tokens.owner[:-2], word[:-2], skip[2:])
+                lift = np.log(10) * (factor[context_keys(classes, tokens.owner)] + np.log10(total))
+                held.append((number, before, skip, lift.astype(np.float32),
+                             learns[block.start:block.stop][tokens.owner], tokens.owner + texts))
+                ids.append(batch.column(0)[block.start:block.stop])
+                names.append(text_names(block))
+                size, texts = size + len(number), texts + len(block)
+                if size >= SENT_TOKENS:
+                    yield from sent()
+                    held, ids, names, size, texts = [], [], [], 0, 0
+                    chunk += 1
+        if held:
+            yield from sent()
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, last = [], None
+
+        def weighed() -> Iterator[pa.RecordBatch]:
+            parts = [_unpacked(row["n"], row["payload"]) for row in rows]
+            joined = Events(*(np.concatenate([getattr(events, name) for events, _ in parts])
+                              for name in ("token", "before", "skip", "lift", "learn")))
+            values, done = evidence(joined, shares, total, buckets), 0
+            for row, (_, text) in zip(rows, parts):
+                found, place = np.unique(text, return_inverse=True)
+                sums = np.bincount(place, values[done:done + len(text)])
+                done += len(text)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([row["chunk"]]), pa.array([found.astype("<u4").tobytes()]),
+                     pa.array([sums.astype("<f4").tobytes()]), pa.array([row["ids"]], ids_type),
+                     pa.array([row["names"]], pa.binary())], ["chunk", "place", "sums", "ids", "names"])
+
+        for batch in batches:
+            ids_type = batch.schema.field("ids").type
+            for row in batch.to_pylist():
+                if rows and row["bucket"] != last:
+                    yield from weighed()
+                    rows = []
+                last = row["bucket"]
+                rows.append(row)
+        if rows:
+            yield from weighed()
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        owners = {}
+        for batch in batches:
+            ids_type = batch.schema.field("ids").type.value_type
+            for row in batch.to_pylist():
+                parts.setdefault(row["chunk"], []).append(
+                    (np.frombuffer(row["place"], "<u4"), np.frombuffer(row["sums"], "<f4")))
+                if row["names"] is not None:
+                    owners[row["chunk"]] = pa.array(row["ids"], ids_type), np.frombuffer(row["names"], np.int64)
+        for chunk, (ids, names) in owners.items():
+            place, sums = (np.concatenate(x) for x in zip(*parts.pop(chunk)))
+            value = np.bincount(place, sums, len(names)) / np.log(10)
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array(names), pa.array(names), pa.array(np.full(len(names), -5, np.int32)), pa.array(value)],
+                ["id", "text", "token", "times", "value"])
+
+    sent = docs.select(id_col, text_col, learn.alias("learn")).mapInArrow(
+        send, f"bucket int, chunk long, n int, payload binary, ids array<{kind}>, names binary")
+    weighed = sent.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(
+        weigh, f"chunk long, place binary, sums binary, ids array<{kind}>, names binary")
+    return weighed.repartition("chunk").mapInArrow(
+        gather, f"id {kind}, text long, token long, times int, value double")
+
+
+def text_names(block: Block) -> np.ndarray:
+    """A hash of each text."""
+    if not len(block.data):
+        return np.zeros(len(block), np.int64)
+    return span_hashes(prefix_sums(block.data), block.offsets[:-1], block.offsets[1:]).view(np.int64)
+
+
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, n_tokens, n_known, train_tokens, base_score, score)`` of every row.
 
@@ -276,7 +441,9 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     weights = train_classes(scratch.keep(context_counts(docs.where(learn), frequent, text_col), "contexts"))
 
     rare = counts.where(F.col("n") < frequent.least).select("token", "n")
-    found = _summed(docs, frequent, weights, id_col, text_col).join(rare, "token", "left")
+    factor = class_factor(frequent, weights)
+    found = _summed(docs, frequent, factor, id_col, text_col).join(rare, "token", "left").unionByName(
+        _word_evidence(docs, learn, frequent, factor, id_col, text_col).withColumn("n", F.lit(None).cast("long")))
 
     def total(kind: int) -> Column:
         return F.sum(F.when(F.col("times") == kind, F.col("value")).otherwise(0.0))
@@ -286,15 +453,15 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     sums = found.groupBy("id", "text").agg(
         F.sum((F.col("times") == -1).cast("int")).alias("copies"), total(-1).alias("tokens"),
         (total(-2) + F.sum(F.when(token, F.col("times")).otherwise(0))).alias("known"),
-        (total(-3) + rare_logs).alias("logs"), total(-4).alias("classes"))
+        (total(-3) + rare_logs).alias("logs"), (total(-4) + total(-5)).alias("histories"))
     # Rows with the same id and text were summed together; they are told apart again by their number.
-    each = sums.select("id", *(F.expr(f"{c} / copies").alias(c) for c in ("tokens", "known", "logs", "classes")),
+    each = sums.select("id", *(F.expr(f"{c} / copies").alias(c) for c in ("tokens", "known", "logs", "histories")),
                        F.explode(F.sequence(F.lit(1), "copies")))
     norm = float(np.log10(frequent.total + frequent.distinct + 1))
     return each.select(
         "id", F.round("tokens").cast("long").alias("n_tokens"), F.round("known").cast("long").alias("n_known"),
         F.lit(frequent.total).cast("long").alias("train_tokens"),
-        (F.col("logs") - F.col("tokens") * norm).alias("base_score"), (F.col("logs") + F.col("classes")).alias("score"))
+        (F.col("logs") - F.col("tokens") * norm).alias("base_score"), (F.col("logs") + F.col("histories")).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

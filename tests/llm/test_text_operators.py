@@ -123,6 +123,16 @@ def test_language_model_against_plain_counts(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_language_model_knows_which_words_follow_each_other(spark):
+    # Invented words: each left word goes with one right word; all are equally frequent and end alike.
+    rng = random.Random(4)
+    texts = [" ".join(f"l{k}on r{k}an" for k in rng.choices(range(60), k=60)) for _ in range(200)]
+    asked = [" ".join(f"l{k}on r{(k + shift) % 60}an" for k in range(60)) for shift in (0, 1)]
+    docs = spark.createDataFrame(list(enumerate(asked + texts)), "doc_id int, text string")
+    together, apart = (r.score for r in language_model.score_texts(docs, F.col("doc_id") >= 2).orderBy("id").take(2))
+    assert together > apart + 30
+
+
 def test_models_generalise_to_held_out_texts(spark):
     rows = [(k, prose(k, 60, lang) if k % 2 else prose(k, 60, lang).replace(" ", " $$$ "), lang, k % 2)
             for k in range(240) for lang in (("en", "fr")[k // 2 % 2],)]
