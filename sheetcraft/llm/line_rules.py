@@ -150,16 +150,12 @@ def _marginals(scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.exp(ahead[:, 1] + behind[:, 1] - norm), pairs
 
 
-def train_field(rows: pd.DataFrame, epochs: int = 4, rate: float = 0.5, most_lines: int = 200,
-                seed: int = 5) -> LineField:
-    """Climb the likelihood of ``(label, features)`` rows one text at a time, with steps that shrink by weight.
-
-    A text's first ``most_lines`` lines are enough to learn from; decoding uses all.
-    """
+def train_field(rows: pd.DataFrame, epochs: int = 4, rate: float = 0.5, seed: int = 5) -> LineField:
+    """Climb the likelihood of ``(label, features)`` rows one text at a time, with steps that shrink by weight."""
     rows = rows.sort_values(["label", "features"], ignore_index=True)
     values = np.zeros(len(FEATURES) + 4)
     squares = np.full(len(values), 1e-6)
-    texts = [np.frombuffer(f, np.float32).reshape(-1, len(FEATURES))[:most_lines] for f in rows["features"]]
+    texts = [np.frombuffer(f, np.float32).reshape(-1, len(FEATURES)) for f in rows["features"]]
     random = np.random.default_rng(seed)
     for _ in range(epochs):
         for k in random.permutation(len(texts)):

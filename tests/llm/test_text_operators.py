@@ -10,6 +10,7 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 import tokenizers
@@ -79,6 +80,15 @@ def test_decoding_finds_the_best_labels():
         assert value(line_rules.decode(scores.tolist(), moves)) == pytest.approx(max(map(value, every)))
 
 
+def test_lines_at_the_end_of_long_texts_teach_too():
+    # Both texts start with the same 300 plain lines; only the poor one ends in lines full of symbols.
+    plain, symbols = (np.eye(len(line_rules.FEATURES), dtype=np.float32)[[0]] for _ in range(2))
+    symbols[0, line_rules.FEATURES.index("symbols")] = 1
+    rows = [(1, np.repeat(plain, 300, 0)), (0, np.concatenate([np.repeat(plain, 300, 0), np.repeat(symbols, 300, 0)]))]
+    field = line_rules.train_field(pd.DataFrame([(k, f.tobytes()) for k, f in rows], columns=["label", "features"]))
+    assert field.weights[line_rules.FEATURES.index("symbols")] < 0
+
+
 def test_leaks_survive_edits_and_case():
     items = [(7, prose(50, 40)), (8, prose(51, 40)), (9, None)]
     index = decontamination.index_segments(items)
