@@ -26,8 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from sheetcraft.llm.blocks import mixed, prefix_sums, span_hashes
-from sheetcraft.llm.terms import utf8
+from sheetcraft.llm.blocks import mixed, prefix_sums, span_hashes, text_blocks, words
 
 MIN_LENGTH = 24
 #: A run of ``MIN_LENGTH`` holds this many words that return one period later.
@@ -45,25 +44,16 @@ class Symbols(NamedTuple):
     end: np.ndarray
 
 
-class Run(NamedTuple):
-    start: int
-    length: int
-    period: int
-
-
-def returning_words(words: np.ndarray) -> np.ndarray:
-    """True for words in a window of ``RETURNING`` words that occurs more than once."""
-    inside = np.zeros(len(words) + 1, np.int64)
-    if len(words) >= MIN_LENGTH:
-        starts = np.arange(len(words) - RETURNING + 1)
-        hashes = span_hashes(prefix_sums(words), starts, starts + RETURNING)
-        order = np.argsort(hashes, kind="stable")
-        same = hashes[order[1:]] == hashes[order[:-1]]
-        again = np.zeros(len(starts), bool)
-        again[order[1:][same]] = again[order[:-1][same]] = True
-        np.add.at(inside, np.flatnonzero(again), 1)
-        np.add.at(inside, np.flatnonzero(again) + RETURNING, -1)
-    return np.cumsum(inside)[:-1] > 0
+def returning_words(words: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """True for words in a window of ``RETURNING`` words that occurs more than once in its text."""
+    starts = np.flatnonzero(owner[RETURNING - 1:] == owner[:max(len(owner) - RETURNING + 1, 0)])
+    again = np.zeros(len(words) + RETURNING, np.int64)
+    hashes = mixed(span_hashes(prefix_sums(words), starts, starts + RETURNING) + owner[starts].astype(np.uint64))
+    order = np.argsort(hashes)
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    again[starts[order[1:][same]] + RETURNING] = again[starts[order[:-1][same]] + RETURNING] = 1
+    upto = np.cumsum(again)
+    return upto[RETURNING:] > upto[:-RETURNING]
 
 
 def compress(words: np.ndarray) -> Symbols:
@@ -80,9 +70,10 @@ def compress(words: np.ndarray) -> Symbols:
         pairs, which, counts = np.unique(symbols[:-1] * size + symbols[1:], return_inverse=True, return_counts=True)
         if counts.max() > 1:
             common = np.frexp(counts.astype(float))[1].astype(np.uint64)
-            weight = np.where(counts > 1, common << np.uint64(56) | mixed(pairs.astype(np.uint64)) >> np.uint64(8), 0)[which]
-            first = np.flatnonzero(np.diff(weight, prepend=weight[0] + np.uint64(1)))
-            block = np.cumsum(np.isin(np.arange(len(weight)), first, assume_unique=True)) - 1
+            weight = common << np.uint64(56) | mixed(pairs.astype(np.uint64)) >> np.uint64(8)
+            weight = np.where(counts > 1, weight, 0)[which]
+            changes = np.concatenate([[True], weight[1:] != weight[:-1]])
+            first, block = np.flatnonzero(changes), np.cumsum(changes) - 1
             level = np.concatenate([[0], weight[first], [0]]).astype(np.uint64)
             top = (level[1:-1] > level[:-2]) & (level[1:-1] > level[2:])
             chosen = np.flatnonzero(top[block] & ((np.arange(len(weight)) - first[block]) % 2 == 0))
@@ -93,7 +84,9 @@ def compress(words: np.ndarray) -> Symbols:
         symbols[chosen] = size + which[chosen]
         end[chosen] = end[chosen + 1]
         size += len(pairs)
-        symbols, start, end = (np.delete(values, chosen + 1) for values in (symbols, start, end))
+        left = np.ones(len(symbols), bool)
+        left[chosen + 1] = False
+        symbols, start, end = symbols[left], start[left], end[left]
     return Symbols(*map(np.concatenate, zip(*found))) if found else Symbols(*[np.zeros(0, np.int64)] * 4)
 
 
@@ -153,50 +146,61 @@ def longest(runs: np.ndarray) -> np.ndarray:
     return runs[reach > before]
 
 
-def find_runs(words: list) -> list[Run]:
-    """All runs of a list of words, by start and period."""
-    numbers: dict = {}
-    coded = np.array([numbers.setdefault(word, len(numbers)) for word in words], np.int64)
-    held = returning_words(coded)
-    if not held.any():
-        return []
-    # Between stretches one word stays, under a number of its own, so that nothing runs across.
-    gap = np.zeros(len(held), bool)
-    gap[1:] = held[:-1] & ~held[1:]
-    coded[gap] = len(numbers) + np.arange(gap.sum())
-    place = np.flatnonzero(held | gap)
-    _, coded = np.unique(coded[place], return_inverse=True)
+def find_runs(words: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """``(start, length, period)`` of all runs, by start and period.
+
+    ``words`` are numbers that are equal for equal words, and ``owner`` tells
+    which text each belongs to; no run goes from one text into the next.
+    """
+    held = returning_words(words, owner)
+    # One more word stays behind each stretch, under a number of its own, so that nothing runs across.
+    inner = held[1:] & held[:-1] & (owner[1:] == owner[:-1])
+    begins = np.flatnonzero(held & ~np.concatenate([[False], inner]))
+    ends = np.flatnonzero(held & ~np.concatenate([inner, [False]])) + 1
+    stretch = np.repeat(np.arange(len(begins)), ends - begins)
+    if not len(begins):
+        return np.zeros((0, 3), np.int64)
+    _, known = np.unique(words[held], return_inverse=True)
+    place = np.flatnonzero(held)
+    shifted = np.arange(len(place)) + stretch
+    coded = len(place) + np.arange(len(place) + len(begins))
+    coded[shifted] = known
+    floor = np.searchsorted(stretch, np.arange(len(begins))) + np.arange(len(begins))
+    home = np.zeros(len(coded), np.int64)
+    home[shifted] = stretch
+    back = np.zeros(len(coded), np.int64)
+    back[shifted] = place
 
     symbols = compress(coded)
     _, first, which = np.unique(symbols.number, return_index=True, return_inverse=True)
-    wide = np.flatnonzero(symbols.end[first] - symbols.start[first] >= MIN_LENGTH)
-    at = first[wide]
-    once = runs_across(coded, symbols.start[at], symbols.middle[at], symbols.end[at])
+    # Symbols made last may hold several stretches; only the one around the middle matters.
+    middle = symbols.middle[first]
+    start = np.maximum(symbols.start[first], floor[home[middle]])
+    end = np.minimum(symbols.end[first], (floor + ends - begins)[home[middle]])
+    wide = np.flatnonzero(end - start >= MIN_LENGTH)
+    once = runs_across(coded, start[wide], middle[wide], end[wide])
     once = once[np.lexsort((once[:, 3], once[:, 2], once[:, 1], once[:, 0]))]
     once = once[np.any(np.diff(once[:, :3], axis=0, prepend=-1), axis=1)]
 
     # Every place of a symbol has the runs found at its first one.
     count = np.bincount(wide[once[:, 0]], minlength=len(first))
-    begin = np.cumsum(count) - count
     times = count[which]
-    entry = np.repeat(begin[which], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    entry = np.arange(times.sum()) + np.repeat((np.cumsum(count) - count)[which] - np.cumsum(times) + times, times)
     shift = np.repeat(symbols.start - symbols.start[first[which]], times)
     runs = longest(np.stack([once[entry, 1] + shift, once[entry, 2] + shift, once[entry, 3]], axis=1))
-    start = place[runs[:, 0]]
-    return sorted(map(Run, start.tolist(), (runs[:, 1] - runs[:, 0]).tolist(), runs[:, 2].tolist()),
-                  key=lambda run: (run.start, run.period))
+    runs = np.stack([back[runs[:, 0]], runs[:, 1] - runs[:, 0], runs[:, 2]], axis=1)
+    return runs[np.lexsort((runs[:, 2], runs[:, 0]))]
 
 
-def first_periods(words: list, runs: list[Run]) -> list:
-    """The words without those that only repeat a run's first period."""
-    change = np.zeros(len(words) + 1, np.int64)
-    for start, length, period in runs:
-        change[start + period] += 1
-        change[start + length] -= 1
-    return [words[k] for k in np.flatnonzero(np.cumsum(change)[:-1] == 0)]
+def repeated_words(size: int, runs: np.ndarray) -> np.ndarray:
+    """True for the words that only repeat the first period of a run."""
+    change = np.zeros(size + 1, np.int64)
+    np.add.at(change, runs[:, 0] + runs[:, 2], 1)
+    np.add.at(change, runs[:, 0] + runs[:, 1], -1)
+    return np.cumsum(change)[:-1] > 0
 
 
-RUNS = pa.list_(pa.struct([(name, pa.int64()) for name in Run._fields]))
+RUNS = pa.list_(pa.struct([(name, pa.int64()) for name in ("start", "length", "period")]))
 
 
 def collapse_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -209,10 +213,20 @@ def collapse_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, kept = [], []
-            for text in utf8(batch.column(1)):
-                words = (text or b"").split()
-                found.append(find_runs(words))
-                kept.append(b" ".join(first_periods(words, found[-1]) if found[-1] else words))
+            for block in text_blocks(batch.column(1)):
+                starts, ends, owner = words(block)
+                runs = find_runs(span_hashes(prefix_sums(block.data), starts, ends), owner)
+                repeated = repeated_words(len(starts), runs)
+                first = np.searchsorted(owner, np.arange(len(block) + 1))
+                cut = np.searchsorted(runs[:, 0], first)
+                runs[:, 0] -= first[owner[runs[:, 0]]]
+                text = block.data.tobytes()
+                for k in range(len(block)):
+                    held = text[block.offsets[k]:block.offsets[k + 1]].split()
+                    if cut[k] < cut[k + 1]:
+                        held = [held[i] for i in np.flatnonzero(~repeated[first[k]:first[k + 1]])]
+                    found.append(list(map(tuple, runs[cut[k]:cut[k + 1]].tolist())))
+                    kept.append(b" ".join(held))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(found, RUNS), pa.array(kept, pa.binary()).cast(pa.string())],
                 ["id", "runs", "text"])
@@ -235,7 +249,8 @@ def run_digests(collapsed: DataFrame) -> DataFrame:
         later = F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["period"] - b["period"])
         return F.when(gain != 0, -F.signum(gain)).otherwise(F.signum(later)).cast("int")
 
-    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]),
+                                                     F.lit("\n")))
     top = F.get(F.array_sort("runs", order), F.lit(0))
     return collapsed.withColumn("top", top).select(
         "id", F.size("runs").cast("long").alias("n_runs"), "top.*",

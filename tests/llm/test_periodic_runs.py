@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 from hashlib import sha256
 
-from sheetcraft.llm.periodic_runs import collapse_runs, find_runs, first_periods, run_digests
+import numpy as np
+
+from sheetcraft.llm.periodic_runs import collapse_runs, find_runs, repeated_words, run_digests
 from tests.llm.samples import ODD_TEXTS, odd_documents
 
 
@@ -23,24 +25,35 @@ def plain_runs(words: list) -> list[tuple[int, int, int]]:
     return sorted(((a, b - a, q) for (a, b), q in smallest.items()), key=lambda run: (run[0], run[2]))
 
 
+def coded(texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
+    numbers = {word: k for k, word in enumerate({word for text in texts for word in text})}
+    owner = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
+    return np.array([numbers[word] for text in texts for word in text], np.uint64), owner
+
+
 def test_runs_equal_a_search_of_every_period():
     rng = random.Random(5)
-    for _ in range(1500):
-        words = [rng.randrange(rng.choice([1, 2, 3, 50])) for _ in range(rng.randint(0, 150))]
-        for _ in range(rng.randint(0, 4)):
-            start, period, length = (rng.randint(0, max(len(words) // part, 1)) for part in (1, 4, 1))
-            repeated = words[start:start + period] * (length + 1)
-            words[start:start + length] = repeated[:length]
-        runs = find_runs(words)
-        assert runs == plain_runs(words), words
-        dropped = {k for start, length, period in runs for k in range(start + period, start + length)}
-        assert first_periods(words, runs) == [word for k, word in enumerate(words) if k not in dropped]
+    for _ in range(500):
+        texts, wanted, dropped, before = [], [], set(), 0
+        for _ in range(rng.randint(1, 6)):
+            words = [rng.randrange(rng.choice([1, 2, 3, 50])) for _ in range(rng.randint(0, 150))]
+            for _ in range(rng.randint(0, 4)):
+                start, period, length = (rng.randint(0, max(len(words) // part, 1)) for part in (1, 4, 1))
+                repeated = words[start:start + period] * (length + 1)
+                words[start:start + length] = repeated[:length]
+            texts.append(words)
+            wanted += [(before + start, length, period) for start, length, period in plain_runs(words)]
+            before += len(words)
+        runs = find_runs(*coded(texts))
+        assert list(map(tuple, runs.tolist())) == wanted, texts
+        dropped = {k for start, length, period in wanted for k in range(start + period, start + length)}
+        assert set(np.flatnonzero(repeated_words(before, runs))) == dropped
 
 
 def test_long_periods():
     page = [f"w{k}" for k in range(3000)]
-    assert find_runs(["x", *page * 4, "y"]) == [(1, 12_000, 3000)]
-    assert find_runs(page * 2) == []
+    assert find_runs(*coded([page, ["x", *page * 4, "y"]])).tolist() == [[3001, 12_000, 3000]]
+    assert find_runs(*coded([page * 2, page * 2])).tolist() == []
 
 
 def test_digests(spark):
