@@ -41,10 +41,11 @@ IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"://[^\s/@:]+(?::[^\s/@]*)?@[A-Za-z0-9.-]+")
-ACCOUNT = re.compile(r"\W{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b")
-SECRET = re.compile(r"""["']?\s{0,2}[=:]\s{0,2}["']?([A-Za-z0-9_+/.=-]{16,})""")
+#: Between a cue and its value may stand the rest of the cue's word and, for accounts, a few more words.
+ACCOUNT = re.compile(r"[\w-]{0,12}(?: [a-z]{1,10}\b){0,3}\W{0,3}\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b")
+SECRET = re.compile(r"""[\w-]{0,12}["']?\s{0,2}[=:]\s{0,2}["']?([A-Za-z0-9_+/.=-]{16,})""")
 ACCOUNT_CUES = ("iban", "account", "konto", "cuenta", "compte")
-SECRET_CUES = ("token", "password", "passwd", "secret", "apikey", "api_key", "access_key")
+SECRET_CUES = ("token", "password", "passwd", "secret", "apikey", "api_key", "api-key", "access_key")
 
 Span = tuple[int, int]
 
@@ -98,7 +99,8 @@ def find_personal_data(text: str | None) -> dict[str, list[Span]]:
                     spans["card"].append(match.span())
             if end >= tried["ip"] and (match := IP.match(text, end)):
                 tried["ip"] = match.end()
-                if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+                parts = [part.lstrip("0") or "0" for part in match[0].split(".")]
+                if all(len(part) <= 3 and int(part) <= 255 for part in parts):
                     spans["ip"].append(match.span())
         elif anchor == "at":
             start = end

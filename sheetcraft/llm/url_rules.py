@@ -45,29 +45,55 @@ def rule_of(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> Co
         for verdict, name, start in ordered))
 
 
+def without_dots(path: Column) -> Column:
+    """The path after following its ``.`` and ``..`` parts."""
+    def follow(kept: Column, part: Column) -> Column:
+        up = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+        return F.when(part == "..", up).when(part == ".", kept).otherwise(F.concat(kept, F.array(part)))
+
+    parts = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), follow)
+    return F.when(path.contains("/."), F.array_join(parts, "/")).otherwise(path)
+
+
 def node_of(url: Column) -> Column:
-    """A number for the page behind a url: scheme, fragment and a leading ``www.`` make no difference."""
+    """A number for the page behind a url; null for a null url or one without a scheme, which names no page.
+
+    Scheme, fragment, a leading ``www.`` and a closing slash make no difference.
+    """
     query = F.regexp_extract(url, r"\?([^#]*)", 1)
-    return F.xxhash64(F.regexp_replace(host_of(url), r"^www\.", ""), F.regexp_replace(path_of(url), "/$", ""), query)
+    page = F.xxhash64(F.regexp_replace(host_of(url), r"^www\.", ""),
+                      F.regexp_replace(without_dots(path_of(url)), "/$", ""), query)
+    return F.when(url.contains("://"), page)
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """The whole url that a link target on the page ``url`` means; null if it is no web address (``mailto:``)."""
+    target = F.regexp_replace(target, "(?i)&(amp|#38|#x26);", "&")
+    site = F.regexp_extract(url, "^([^:/?#]+://[^/?#]*)", 1)
+    folder = F.regexp_extract(path_of(url), "^(.*/)", 1)
+    return (F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+            .when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
+            .when(target.startswith("//"), F.concat(F.regexp_extract(url, "^([^:/?#]+:)", 1), target))
+            .when(target.startswith("/"), F.concat(site, target))
+            .when(target.startswith("?"), F.concat(site, path_of(url), target))
+            .when(target.startswith("#"), url)
+            .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), target)))
 
 
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``(url, target)`` of every canonical link and redirect that a page declares."""
+    """``(url, target)`` of every canonical link and redirect that a page declares, with whole target urls."""
     url, html = F.col(url_col), F.col(html_col)
     targets = F.explode(F.array(F.regexp_extract(html, CANONICAL, 1), F.regexp_extract(html, REFRESH, 1)))
-    links = pages.select(url.alias("url"), targets.alias("target")).where("target != '' and url is not null")
-    site = F.regexp_extract("url", "^([^:/?#]+://[^/?#]*)", 1)
-    whole = (F.when(F.col("target").startswith("//"), F.concat(F.regexp_extract("url", "^([^:/?#]+:)", 1), "target"))
-             .when(F.col("target").startswith("/"), F.concat(site, "target")).otherwise(F.col("target")))
-    return links.select("url", whole.alias("target")).where(F.col("target").contains("://"))
+    links = pages.where(url.contains("://")).select(url.alias("url"), targets.alias("target")).where("target != ''")
+    return links.select("url", resolved(F.col("target"), F.col("url")).alias("target")).dropna()
 
 
 def judge(pages: DataFrame, links: DataFrame, rules: list[tuple[str, str, str]], id_col: str = "page_id",
           url_col: str = "url") -> DataFrame:
     """``(id, host, path, rule, verdict)`` of every row; ``links`` has columns ``url`` and ``target``.
 
-    Repeated rows and ids stay.  A page with a null url has no rule and no
-    alias and is allowed.
+    Repeated rows and ids stay.  A page whose url is null or has no scheme has
+    no rule and no alias and is allowed.
     """
     scratch = Scratch(pages.sparkSession, "urls")
     links = scratch.keep(links.distinct(), "links")

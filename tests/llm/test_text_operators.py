@@ -54,6 +54,24 @@ def test_masking_replaces_every_kind():
     assert personal_data.masked("nothing here") == "nothing here" and personal_data.masked(None) is None
 
 
+def test_address_parts_of_any_length():
+    zeros = "0" * 5000
+    found = personal_data.find_personal_data(f"{zeros}1.0.{zeros}.7 and {'9' * 5000}.1.1.1")
+    assert found["ip"] == [(0, len(zeros) * 2 + 6)]
+
+
+@pytest.mark.parametrize("text, kind, value", [
+    # Made-up accounts and credentials.
+    ("account number: DE89 3704 0044 0532 0130 00", "account", "DE89 3704 0044 0532 0130 00"),
+    ("Kontonummer: DE89370400440532013000", "account", "DE89370400440532013000"),
+    ("SECRET_KEY=f3ef4d6b2755a36d7d9c", "secret", "f3ef4d6b2755a36d7d9c"),
+    ("api-key: 'f3ef4d6b2755a36d7d9c'", "secret", "f3ef4d6b2755a36d7d9c"),
+    ("account number: DE88 3704 0044 0532 0130 00", "account", None)])
+def test_values_after_longer_cues(text, kind, value):
+    found = [text[start:end] for start, end in personal_data.find_personal_data(text)[kind]]
+    assert found == ([value] if value else [])
+
+
 def test_line_counts():
     texts = [*ODD_TEXTS[:8], "a b c\na b c\n\n a b c\nx #|$", "é é é é é\r\nwörd\tword"]
     for text, block in ((t, b) for t in texts for b in text_blocks(pa.array([t], pa.string()))):
