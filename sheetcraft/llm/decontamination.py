@@ -23,15 +23,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sheetcraft.llm.blocks import PLAIN, Block, mixed, plain_block, text_blocks, text_of
+from sheetcraft.llm.blocks import Block, mixed, plain_block, prefix_sums, span_hashes, text_blocks, text_of
 from sheetcraft.plans.tables import read_table
 
 Q = 12
 #: Length of a segment and its edit budget; shorter segments get a budget in proportion.
 SEGMENT = 80
 MAX_EDITS = 5
-#: Items shorter than this are too common to show a leak and are not searched.
-MIN_ITEM = 2 * Q
+#: Items without a single q-gram are too common to show a leak and are not searched.
+MIN_ITEM = Q
 BLOCK_CHARS = 4_000_000
 BAND = MAX_EDITS + 1
 
@@ -70,15 +70,37 @@ def q_grams(data: np.ndarray) -> np.ndarray:
 
 
 PRESENT_BITS = 22
+#: Longest part of a text that a segment can match.
+REACH = SEGMENT + MAX_EDITS
+
+
+def plain_item(text: str | None) -> np.ndarray:
+    """The item's bytes in the form in which texts are searched, without spaces around it."""
+    plain = [plain_block(block).data for block in text_blocks(pc.utf8_lower(pa.array([text], pa.string())))]
+    return np.frombuffer(plain[0].tobytes().strip(b" "), np.uint8)
+
+
+def in_new_passages(block: Block) -> np.ndarray:
+    """False for bytes whose every surrounding passage of ``REACH`` bytes stood in the text before.
+
+    What a repeated passage holds was found at its first place.
+    """
+    starts = np.arange(len(block.data))
+    owner = text_of(starts, block.offsets)
+    ends = np.minimum(starts + REACH, block.offsets[owner + 1])
+    passages = mixed(span_hashes(prefix_sums(block.data), starts, ends) + owner.astype(np.uint64))
+    new = np.zeros(len(starts) + REACH, np.int64)
+    new[REACH + np.unique(passages, return_index=True)[1]] = 1
+    upto = np.cumsum(new)
+    return upto[REACH:] > upto[:-REACH]
 
 
 def index_segments(items: list[tuple[object, str]]) -> SegmentIndex:
     names, owner, texts = [], [], []
     for name, text in items:
-        plain = np.frombuffer(" ".join((text or "").lower().split()).encode(), np.uint8)
+        plain = plain_item(text)
         if len(plain) < MIN_ITEM:
             continue
-        plain = PLAIN[plain]
         for start in sorted({*range(0, len(plain) - SEGMENT, SEGMENT // 2), max(len(plain) - SEGMENT, 0)}):
             texts.append(plain[start:start + SEGMENT])
             owner.append(len(names))
@@ -100,14 +122,18 @@ def shared_bands(block: Block, index: SegmentIndex) -> np.ndarray:
     owner = text_of(at, block.offsets)
     at = at[at + Q <= block.offsets[owner + 1]]
     low, high = (np.searchsorted(index.grams, grams[at], side) for side in ("left", "right"))
+    if (high - low).sum() > len(block.data):
+        new = in_new_passages(block)[at]
+        at, low, high = at[new], low[new], high[new]
     count = high - low
     entry = np.repeat(low - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
     at = np.repeat(at, count)
-    segment = index.segment[entry]
-    band = (at - index.place[entry]) // BAND
-    rows = np.stack([text_of(at, block.offsets), segment, band], axis=1)
-    rows = np.concatenate([rows, rows - [0, 0, 1]])
-    rows, shared = np.unique(rows, axis=0, return_counts=True)
+    bands = len(block.data) // BAND + SEGMENT
+    band = (at - index.place[entry]) // BAND + SEGMENT  # a segment may begin before its text
+    keys = (text_of(at, block.offsets) * len(index.texts) + index.segment[entry]) * (bands + 1) + band
+    keys, shared = np.unique(np.concatenate([keys, keys - 1]), return_counts=True)
+    owner, band = np.divmod(keys, bands + 1)
+    rows = np.stack([*np.divmod(owner, max(len(index.texts), 1)), band - SEGMENT], axis=1)
     return rows[shared >= index.needed[rows[:, 1]]] if len(rows) else rows
 
 
