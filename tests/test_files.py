@@ -283,3 +283,25 @@ def test_workbook_export_with_index(spark, sf001):
     rows = sorted(xlsx.read_workbooks(spark, out).collect(), key=lambda r: r.row_index)
     assert rows[0].cells[:2] == [None, "line_id"] or rows[0].cells[1] == "line_id"
     assert [r.cells[0] for r in rows[1:4]] == ["0", "1", "2"]
+
+
+@pytest.mark.parametrize("encoding", ["utf-8", "gbk"])
+@pytest.mark.parametrize("orient", ["records", "columns", "index", "values"])
+def test_default_json_reads_back_equal(spark, sf001, orient, encoding):
+    ledger = read_table(spark, sf001, "ledger_entries").limit(300)
+    # Made-up texts with line breaks, quotes and characters that GBK lacks.
+    odd = spark.createDataFrame([(-1, "a\nb {", ' "x" ', "🙂 é"), (-2, "[", "", None)], "entry_id long, book string, "
+                                "status string, memo string")
+    rows = ledger.unionByName(odd, allowMissingColumns=True)
+    out = run_dir(spark, f"json_{orient}_{encoding}")
+    io.write_json(rows, out, orient, label="entry_id", encoding=encoding, shard_rows=100).collect()
+    same_rows(io.read_json(spark, out, orient, rows.schema, encoding), rows)
+
+
+def test_workbook_append_takes_gbk(spark, tmp_path):
+    from sheetcraft.sources import tablesets, workbooks
+    (tmp_path / "客户.csv").write_text("客户,数量\n张三,5\n", encoding="gbk")
+    root = run_dir(spark, "append_gbk")
+    assert workbooks.workbook_append(spark, root, "file", str(tmp_path / "客户.csv")) == ["客户"]
+    member = tablesets.read_set(spark, root)["客户"]
+    assert [row.asDict() for row in member.collect()] == [{"客户": "张三", "数量": 5}]
