@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetcraft.functions.dates import parse_by_format
+from sheetcraft.functions.dates import parse_by_format, serial_date
 from sheetcraft.functions.numbers import parse_number
 from sheetcraft.sources import xlsx
 from sheetcraft.sources.files import NA_TOKENS
@@ -25,16 +25,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 READ, DAMAGED = "read", "damaged"
 DECODED_SCHEMA = ("file_id bigint, status string, row_index bigint, cells array<string>, numeric array<boolean>, "
-                  "from_1904 boolean")
+                  "from_1904 boolean, kinds string")
 
 # Header label, column and type of each field of a report.
 REPORT_FIELDS = (("日期", "order_date", "date"), ("单号", "order_no", "text"), ("客户", "customer", "text"),
                  ("产品编码", "product_code", "text"), ("数量", "quantity", "whole"), ("单价", "unit_price", "number"),
                  ("金额", "amount", "number"), ("备注", "remark", "text"))
 
-# The last day serial that spreadsheets accept, 9999-12-31.
-LAST_SERIAL = 2_958_465
-
 
 def _csv_rows(content: bytes):
     try:
@@ -43,7 +40,7 @@ def _csv_rows(content: bytes):
         text = content.decode("gbk")
     csv.field_size_limit(sys.maxsize)
     for i, cells in enumerate(csv.reader(io.StringIO(text, newline=""))):
-        yield i, [c or None for c in cells], [False] * len(cells), False
+        yield i, [c or None for c in cells], [False] * len(cells), False, "t" * len(cells)
 
 
 def _file_rows(name: str, content: bytes):
@@ -51,7 +48,7 @@ def _file_rows(name: str, content: bytes):
         yield from _csv_rows(content)
     else:
         for row in xlsx.decode_workbook(content, first_only=True):
-            yield row.row_index, [c or None for c in row.cells], row.numeric, row.from_1904
+            yield row.row_index, [c or None for c in row.cells], row.numeric, row.from_1904, row.kinds
 
 
 def decode_reports(files: DataFrame) -> DataFrame:
@@ -62,34 +59,21 @@ def decode_reports(files: DataFrame) -> DataFrame:
             for file_id, name, content in zip(batch["file_id"], batch["file_name"], batch["content"]):
                 status = READ
                 try:
-                    for row_index, cells, numeric, from_1904 in _file_rows(name, content):
+                    for row_index, cells, *about in _file_rows(name, content):
                         if any(c is not None for c in cells):
-                            yield file_id, None, row_index, cells, numeric, from_1904
+                            yield file_id, None, row_index, cells, *about
                 except (csv.Error, *xlsx.DAMAGED):
                     status = DAMAGED
-                yield file_id, status, None, None, None, None
+                yield file_id, status, None, None, None, None, None
 
     def decode(batches):
-        for frame in xlsx.in_chunks(rows(batches), ["file_id", "status", "row_index", "cells", "numeric", "from_1904"]):
+        names = ["file_id", "status", "row_index", "cells", "numeric", "from_1904", "kinds"]
+        for frame in xlsx.in_chunks(rows(batches), names):
             yield frame.astype({"row_index": "Int64"})
 
     return files.select("file_id", "file_name", "content").mapInPandas(decode, DECODED_SCHEMA)
 
 
-def serial_date(serial: Column, from_1904: Column) -> Column:
-    """A spreadsheet day serial as ``timestamp_ntz``.
-
-    The 1900 system counts a 29 February 1900 that never was, so serials
-    from 60 on are one day ahead.
-    """
-    days = F.floor(serial).cast("int")
-    first = F.when(from_1904, F.lit("1904-01-01")).when(days < 60, F.lit("1899-12-31")).otherwise(F.lit("1899-12-30"))
-    seconds = F.round((serial - days) * 86_400).cast("decimal(18,6)")
-    zero = F.lit(0)
-    return F.when(serial.between(0, LAST_SERIAL),
-                  F.date_add(first.cast("date"), days).cast("timestamp_ntz") + F.make_dt_interval(zero, zero, zero, seconds))
-
-
 def _typed(text: Column, is_number: Column, kind: str) -> Column:
     if kind == "date":
         typed_in = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), parse_by_format(text, "%Y-%m-%d"))

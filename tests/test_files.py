@@ -175,7 +175,7 @@ def test_workbook_folder_reads(spark, sf001):
     assert catalogue == [("a.xlsx", 0, "明细"), ("a.xlsx", 1, "退货"), ("lines.xlsx", 0, "Sheet1")]
     back = workbooks.read_excel(spark, folder, pattern="lines.xlsx")
     assert back.columns == ["line_id", "region"]
-    want = sorted((str(r.line_id), r.region) for r in lines.filter("line_id < 200").collect())
+    want = sorted((r.line_id, r.region) for r in lines.filter("line_id < 200").collect())
     assert sorted((r.line_id, r.region) for r in back.collect()) == want
     batch = workbooks.batch_read_excel(spark, folder)
     files_read = {r["文件名"]: r["行数"] for r in batch.file_list.collect()}
