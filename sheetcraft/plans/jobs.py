@@ -185,14 +185,15 @@ def copy_sheet_to_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copy_sheet_between_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the detail sheets of the stored workbooks into another set under
-    the same name, then again under a fresh name.  Returns the manifest."""
+    """Copy the detail sheet of a stored set of sheets into another set under
+    its own name, then again under a fresh one.  Returns the manifest."""
     rows = read_table(spark, data_dir, "sheet_rows")
-    detail = sh.read_sheet(rows, "明细")
     root = run_dir(spark, "copy_between")
-    tablesets.write_member(root, "明细", detail, "replace")
-    tablesets.write_member(root, "明细", detail, "new")
-    return tablesets.manifest(spark, root)
+    source, target = f"{root}/source", f"{root}/target"
+    tablesets.write_set(source, {name: sh.read_sheet(rows, name) for name in ("明细", "退货")})
+    tablesets.copy_member(spark, source, "明细", target)
+    tablesets.copy_member(spark, source, "明细", target, if_exists="new")
+    return tablesets.manifest(spark, target)
 
 
 def consolidation_names(files: DataFrame, rows: DataFrame) -> DataFrame:

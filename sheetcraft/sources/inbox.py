@@ -105,3 +105,38 @@ def report_manifest(decoded: DataFrame) -> DataFrame:
     """Every file with its status and number of data rows."""
     return decoded.groupBy("file_id").agg(F.max("status").alias("status"),
                                           F.count_if(F.col("row_index") > 0).alias("row_count"))
+
+
+def decode_sheets(files: DataFrame) -> DataFrame:
+    """Every row of every tab of the files (``file_id``, ``file_name``,
+    ``content``), as ``(file_id, sheet_index, sheet_name, row_index, cells)``.
+
+    A CSV file is one sheet without a name.  A workbook that breaks off behind
+    its first tab gives that tab alone.  Each file also has a row that carries
+    only its ``status``: ``read``, ``first`` or ``damaged``.
+    """
+    def sheets(name, content, first_only):
+        if name.lower().endswith(".csv"):
+            return [(0, None, i, cells) for i, cells, *_ in _csv_rows(content)]
+        return [(row.sheet_index, row.sheet_name, row.row_index, row.cells)
+                for row in xlsx.decode_workbook(content, first_only)]
+
+    def rows(batches):
+        for batch in batches:
+            for file_id, name, content in zip(batch["file_id"], batch["file_name"], batch["content"]):
+                for status, first_only in ((READ, False), ("first", True), (DAMAGED, None)):
+                    try:
+                        found = [] if first_only is None else sheets(name, content, first_only)
+                        break
+                    except (csv.Error, *xlsx.DAMAGED):
+                        continue
+                yield file_id, status, None, None, None, None
+                yield from ((file_id, None, *row) for row in found)
+
+    def decode(batches):
+        names = ["file_id", "status", "sheet_index", "sheet_name", "row_index", "cells"]
+        for frame in xlsx.in_chunks(rows(batches), names):
+            yield frame.astype({"row_index": "Int64", "sheet_index": "Int32"})
+
+    return files.select("file_id", "file_name", "content").mapInPandas(
+        decode, "file_id bigint, status string, sheet_index int, sheet_name string, row_index bigint, cells array<string>")

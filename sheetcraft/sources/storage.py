@@ -57,10 +57,11 @@ def exists(path: str) -> bool:
     return filesystem.get_file_info(inner).type != pafs.FileType.NotFound
 
 
-def read_text(path: str, encoding: str = "utf-8") -> str:
+def folders(path: str) -> list[str]:
+    """Names of the folders in a folder, sorted; none if it does not exist."""
     filesystem, inner = resolve(path)
-    with filesystem.open_input_stream(inner) as fh:
-        return fh.read().decode(encoding)
+    found = filesystem.get_file_info(pafs.FileSelector(inner, allow_not_found=True))
+    return sorted(f.base_name for f in found if f.type == pafs.FileType.Directory)
 
 
 BUFFER_BYTES = 1 << 20
@@ -109,12 +110,6 @@ class AtomicFile:
         self.filesystem.move(self.tmp, self.final)
 
 
-def write_text(path: str, text: str, encoding: str = "utf-8") -> None:
-    out = AtomicFile(path)
-    out.write(text.encode(encoding))
-    out.close()
-
-
 class TextFile:
     """Text written through an incremental encoder into an :class:`AtomicFile`,
     so a byte-order mark (``utf-16``, ``utf-8-sig``) is written exactly once,

@@ -1,29 +1,26 @@
 """Table sets: named tables stored together, and how their members are named.
 
-A table set is the distributed form of a workbook: an ordered catalogue of
-member names, each member one or more Parquet part folders under one root::
-
-    <root>/_members.json       [{"name": "明细", "parts": ["part-…"]}, ...]
-    <root>/<member>/part-…/*.parquet
-
-Writing a member is one distributed write; reading the set gives lazy scans.
+A table set is the distributed form of a workbook: a database in Spark's
+catalogue whose tables are the members, stored under one root folder.  Spark's
+writer creates, replaces and extends them; reading the set gives lazy scans.
 Member names follow workbook rules: at most 31 characters, unique, and on a
 clash the first free of ``name``, ``name_1``, ``name_2``, ...
 """
 
 from __future__ import annotations
 
-import json
+import hashlib
 import re
 import sys
 import urllib.parse
-import uuid
+from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetcraft.functions.naming import col, quote
 from sheetcraft.operators.ordering import with_position
 from sheetcraft.sources import storage
 
@@ -32,7 +29,6 @@ from sheetcraft.sources import storage
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_NAME = 31
-MEMBERS_FILE = "_members.json"
 
 
 # ---------------------------------------------------------------- naming
@@ -155,9 +151,10 @@ def gather_sheet_names(sheets: DataFrame) -> DataFrame:
     return named
 
 
-def member_names(sheets: DataFrame, csv_files: DataFrame | None = None) -> DataFrame:
+def member_names(sheets: DataFrame, csv_files: DataFrame | None = None, base_file: Column | None = None) -> DataFrame:
     """Names in one set for every sheet and then every CSV file, by the
-    sequential rule, whatever names clash.
+    sequential rule, whatever names clash.  ``base_file`` is the id of the
+    base, by default the lowest among the sheets.
 
     ``sheets`` is as for :func:`gather_sheet_names`; ``csv_files`` has
     file_id and file_name.  In order of (file_id, sheet_index), CSV files
@@ -172,7 +169,7 @@ def member_names(sheets: DataFrame, csv_files: DataFrame | None = None) -> DataF
     other families; they are settled again until no sheet moves.  Every
     repetition fixes at least the next sheet in order that was wrong.
     """
-    base_file = sheets.select(F.min("file_id")).scalar()
+    base_file = sheets.select(F.min("file_id")).scalar() if base_file is None else base_file
     stem = F.coalesce(_stem("file_name"), F.lit(""))
     second = F.substring(F.concat(stem, F.lit("_"), F.col("sheet_name")), 1, MAX_NAME)
     members = sheets.select(F.lit(0).alias("kind"), "file_id", "sheet_index",
@@ -257,7 +254,6 @@ def sheet_copy(rows: DataFrame, filter_query: str | None = None, column_mapping=
     rows with no value at all) or ``columns`` (map sources, by name or
     zero-based position, to target names; unknown sources are skipped)."""
     from sheetcraft.operators.text import trim_whitespace
-    from sheetcraft.functions.naming import col
     out = rows
     if strip_whitespace:
         out = trim_whitespace(out)
@@ -292,41 +288,39 @@ def copy_into(root: str, member: str, df: DataFrame, write_mode: str = "overwrit
 
 
 # ---------------------------------------------------------------- storage
-#
-# The catalogue ``_members.json`` lists members in order, each with the part
-# folders that hold its rows.  Writes never touch existing folders: a
-# replacement or an append writes a new part folder and then swaps the
-# catalogue in one atomic move, so a failed job leaves the previous set
-# intact and readers never see half-written members.
-
-def member_dir(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{urllib.parse.quote(name, safe='')}"
-
 
-def _catalogue(root: str) -> list[dict]:
-    path = storage.join(root, MEMBERS_FILE)
-    if not storage.exists(path):
-        return []
-    return json.loads(storage.read_text(path))
+def _database(root: str) -> str:
+    """The set's database in Spark's catalogue.
 
-
-def _save_catalogue(root: str, entries: list[dict]) -> None:
-    storage.make_dirs(root)
-    storage.write_text(storage.join(root, MEMBERS_FILE), json.dumps(entries, ensure_ascii=False))
+    On first use in a session it is created, and members that an earlier
+    session left under ``root`` become its tables again.
+    """
+    spark, root = SparkSession.active(), root.rstrip("/")
+    name = "set_" + hashlib.sha256(root.encode()).hexdigest()[:24]
+    if not spark.catalog.databaseExists(name):
+        spark.sql(f"CREATE DATABASE {name} LOCATION {_literal(root)}")
+        for folder in storage.folders(root):
+            position, _, member = folder.partition("-")
+            if position.isdigit():
+                spark.catalog.createTable(f"{name}.m{position}", storage.join(root, folder), "parquet",
+                                          description=urllib.parse.unquote(member))
+    return name
 
 
-def read_members(root: str) -> list[str]:
-    return [entry["name"] for entry in _catalogue(root)]
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _write_members(root: str, names: list[str]) -> None:
-    _save_catalogue(root, [e for e in _catalogue(root) if e["name"] in names])
+def _tables(root: str) -> dict[str, str]:
+    """Member names in order, with the table that holds each."""
+    database = _database(root)
+    found = sorted((int(t.name[1:]), t.description, f"{database}.{t.name}")
+                   for t in SparkSession.active().catalog.listTables(database) if not t.isTemporary)
+    return {member: table for _, member, table in found}
 
 
-def _new_part(root: str, name: str, df: DataFrame) -> str:
-    part = f"part-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(f"{member_dir(root, name)}/{part}")
-    return part
+def read_members(root: str) -> list[str]:
+    return list(_tables(root))
 
 
 def free_name(name: str, taken) -> str:
@@ -341,67 +335,118 @@ def write_member(root: str, name: str, df: DataFrame, if_exists: str = "replace"
     ``if_exists``: replace the member, add it under a new free name, or
     fail.  Returns the member name used.
     """
-    entries = _catalogue(root)
-    names = [e["name"] for e in entries]
+    tables = _tables(root)
     target = name[:MAX_NAME]
-    if target in names:
+    if target in tables:
         if if_exists == "error":
             raise FileExistsError(f"member {target!r} already exists in {root}")
         if if_exists == "new":
-            target = free_name(target, names)
+            target = free_name(name, tables)
         elif if_exists != "replace":
             raise ValueError(f"unknown if_exists {if_exists!r}")
-    part = _new_part(root, target, df)
-    if target in names:
-        entries = [dict(e, parts=[part]) if e["name"] == target else e for e in entries]
+    if target in tables:
+        df.write.mode("overwrite").option("path", _folder(root, tables[target], target)).saveAsTable(tables[target])
+        table = tables[target]
     else:
-        entries.append({"name": target, "parts": [part]})
-    _save_catalogue(root, entries)
+        last = max((int(table.rsplit(".m", 1)[1]) for table in tables.values()), default=-1)
+        table = f"{_database(root)}.m{last + 1:05d}"
+        df.write.option("path", _folder(root, table, target)).saveAsTable(table)
+    df.sparkSession.sql(f"COMMENT ON TABLE {table} IS {_literal(target)}")
     return target
 
 
+def _folder(root: str, table: str, member: str) -> str:
+    return storage.join(root, f"{table.rsplit('.m', 1)[1]}-{urllib.parse.quote(member, safe='')}")
+
+
 def append_member(root: str, name: str, df: DataFrame) -> str:
-    """Append rows to a member by column name, creating it if absent; the
-    rows go to a new part folder, nothing already written is rewritten."""
-    entries = _catalogue(root)
+    """Append rows to a member by column name, creating it if absent; columns
+    that either side lacks are missing there."""
     target = name[:MAX_NAME]
-    if target not in [e["name"] for e in entries]:
+    table = _tables(root).get(target)
+    if table is None:
         return write_member(root, target, df)
-    part = _new_part(root, target, df)
-    entries = [dict(e, parts=e["parts"] + [part]) if e["name"] == target else e for e in entries]
-    _save_catalogue(root, entries)
+    spark = df.sparkSession
+    known = spark.table(table).columns
+    added = [f"{quote(f.name)} {f.dataType.simpleString()}" for f in df.schema if f.name not in known]
+    if added:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(added)})")
+    aligned = [(col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+               for f in spark.table(table).schema]
+    df.select(*aligned).write.insertInto(table)
     return target
 
 
 def read_member(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One member: its parts stacked by column name."""
-    entry = next((e for e in _catalogue(root) if e["name"] == name), None)
-    if entry is None:
+    tables = _tables(root)
+    if name not in tables:
         raise KeyError(f"no member {name!r} in {root}")
-    frames = [spark.read.parquet(f"{member_dir(root, name)}/{part}") for part in entry["parts"]]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame, allowMissingColumns=True)
-    return out
+    return spark.table(tables[name])
 
 
 def read_set(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Members in order, as lazy scans."""
-    return {name: read_member(spark, root, name) for name in read_members(root)}
+    return {name: spark.table(table) for name, table in _tables(root).items()}
 
 
 def write_set(root: str, members: dict[str, DataFrame | None]) -> list[str]:
     """Write several tables as named members; absent (None) inputs are skipped."""
-    written = []
-    for name, df in members.items():
-        if df is not None:
-            written.append(write_member(root, name, df))
-    if not written:
-        _save_catalogue(root, _catalogue(root))
-    return written
+    _database(root)
+    return [write_member(root, name, df) for name, df in members.items() if df is not None]
+
+
+def copy_member(spark: SparkSession, source: str, name: str, target: str, new_name: str | None = None,
+                if_exists: str = "replace") -> str:
+    """Copy one member of the set at ``source`` into the set at ``target``, under its own or a given name."""
+    return write_member(target, new_name or name, read_member(spark, source, name), if_exists)
 
 
 def manifest(spark: SparkSession, root: str) -> DataFrame:
     """One row per member: position, name and row count."""
-    rows = [(i, name, read_member(spark, root, name).count()) for i, name in enumerate(read_members(root))]
+    rows = [(i, name, table.count()) for i, (name, table) in enumerate(read_set(spark, root).items())]
     return spark.createDataFrame(rows, "position int, member string, row_count bigint")
+
+
+def save_workbook(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write the whole set as one workbook file with a sheet for each member.
+
+    A member without rows keeps its sheet and header.  Rows become sheet XML on
+    all executors; one task puts the file together.  Returns ``(sheet, row_count)``.
+    """
+    from sheetcraft.sources.xlsx import SHEET_ROW_LIMIT, RowStreamWriter, row_xml
+    members = read_set(spark, root)
+    parts = []
+    for place, (name, table) in enumerate(members.items()):
+        numbered = table.withColumn("_at", F.monotonically_increasing_id())
+        placed = with_position(numbered, ["_at"], "_row")
+        parts.append(placed.select(F.lit(place).alias("sheet"), "_row", row_xml(placed, table.columns, F.col("_row") + 2)
+                                   .alias("xml")))
+    headers = [table.columns for table in members.values()]
+    names = list(members)
+
+    def write(batches):
+        writer, at, counts = None, -1, [0] * len(names)
+
+        def start_sheets(upto):
+            nonlocal writer, at
+            while at < upto:
+                at += 1
+                if writer is None:
+                    writer = RowStreamWriter(path, names[at])
+                else:
+                    writer.start_sheet(names[at])
+                writer.write_row(headers[at])
+
+        for batch in batches:
+            for sheet, xml in zip(batch["sheet"], batch["xml"]):
+                start_sheets(sheet)
+                if counts[sheet] + 1 >= SHEET_ROW_LIMIT:
+                    raise ValueError(f"{names[sheet]!r} has more rows than a sheet can hold")
+                writer.write_xml(xml)
+                counts[sheet] += 1
+        start_sheets(len(names) - 1)
+        writer.close()
+        yield pd.DataFrame({"sheet": names, "row_count": counts})
+
+    rows = reduce(DataFrame.unionAll, parts).repartition(1).sortWithinPartitions("sheet", "_row")
+    return rows.mapInPandas(write, "sheet string, row_count long")

@@ -305,3 +305,35 @@ def test_workbook_append_takes_gbk(spark, tmp_path):
     assert workbooks.workbook_append(spark, root, "file", str(tmp_path / "客户.csv")) == ["客户"]
     member = tablesets.read_set(spark, root)["客户"]
     assert [row.asDict() for row in member.collect()] == [{"客户": "张三", "数量": 5}]
+
+
+def test_workbook_set_from_a_base_file(spark, tmp_path):
+    from sheetcraft.sources import tablesets, workbooks
+    (tmp_path / "base.xlsx").write_bytes(_hand_made_workbook())
+    root = run_dir(spark, "created")
+    assert workbooks.workbook_create(spark, root, str(tmp_path / "base.xlsx")) == ["明细", "退货"]
+    assert tablesets.read_set(spark, root)["退货"].columns == ["45356"]
+    empty = run_dir(spark, "created_empty")
+    assert workbooks.workbook_create(spark, empty, str(tmp_path / "absent.xlsx")) == []
+    assert tablesets.copy_member(spark, root, "明细", empty) == "明细"
+    assert tablesets.copy_member(spark, root, "退货", empty, "明细", "new") == "明细_1"
+    assert tablesets.copy_member(spark, root, "退货", empty) == "退货"
+    with pytest.raises(KeyError):
+        tablesets.copy_member(spark, root, "absent", empty)
+
+    saved = tablesets.save_workbook(spark, empty, str(tmp_path / "saved.xlsx")).collect()
+    assert [tuple(row) for row in saved] == [("明细", 1), ("明细_1", 0), ("退货", 0)]
+    again = workbooks.read_all_sheets(spark, str(tmp_path), pattern="saved.xlsx")
+    assert {name: (table.columns, table.count()) for name, table in again.items()} == {
+        "明细": (["日期", "Unnamed: 1", "单号"], 1), "明细_1": (["45356"], 0), "退货": (["45356"], 0)}
+
+
+def test_sets_outlive_the_session_catalogue(spark, tmp_path):
+    import shutil
+    from sheetcraft.sources import tablesets
+    root = str(tmp_path / "first")
+    tablesets.write_set(root, {"b 'x'": spark.range(3), "a\\b": spark.range(2).toDF("数量 ")})
+    # Under another name the folder is as unknown to the catalogue as in a new session.
+    copied = shutil.copytree(root, tmp_path / "second")
+    assert {name: (table.columns, table.count()) for name, table in tablesets.read_set(spark, str(copied)).items()} == {
+        "b 'x'": (["id"], 3), "a\\b": (["数量 "], 2)}
