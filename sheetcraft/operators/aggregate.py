@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetcraft.functions.naming import as_list, col, require_columns
-from sheetcraft.operators.ordering import normalize_order
+from sheetcraft.operators.ordering import order_fields
 from sheetcraft.operators.quantiles import exact_quantiles
 
 AGG_FUNCTIONS = ("sum", "mean", "count", "min", "max", "median", "std", "var", "first", "last")
@@ -22,7 +22,8 @@ DECOMPOSABLE = ("sum", "count", "min", "max", "mean")
 
 
 def aggregate(name: str, c: Column, order=None) -> Column:
-    """One aggregate by its spreadsheet name."""
+    """One aggregate by its spreadsheet name; ``order`` has the fields of
+    :func:`sheetcraft.operators.ordering.order_fields`, for first and last."""
     if name == "sum":
         return F.coalesce(F.sum(c), F.lit(0))
     if name == "mean":
@@ -42,8 +43,7 @@ def aggregate(name: str, c: Column, order=None) -> Column:
     if name in ("first", "last"):
         if order is None:
             raise ValueError(f"{name!r} needs an explicit row order")
-        key = F.struct(*[col(n) for n, _ in normalize_order(order)])
-        ordering = F.when(c.isNotNull(), key)
+        ordering = F.when(c.isNotNull(), F.struct(*order))
         return F.min_by(c, ordering) if name == "first" else F.max_by(c, ordering)
     raise ValueError(f"unknown aggregate {name!r}; expected one of {AGG_FUNCTIONS}")
 
@@ -62,7 +62,8 @@ def group_by(df: DataFrame, group_columns, agg_column: str, agg_function: str =
     name = new_column or f"{agg_column}_{agg_function}"
     if agg_function == "median":
         return group_stats(df, keys, agg_column, ["median"], names=[name])
-    value = _typed_sum(df, agg_column) if agg_function == "sum" else aggregate(agg_function, col(agg_column), order)
+    value = _typed_sum(df, agg_column) if agg_function == "sum" else \
+        aggregate(agg_function, col(agg_column), order and order_fields(df, order))
     present = None
     for k in keys:
         present = col(k).isNotNull() if present is None else present & col(k).isNotNull()
@@ -84,7 +85,8 @@ def group_stats(df: DataFrame, group_columns, agg_column: str, functions, order=
     for k in keys:
         present = col(k).isNotNull() if present is None else present & col(k).isNotNull()
     base = df.filter(present) if present is not None else df
-    exprs = [(_typed_sum(df, agg_column) if f == "sum" else aggregate(f, col(agg_column), order)).alias(n)
+    exprs = [(_typed_sum(df, agg_column) if f == "sum" else
+              aggregate(f, col(agg_column), order and order_fields(df, order))).alias(n)
              for f, n in zip(funcs, names) if f != "median"]
     by = [col(k) for k in keys]
     grouped = base.groupBy(*by).agg(*exprs) if exprs else base.select(*by).distinct()
@@ -151,8 +153,13 @@ def pivot_table(df: DataFrame, index_columns, column_columns, value_column: str,
         labels = discover_labels(labelled.select("_label"))
     labels = [str(x) for x in labels]
     labelled = labelled.filter(F.col("_label").isin(labels))
-    agg = aggregate(agg_function, col(value_column)).alias("_v") if agg_function != "sum" \
-        else _typed_sum(base, value_column).alias("_v")
+    if agg_function == "median":
+        labelled = _cell_medians(labelled, index, value_column, margins)
+        if not margins:
+            agg = F.first("_v").alias("_v")
+    else:
+        agg = aggregate(agg_function, col(value_column)).alias("_v") if agg_function != "sum" \
+            else _typed_sum(base, value_column).alias("_v")
     fill = None if fill_value is None else F.lit(fill_value)
 
     def fill_cells(frame):
@@ -166,7 +173,9 @@ def pivot_table(df: DataFrame, index_columns, column_columns, value_column: str,
         return fill_cells(cells)
     key_cols = [*[col(k) for k in index], F.col("_label")]
     sets = [[*[col(k) for k in index], F.col("_label")], [*[col(k) for k in index]], [F.col("_label")], []]
-    if agg_function in DECOMPOSABLE:
+    if agg_function == "median":
+        keyed = labelled
+    elif agg_function in DECOMPOSABLE:
         # Aggregate rows to cells first; totals then merge cell partials, so
         # the grouping-set expansion runs over cells, not over every row.
         v = col(value_column)
@@ -198,22 +207,46 @@ def pivot_table(df: DataFrame, index_columns, column_columns, value_column: str,
     return out
 
 
+def _cell_medians(labelled: DataFrame, index: list[str], value_column: str, margins: bool) -> DataFrame:
+    """The median ``_v`` of every cell and, with ``margins``, of every total.
+
+    Each value counts for its cell and the totals above it; ranked value counts
+    give all medians at once, so no cell's values meet in one buffer.  Totals
+    have missing keys and the ``_gid`` that grouping sets would give them.
+    """
+    all_index = ((1 << len(index)) - 1) << 1
+
+    def cell(gid: int) -> Column:
+        keys = [F.when(F.lit(not gid & all_index), col(k)).alias(k) for k in index]
+        return F.struct(*keys, F.when(F.lit(not gid & 1), F.col("_label")).alias("_label"), F.lit(gid).alias("_gid"))
+
+    levels = [0, 1, all_index, all_index | 1] if margins else [0]
+    values = labelled.select(F.explode(F.array(*map(cell, levels))).alias("_cell"), col(value_column).alias("_value"))
+    medians = exact_quantiles(values, ["_cell"], "_value", [0.5], "_median")
+    return values.select("_cell").distinct().join(medians, "_cell", "left").select("_cell.*", F.col("_median")[0].alias("_v"))
+
+
 def cross_tab(df: DataFrame, row_column: str, col_column: str, value_column: str | None = None,
               agg_function: str = "count", normalize: str = "none", labels=None,
               margins_name: str | None = None) -> DataFrame:
     """Counts (or an aggregate of a value) by a row key and a column key.
 
     ``margins_name`` adds a column and a last row of totals under that name
-    to plain counts; they are summed from the counted cells.
+    to counts; they are summed from the counted cells.
 
     ``normalize`` divides counts by the grand total (``all``), the row total
     (``index``) or the column total (``columns``); gaps are 0.  Totals are
-    window sums over the already aggregated cells.
+    window sums over the already aggregated cells.  With ``margins_name`` the
+    totals are shares too; a column of totals that would all be 1 is left out
+    for ``index``, such a row for ``columns``.
     """
     from pyspark.sql import Window
     require_columns([row_column, col_column], df.columns)
-    if margins_name and (normalize != "none" or (value_column is not None and agg_function != "count")):
-        raise ValueError("totals are only defined for plain counts")
+    if margins_name and value_column is not None and agg_function != "count":
+        raise ValueError("totals are only defined for counts")
+    if margins_name and normalize != "none":
+        counts = cross_tab(df, row_column, col_column, labels=labels, margins_name=margins_name)
+        return _shares_with_totals(counts, row_column, normalize, margins_name)
     base = remove_null_keys(df, [row_column, col_column])
     if labels is None:
         labels = discover_labels(base.select(col(col_column).cast("string").alias("_label")))
@@ -236,6 +269,20 @@ def cross_tab(df: DataFrame, row_column: str, col_column: str, value_column: str
     return out
 
 
+def _shares_with_totals(counts: DataFrame, row_column: str, normalize: str, name: str) -> DataFrame:
+    """Counts with totals as shares of the row total, the column total or the grand total."""
+    labels = [c for c in counts.columns if c not in (row_column, name)]
+    is_total = col(row_column) == name
+    if normalize == "index":
+        whole, shown = dict.fromkeys(labels, col(name)), labels
+    else:
+        shown = [*labels, name]
+        totals = counts.agg(F.struct(*[F.max(col(c)).alias(f"_{i}") for i, c in enumerate(shown)])).scalar()
+        whole = {c: totals.getField(f"_{i if normalize == 'columns' else len(labels)}") for i, c in enumerate(shown)}
+    shares = counts.select(col(row_column), *[F.coalesce(F.try_divide(col(c), whole[c]), F.lit(0.0)).alias(c) for c in shown])
+    return shares.where(~is_total | col(row_column).isNull()) if normalize == "columns" else shares
+
+
 def _with_totals(counts: DataFrame, row_column: str, labels, name: str) -> DataFrame:
     """Add a column with each row's total and a row with each column's total."""
     totals = counts.agg(*[F.coalesce(F.sum(col(x)), F.lit(0)).alias(x) for x in labels])

@@ -5,20 +5,16 @@ tenth row".  A DataFrame has no order, so every operation here takes the
 order explicitly as a list of keys, each a column name or a
 ``(name, ascending)`` pair; missing values sort last.
 
-None of these operations sends all rows to one task.  Global positions come
-from order buckets: a sample of the sort keys, taken once, fixes bucket
-bounds as literals; a binary search over them tags every row with its
-bucket, the same in every pass over the data.  Rows are numbered within a
-bucket by a window partitioned by bucket, and the row counts of earlier
-buckets (one row per bucket) are broadcast back as offsets.  Keep-first and keep-last
+None of these operations sends all rows to one task.  Where positions matter,
+Spark deals the rows out in ranges of the order keys and each task sorts its
+range and writes it with row numbers; a position is the row's number plus the
+sizes of the ranges before (one row per range).  Keep-first and keep-last
 work through aggregation with map-side combine rather than windows, so a key
 holding a third of all rows is still combined in parallel.
 """
 
 from __future__ import annotations
 
-import json
-from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,145 +48,77 @@ def sort_exprs(order, reverse: bool = False) -> list[Column]:
     return out
 
 
-BUCKET = "_bucket"
-SAMPLE_PER_BUCKET = 64
-ROWS_PER_BUCKET = 4_000_000
+PART, ROW = "_part", "_row"
+#: ``monotonically_increasing_id`` counts rows in the lower bits and tasks above them.
+ROW_BITS = 33
 
 
-def _key_specs(order, reverse: bool):
-    return [(name, ascending != reverse, not reverse) for name, ascending in normalize_order(order)]
+def in_ranges(df: DataFrame, order, reverse: bool = False, parts: int | None = None) -> DataFrame:
+    """The rows in order, stored once, with the number of their range (``PART``)
+    and their place in it (``ROW``), both from 0.
 
-
-def _bucket_bounds(df: DataFrame, order, reverse: bool, buckets: int | None) -> list[tuple]:
-    """Bucket boundaries from a random sample of the sort keys, fixed as literals.
-
-    There are two buckets for each shuffle partition, and more once a bucket
-    would exceed ``ROWS_PER_BUCKET`` rows.  Every input split keeps the same
-    share of its rows, so the sample's size depends on the number of buckets
-    alone.  It only decides balance: all later uses of the bounds put a row in
-    the same bucket, so plans that read the data several times agree.  Equal
-    keys always share a bucket.
-    """
-    total = df.count()
-    if not buckets:
-        buckets = max(2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // ROWS_PER_BUCKET))
-    if buckets < 2 or not total:
-        return []
-    share = SAMPLE_PER_BUCKET * buckets / total
-    sample = df.select(*[col(n) for n, _ in normalize_order(order)])
-    if share < 1:
-        sample = sample.where(F.rand(7) < share)
-    rows = [tuple(r) for r in sample.orderBy(*sort_exprs(order, reverse)).collect()]
-    bounds = []
-    for i in range(1, buckets if rows else 0):
-        candidate = rows[min(len(rows) - 1, i * len(rows) // buckets)]
-        if not bounds or candidate != bounds[-1]:
-            bounds.append(candidate)
-    return bounds
-
-
-def _literals(values, dtype) -> Column:
-    """A constant array of the column's type; values go through text so no time zone is involved."""
-    texts = [None if v is None else v.isoformat(sep=" ") if isinstance(v, datetime) else str(v) for v in values]
-    return F.from_json(F.lit(json.dumps(texts)), "array<string>").cast(f"array<{dtype.simpleString()}>")
-
-
-def bucketed(df: DataFrame, order, reverse: bool = False, buckets: int | None = None) -> DataFrame:
-    """Tag each row with its order bucket: bucket b holds rows that sort
-    after every row of buckets before b.
-
-    A binary search over constant arrays of the bounds finds the bucket; the
-    plan stays small however many buckets there are.
+    Every row of a range sorts before those of later ranges.  Storing the rows
+    fixes their places, so later passes agree also after a lost executor.
     """
-    keys = _key_specs(order, reverse)
-    bounds = _bucket_bounds(df, order, reverse, buckets)
-    if not bounds:
-        return df.withColumn(BUCKET, F.lit(0))
-    arrays = [_literals(values, df.schema[name].dataType) for (name, _, _), values in zip(keys, zip(*bounds))]
-
-    def before(place: Column) -> Column:
-        """True where the row sorts strictly before the bound at this place."""
-        result = F.lit(False)
-        for (name, ascending, nulls_last), array in reversed(list(zip(keys, arrays))):
-            c, bound = col(name), F.get(array, place)
-            smaller = F.coalesce((c < bound) if ascending else (c > bound), F.lit(not nulls_last))
-            less = F.when(bound.isNull(), c.isNotNull() & F.lit(nulls_last)).otherwise(smaller)
-            result = less | (c.eqNullSafe(bound) & result)
-        return result
-
-    def halve(span: Column, _: Column) -> Column:
-        low, high = span["low"], span["high"]
-        middle = F.shiftright(low + high, 1)
-        return (F.when(low >= high, span)
-                .when(before(middle), F.struct(low.alias("low"), middle.alias("high")))
-                .otherwise(F.struct((middle + 1).alias("low"), high.alias("high"))))
-
-    steps = F.sequence(F.lit(1), F.lit(len(bounds).bit_length()))
-    whole = F.struct(F.lit(0).alias("low"), F.lit(len(bounds)).alias("high"))
-    return df.withColumn(BUCKET, F.aggregate(steps, whole, halve, lambda span: span["low"]))
-
-
-def _within(order, reverse: bool = False):
-    return Window.partitionBy(BUCKET).orderBy(*sort_exprs(order, reverse))
-
-
-def _offsets(tagged: DataFrame, weight: Column | None = None) -> DataFrame:
-    """One row per bucket with the total weight of all earlier buckets."""
-    w = F.lit(1).cast("long") if weight is None else weight
-    totals = tagged.groupBy(BUCKET).agg(F.sum(w).alias("_total"))
-    earlier = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    return totals.select(BUCKET, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).cast("long").alias("_offset"))
-
-
-def with_position(df: DataFrame, order, name: str = "position", buckets: int | None = None) -> DataFrame:
-    """Add the 0-based position of each row in the given order.
-
-    Rows are numbered within their bucket by a window partitioned by bucket;
-    the row counts of earlier buckets (one row per bucket) are broadcast
-    back as offsets.
-    """
-    tagged = bucketed(df, order, buckets=buckets)
-    offsets = F.broadcast(_offsets(tagged))
-    numbered = tagged.withColumn("_rn", F.row_number().over(_within(order)))
-    return (numbered.join(offsets, BUCKET)
-            .withColumn(name, F.col("_offset") + F.col("_rn") - 1)
-            .drop(BUCKET, "_rn", "_offset"))
-
-
-def running_sum(df: DataFrame, order, weight: str, name: str, buckets: int | None = None) -> DataFrame:
-    """Running total of ``weight`` in the given order, the current row included."""
-    tagged = bucketed(df, order, buckets=buckets)
-    offsets = F.broadcast(_offsets(tagged, col(weight)))
-    local = F.sum(col(weight)).over(_within(order).rowsBetween(Window.unboundedPreceding, 0))
-    return (tagged.withColumn("_local", local).join(offsets, BUCKET)
-            .withColumn(name, F.col("_offset") + F.col("_local"))
-            .drop(BUCKET, "_offset", "_local"))
+    from sheetcraft.plans.tables import run_dir
+    keys = sort_exprs(order, reverse)
+    dealt = df.repartitionByRange(parts, *keys) if parts else df.repartitionByRange(*keys)
+    numbered = dealt.sortWithinPartitions(*keys).withColumn(ROW, F.monotonically_increasing_id())
+    path = f"{run_dir(df.sparkSession, 'ordered')}/rows"
+    numbered.write.parquet(path)
+    stored = df.sparkSession.read.schema(numbered.schema).parquet(path)
+    return (stored.withColumn(PART, F.shiftright(ROW, ROW_BITS))
+            .withColumn(ROW, F.col(ROW).bitwiseAND(F.lit((1 << ROW_BITS) - 1))))
+
+
+def _before_each(rows: DataFrame, totals: dict[str, Column]) -> DataFrame:
+    """One row per range with the totals over all earlier ranges."""
+    earlier = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy(PART).agg(*[total.alias(name) for name, total in totals.items()])
+    zero = {name: F.lit(0).cast(sums.schema[name].dataType) for name in totals}
+    return F.broadcast(sums.select(PART, *[F.coalesce(F.sum(name).over(earlier), zero[name]).alias(name) for name in totals]))
+
+
+def with_position(df: DataFrame, order, name: str = "position", parts: int | None = None) -> DataFrame:
+    """Add the 0-based position of each row in the given order."""
+    rows = in_ranges(df, order, parts=parts)
+    placed = rows.join(_before_each(rows, {"_earlier": F.count(F.lit(1))}), PART)
+    return placed.withColumn(name, F.col("_earlier") + F.col(ROW)).drop(PART, ROW, "_earlier")
+
+
+def running_sum(df: DataFrame, order, weight: str, name: str, position: str | None = None,
+                parts: int | None = None) -> DataFrame:
+    """Running total of ``weight`` in the given order, the current row
+    included, and on request the 0-based position from the same pass."""
+    rows = in_ranges(df, order, parts=parts)
+    earlier = _before_each(rows, {"_sum": F.sum(col(weight)), "_count": F.count(F.lit(1))})
+    upto = Window.partitionBy(PART).orderBy(ROW).rowsBetween(Window.unboundedPreceding, 0)
+    summed = rows.withColumn("_own", F.sum(col(weight)).over(upto)).join(earlier, PART).withColumn(
+        name, F.col("_sum") + F.col("_own"))
+    if position:
+        summed = summed.withColumn(position, F.col("_count") + F.col(ROW))
+    return summed.drop(PART, ROW, "_sum", "_count", "_own")
 
 
-def carry_forward(df: DataFrame, columns, order, reverse: bool = False, buckets: int | None = None) -> DataFrame:
+def carry_forward(df: DataFrame, columns, order, reverse: bool = False, parts: int | None = None) -> DataFrame:
     """Fill missing cells from the nearest earlier row (later if reversed).
 
-    Each bucket fills locally; the last non-missing value of every bucket,
-    one row per bucket, carries into the buckets after it.
+    Each range fills locally; the last non-missing value of every range, one
+    row per range, carries into the ranges after it.
     """
     columns = as_list(columns)
-    tagged = bucketed(df, order, reverse=reverse, buckets=buckets)
-    within = _within(order, reverse)
-    running = within.rowsBetween(Window.unboundedPreceding, 0)
-    local = tagged.select("*", F.row_number().over(within).alias("_rn"),
-                          *[F.last(col(c), ignorenulls=True).over(running).alias(f"_local_{i}")
-                            for i, c in enumerate(columns)])
-    last_per_bucket = local.groupBy(BUCKET).agg(
-        *[F.max_by(col(c), F.when(col(c).isNotNull(), F.col("_rn"))).alias(f"_last_{i}")
-          for i, c in enumerate(columns)])
-    before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = last_per_bucket.select(
-        BUCKET, *[F.last(f"_last_{i}", ignorenulls=True).over(before).alias(f"_carry_{i}")
-                  for i in range(len(columns))])
-    out = local.join(F.broadcast(carry), BUCKET, "left")
-    for i, c in enumerate(columns):
-        out = out.withColumn(c, F.coalesce(col(c), F.col(f"_local_{i}"), F.col(f"_carry_{i}")))
-    return out.select(*[col(c) for c in df.columns])
+    rows = in_ranges(df, order, reverse, parts)
+    running = Window.partitionBy(PART).orderBy(ROW).rowsBetween(Window.unboundedPreceding, 0)
+    last_of = rows.groupBy(PART).agg(*[F.max_by(col(c), F.when(col(c).isNotNull(), F.col(ROW))).alias(f"_last_{i}")
+                                       for i, c in enumerate(columns)])
+    before = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    carried = last_of.select(PART, *[F.last(f"_last_{i}", ignorenulls=True).over(before).alias(f"_carry_{i}")
+                                     for i in range(len(columns))])
+    local = rows.select("*", *[F.last(col(c), ignorenulls=True).over(running).alias(f"_local_{i}")
+                               for i, c in enumerate(columns)])
+    out = local.join(F.broadcast(carried), PART)
+    filled = {c: F.coalesce(F.col(f"_local_{i}"), F.col(f"_carry_{i}")).alias(c) for i, c in enumerate(columns)}
+    return out.select(*[filled.get(c, col(c)) for c in df.columns])
 
 
 # ---------------------------------------------------------------- ranking
@@ -204,8 +132,8 @@ def rank_data(df: DataFrame, column: str, new_column: str = "rank", ascending: b
 
     Ties follow ``method`` (average, min, max, first, dense).  The rank is a
     double; a row with a missing value or group gets a missing rank.  Ranks
-    come from counts per distinct (group, value), so work scales with the
-    number of distinct values, and those counts join back to the rows.
+    come from counts per distinct (group, value) with running totals over ranges of
+    them, so many tasks rank a large group, and join back to the rows.
     ``first`` breaks ties by row order and needs ``order``.
     """
     return rank_columns(df, column, {new_column: method}, ascending, group_by, order)
@@ -228,18 +156,17 @@ def rank_columns(df: DataFrame, column: str, methods: dict, ascending: bool = Fa
     others = {name: m for name, m in methods.items() if m != "first"}
     if others:
         counts = df.filter(valid).groupBy(*[col(k) for k in keys]).agg(F.count(F.lit(1)).alias("_t"))
+        order_keys = ([(group_by, True)] if group_by else []) + [(column, ascending)]
+        ranked = running_sum(counts, order_keys, "_t", "_upto", position="_place").select(
+            *[col(k) for k in keys], "_t", (F.col("_upto") - F.col("_t")).alias("_before"), "_place")
         if group_by:
-            direction = col(column).asc() if ascending else col(column).desc()
-            before = Window.partitionBy(col(group_by)).orderBy(direction).rowsBetween(Window.unboundedPreceding, -1)
-            ranked = (counts.withColumn("_before", F.coalesce(F.sum("_t").over(before), F.lit(0)))
-                      .withColumn("_dense", F.row_number().over(Window.partitionBy(col(group_by)).orderBy(direction))))
-        else:
-            order_keys = [(column, ascending)]
-            ranked = running_sum(counts, order_keys, "_t", "_upto").withColumn("_before", F.col("_upto") - F.col("_t"))
-            ranked = with_position(ranked, order_keys, "_dense0").withColumn("_dense", F.col("_dense0") + 1)
+            # Totals run over all groups; each group's own begin where it does.
+            starts = ranked.groupBy(col(group_by)).agg(F.min("_before").alias("_start"), F.min("_place").alias("_first"))
+            ranked = (ranked.join(starts, group_by).withColumn("_before", F.col("_before") - F.col("_start"))
+                      .withColumn("_place", F.col("_place") - F.col("_first")))
         low = F.col("_before") + 1
         formulas = {"average": low + (F.col("_t") - 1) / 2.0, "min": low,
-                    "max": F.col("_before") + F.col("_t"), "dense": F.col("_dense")}
+                    "max": F.col("_before") + F.col("_t"), "dense": F.col("_place") + 1}
         ranks = ranked.select(*[col(k) for k in keys],
                               *[formulas[m].cast("double").alias(f"_rank_{i}") for i, m in enumerate(others.values())])
         joined = out.join(ranks, on=keys, how="left")
@@ -358,25 +285,36 @@ def sample_data(df: DataFrame, method: str = "n", value=100, random_state=42, ke
     """Exact-size random sample without replacement, repeatable for a seed.
 
     ``n`` takes min(n, N) rows; ``frac`` takes round(f * N) rows, half to
-    even, and a fraction above 1 is read as a percentage.  Rows are ranked by
-    a seeded hash of ``key`` (all columns by default) and the lowest
-    positions kept.
+    even, and a fraction above 1 is read as a percentage.  The rows with the
+    lowest seeded hashes of ``key`` (all columns by default) are taken.  A count
+    of rows per leading bits of the hash tells which are in whole; only those
+    on the edge are sorted.
     """
     keys = as_list(key) if key else list(df.columns)
     seed = 0 if random_state in (None, "") else int(random_state)
     hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), *[col(k) for k in keys]))
+    slot = F.shiftright("_h", 64 - SLOT_BITS)
+    sizes = hashed.groupBy(slot.alias("slot")).count().orderBy("slot").collect()  # at most 2^SLOT_BITS rows
     if method == "n":
         n = int(value)
     elif method == "frac":
-        f = float(value)
-        if f > 1:
-            f = f / 100.0
-        total = df.count()
-        n = round(f * total)
+        share = float(value)
+        n = round((share / 100.0 if share > 1 else share) * sum(size for _, size in sizes))
     else:
         raise ValueError(f"unknown sample method {method!r}")
-    order = [("_h", True)] + [(k, True) for k in keys]
-    return with_position(hashed, order, "_p").filter(F.col("_p") < n).drop("_h", "_p")
+    taken = 0
+    for edge, size in sizes:
+        if taken + size > n:
+            whole = hashed.where(slot < edge).drop("_h")
+            if taken == n:
+                return whole
+            on_edge = with_position(hashed.where(slot == edge), [("_h", True)] + [(k, True) for k in keys], "_p")
+            return whole.unionByName(on_edge.where(F.col("_p") < n - taken).drop("_h", "_p"))
+        taken += size
+    return df
+
+
+SLOT_BITS = 16
 
 
 def sample_positional(df: DataFrame, order, method: str = "every_nth", value: int = 10,
@@ -468,11 +406,12 @@ def flag_duplicates(df: DataFrame, columns=None, keep="first", order=None,
     keys = as_list(columns) if columns else names
     require_columns(keys, names)
     if keep in (False, None, "none", "False"):
-        counts = df.groupBy(*[col(k) for k in keys]).agg(F.count(F.lit(1)).alias("_n"))
-        counts = counts.select(*[col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_n")
+        # Only keys that repeat are joined back: few enough, as a rule, for Spark to send them to the rows.
+        repeated = df.groupBy(*[col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(
+            F.count(F.lit(1)).alias("_n")).where("_n > 1")
         cond = [col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
-        joined = df.join(counts, cond, "left")
-        return joined.withColumn(flag, F.col("_n") > 1).select(*[col(c) for c in names], flag)
+        joined = df.join(repeated, cond, "left")
+        return joined.withColumn(flag, F.col("_n").isNotNull()).select(*[col(c) for c in names], flag)
     counted = df.groupBy(*[col(c) for c in names]).agg(F.count(F.lit(1)).alias("_copies"))
     ordered = F.struct(*(order_fields(df, order) if order else []), _struct_of(names).alias("_r"))
     pick = F.min(ordered) if keep in ("first", True) else F.max(ordered)

@@ -1,6 +1,6 @@
 """Exact quantiles, medians and modes of columns with any number of distinct values.
 
-Equal values are counted first.  A running total over order buckets tells
+Equal values are counted first.  A running total over their order tells
 which ranks each value covers, and the values at the wanted ranks are picked
 out.  No task holds all values of a column or of a group, however many differ.
 """

@@ -280,3 +280,23 @@ SELECT '合计',
   avg(price) FILTER (WHERE status = '退货'), avg(price)
 FROM base
 """
+
+
+def status_shares_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each order status within each department, and within the whole company."""
+    lines = read_table(spark, data_dir, "order_lines")
+    shares = agg.cross_tab(lines, "department", "status", normalize="index", labels=[s for s, _ in STATUS_COLUMNS],
+                           margins_name="合计")
+    return shares.select("department", *[F.col(s).alias(n) for s, n in STATUS_COLUMNS])
+
+
+STATUS_SHARES_BY_DEPARTMENT_SQL = """
+SELECT CASE WHEN grouping(department) = 1 THEN '合计' ELSE department END AS department,
+  count(*) FILTER (WHERE status = '已完成') / count(*) AS done,
+  count(*) FILTER (WHERE status = '待付款') / count(*) AS awaiting_payment,
+  count(*) FILTER (WHERE status = '已发货') / count(*) AS shipped,
+  count(*) FILTER (WHERE status = '已取消') / count(*) AS cancelled,
+  count(*) FILTER (WHERE status = '退货') / count(*) AS returned
+FROM order_lines WHERE department IS NOT NULL AND status IN ('已完成', '待付款', '已发货', '已取消', '退货')
+GROUP BY GROUPING SETS ((department), ())
+"""

@@ -149,24 +149,63 @@ def test_sample_exact_size_and_repeatable(spark):
     assert ordering.sample_data(df, "n", 5000, 1, key=["key"]).count() == 1000
 
 
-def test_many_buckets_with_missing_and_extreme_keys(spark):
+def test_many_ranges_with_missing_and_extreme_keys(spark):
     times = [datetime.datetime(2024, 1, 1) + datetime.timedelta(hours=7 * k % 900) for k in range(900)]
     values = [*times, None, None, datetime.datetime(9999, 12, 31), datetime.datetime(1, 1, 1)]
     df = spark.createDataFrame(list(enumerate(values)), "id int, at timestamp_ntz").repartition(5)
     for ascending in (True, False):
         order = [("at", ascending), ("id", True)]
-        rows = ordering.with_position(df, order, "p", buckets=400).orderBy("p").collect()
+        rows = ordering.with_position(df, order, "p", parts=400).orderBy("p").collect()
         known = sorted((k for k, v in enumerate(values) if v), key=lambda k: k)
         known.sort(key=lambda k: values[k], reverse=not ascending)
         assert [r.id for r in rows] == [*known, 900, 901]
         assert [r.p for r in rows] == list(range(len(values)))
 
 
-def test_bound_sample_does_not_grow_with_the_splits(spark):
-    df = spark.range(200_000, numPartitions=64)
-    assert len(ordering._bucket_bounds(df, ["id"], False, 10)) == 9
-    plan = ordering.bucketed(df, ["id"], buckets=300)._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "Arrow" not in plan
+def test_positions_need_no_python_and_no_window_over_all_rows(spark):
+    plan = ordering.with_position(spark.range(200_000, numPartitions=64), ["id"], "p", parts=10)
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in text and "Arrow" not in text
+    assert ordering.in_ranges(spark.range(200_000), ["id"], parts=10).groupBy(ordering.PART).count().count() == 10
+
+
+def test_small_samples_sort_few_rows(spark):
+    df = spark.range(300_000).withColumn("same", F.lit(1))
+    sample = ordering.sample_data(df, "n", 100, key=["id"])
+    assert sample.count() == 100 and sample.columns == df.columns
+    assert ordering.sample_data(df.select("same"), "n", 100).count() == 100
+    assert ordering.sample_data(df.limit(0), "n", 100).count() == 0
+
+
+def test_ranks_in_one_large_group(spark):
+    df = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 'small', 'large') AS g", "id * 7919 % 9001 AS v")
+    data = df.toPandas()
+    for method in ("average", "min", "max", "dense"):
+        rows = ordering.rank_data(df, "v", "r", False, method, "g").toPandas().set_index("id")["r"]
+        wanted = data.set_index("id").groupby("g")["v"].rank(method=method, ascending=False)
+        assert (rows.sort_index() == wanted.sort_index()).all(), method
+
+
+def test_first_and_last_follow_descending_and_missing_orders(spark):
+    df = spark.createDataFrame([("g", 1, "one"), ("g", 3, "three"), ("g", None, "missing")], "k string, o int, v string")
+
+    def picked(function, ascending):
+        return aggregate.group_by(df, ["k"], "v", function, order=[("o", ascending)]).first()[1]
+
+    assert [picked("first", True), picked("last", True)] == ["one", "missing"]
+    assert [picked("first", False), picked("last", False)] == ["three", "missing"]
+
+
+def test_shares_with_totals(spark):
+    df = spark.createDataFrame([("x", "a"), ("x", "a"), ("x", "b"), ("y", "b"), ("y", None)], "r string, c string")
+
+    def table(normalize):
+        found = aggregate.cross_tab(df, "r", "c", normalize=normalize, labels=["a", "b"], margins_name="all")
+        return {row.r: tuple(round(value, 3) for value in row[1:]) for row in found.collect()}
+
+    assert table("index") == {"x": (0.667, 0.333), "y": (0, 1), "all": (0.5, 0.5)}
+    assert table("columns") == {"x": (1, 0.5, 0.75), "y": (0, 0.5, 0.25)}
+    assert table("all") == {"x": (0.5, 0.25, 0.75), "y": (0, 0.25, 0.25), "all": (0.5, 0.5, 1)}
 
 
 def test_descending_and_missing_order_keys(spark):
@@ -207,15 +246,14 @@ def test_split_then_union_is_everything(ordered):
 
 
 def test_positions_with_sampled_bounds(spark):
-    # More rows than the bound sample holds, so the bucket bounds come from a
-    # sample; every pass over the data must still agree on the buckets.
+    # More rows than Spark samples to find the ranges.
     df = spark.range(20000).select((F.col("id") * 7919 % 20000).alias("k"), (F.col("id") % 3).alias("g"))
-    pos = ordering.with_position(df, [("g", False), "k"], "p", buckets=40)
+    pos = ordering.with_position(df, [("g", False), "k"], "p", parts=40)
     rows = pos.orderBy("p").collect()
     assert [r.p for r in rows] == list(range(20000))
     assert [(r.g, r.k) for r in rows] == sorted(((r.g, r.k) for r in rows), key=lambda t: (-t[0], t[1]))
     filled = ordering.carry_forward(df.withColumn("v", F.when(F.col("k") % 5 == 0, F.col("k"))), ["v"], ["k"],
-                                    buckets=40)
+                                    parts=40)
     got = {r.k: r.v for r in filled.collect()}
     assert all(got[k] == (k // 5) * 5 for k in range(20000))
 
@@ -242,15 +280,14 @@ def test_sheet_copy_modes(spark):
     assert tablesets.sheet_copy(df, copy_mode="no_blank").count() == 3
 
 
-@pytest.mark.parametrize("buckets", [8, 300])
-def test_bucket_search_paths_agree(spark, buckets):
-    # Descending text with missing values, then an ascending tiebreaker:
-    # 300 buckets takes the vectorised search, 8 the native expression.
+@pytest.mark.parametrize("parts", [8, 300])
+def test_few_and_many_ranges_agree(spark, parts):
+    # Descending text with missing values, then an ascending tiebreaker.
     words = [None, "甲", "b", "B", "a", "", "zz", "é"]
     data = [(i, words[i % len(words)], (i * 37) % 101) for i in range(3000)]
     df = spark.createDataFrame(data, "id bigint, w string, n bigint").repartition(5)
     order = [("w", False), ("n", True), ("id", True)]
-    got = [r.id for r in ordering.with_position(df, order, "p", buckets=buckets).orderBy("p").collect()]
+    got = [r.id for r in ordering.with_position(df, order, "p", parts=parts).orderBy("p").collect()]
 
     def key(t):
         present = [x for x in words if x is not None]
@@ -259,7 +296,7 @@ def test_bucket_search_paths_agree(spark, buckets):
 
     assert got == [t[0] for t in sorted(data, key=key)]
     back = ordering.carry_forward(df.withColumn("v", F.when(F.col("id") % 7 == 0, F.col("id"))), ["v"], ["id"],
-                                  reverse=True, buckets=buckets)
+                                  reverse=True, parts=parts)
     values = {r.id: r.v for r in back.collect()}
     assert all(values[i] == (-(-i // 7) * 7 if -(-i // 7) * 7 < 3000 else None) for i in range(3000))
 
