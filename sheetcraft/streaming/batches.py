@@ -4,13 +4,20 @@ Every micro-batch of a ``foreachBatch`` query writes into its own folder
 ``<root>/batch_id=<n>``, replacing whatever an earlier attempt of the same
 batch left there.  Structured Streaming replays a failed batch with the same
 id and the same input (its checkpoint records both), so a restart never
-loses or repeats rows.  Readers see the union of complete batch folders and
-merge them: the newest version of each key, or a sum of partial aggregates.
+loses or repeats rows.
+
+A table that batches change is kept in versions.  Batch ``n`` merges its rows
+into what the batches before it left and writes the result, so a replay merges
+into the same rows again.  Large tables are divided into sections, and a batch
+rewrites only the sections that it touches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheetcraft.sources import storage
 
@@ -40,6 +47,36 @@ def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
     return reader.parquet(root)
 
 
+SECTION = "_section"
+
+
+def current(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The newest version of each section (of those before a batch), with its ``_section``; None if there is none."""
+    if not storage.exists(root):
+        return None
+    versions = spark.read.option("basePath", root).parquet(root)
+    if before is not None:
+        versions = versions.where(F.col(BATCH_COLUMN) < before)
+    newest = versions.groupBy(SECTION).agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+    return versions.join(newest, [SECTION, BATCH_COLUMN]).drop(BATCH_COLUMN)
+
+
+def merge_batch(rows: DataFrame, root: str, batch_id: int, merge: Callable[[DataFrame], DataFrame],
+                section: str | None = None) -> None:
+    """Merge a batch's rows into the table at ``root``.
+
+    ``merge`` turns old and new rows together into the rows to keep.
+    ``section`` is an SQL expression; rows that may replace each other share its value.
+    """
+    rows = rows.withColumn(SECTION, F.expr(section) if section else F.lit("all"))
+    before = current(rows.sparkSession, root, batch_id)
+    if before is not None:
+        touched = rows.select(SECTION).distinct()
+        rows = rows.unionByName(before.join(touched, SECTION, "left_semi").select(rows.columns))
+    merged = merge(rows).write.mode("overwrite")
+    (merged.partitionBy(SECTION) if section else merged).parquet(batch_path(root, batch_id))
+
+
 def run_to_end(writer, checkpoint: str):
     """Start a ``DataStreamWriter`` on everything available now and wait for it."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
