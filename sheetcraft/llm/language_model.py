@@ -13,10 +13,11 @@ of the next token given the tokens before it, then the token within its class.
   adds them up and takes one step.
 * Within a class a token starts from its smoothed relative frequency, which is
   counted and not iterated.
-* The words themselves are features too: the word before, the one before that
-  and both, each together with the token.  Their number grows with the corpus.
-  Every token is sent to a bucket that holds all its occurrences, learns their
-  weights there and returns what they add to each text.
+* The words themselves are features too: the word before, alone and with the one
+  before that, each together with the token.  Their number grows with the corpus.
+  Every token is sent to the bucket of its history, which learns the weights
+  there and returns what they add to each text.  Chances add up to one after
+  every history.  A bucket that outgrows its size is dealt out to several tasks.
 
 Counts cover all training texts.  A bounded table of the most frequent tokens
 goes to every task; the other tokens of a text meet their counts in a join, so
@@ -36,7 +37,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from sheetcraft.llm.blocks import LOWER, Block, mixed, prefix_sums, span_hashes, text_blocks, words
 from sheetcraft.llm.fitting import learns_from
 from sheetcraft.llm.scratch import Scratch
-from sheetcraft.llm.word_weights import HEAVY, Events, bucket_of, evidence
+from sheetcraft.llm.word_weights import NUMBER_BITS, START, BaseModel, Events, bucket_of, evidence
 from sheetcraft.plans.tables import read_table
 
 CLASSES = 64
@@ -49,13 +50,15 @@ DECAY = 4.0
 PRIOR = 1.0
 #: Tokens in the table that every task holds, at most.
 TABLE_TOKENS = 1 << 17
+#: Other tokens of a class share this many numbers.
+SHARED_NUMBERS = 1 << 14
 #: Tokens counted at once in a task.
 CHUNK_TOKENS = 1 << 22
 #: Tokens whose word histories are learnt together, about; and tokens sent at once.
-BUCKET_TOKENS = 1 << 20
+BUCKET_TOKENS = 1 << 19
 SENT_TOKENS = 1 << 20
-#: Steps in which the class factor's part of a chance is sent, per unit of its natural logarithm.
-LIFT_STEPS = 8
+#: A word with more than this share of a bucket is spread by the word before it.
+HEAVY_SHARE = 1 / 8
 END = np.uint64(0x5E_4D)
 U64 = np.uint64
 
@@ -114,6 +117,7 @@ class FrequentTokens:
     code: np.ndarray
     count: np.ndarray
     own_class: np.ndarray
+    spelling: np.ndarray
     least: int
     class_size: np.ndarray
     total: int
@@ -128,15 +132,19 @@ class FrequentTokens:
         own = self.own_class[at]
         return np.where(known, self.count[at], 0), np.where(known & (own > 0), own, tokens.spelling)
 
-    def numbers(self, tokens: Tokens) -> np.ndarray:
-        """A 32-bit number for each token: its rank by count if it is in the table, else a higher one by hash."""
-        number = (U64(TABLE_TOKENS) + mixed(tokens.code) % U64((1 << 32) - TABLE_TOKENS)).astype(np.uint32)
-        if len(self.code):
-            rank = np.empty(len(self.code), np.uint32)
-            rank[np.lexsort((self.code, -self.count))] = np.arange(len(self.code))
-            at = np.minimum(np.searchsorted(self.code, tokens.code), len(self.code) - 1)
-            number = np.where(self.code[at] == tokens.code, rank[at], number)
-        return number
+    def ranks(self) -> np.ndarray:
+        """Place of each token by falling count."""
+        rank = np.empty(len(self.code), np.int64)
+        rank[np.lexsort((self.code, -self.count))] = np.arange(len(self.code))
+        return rank
+
+    def numbers(self, tokens: Tokens, ranks: np.ndarray) -> np.ndarray:
+        """A number for each token: its rank if it is in the table, else one that it shares with others of its class."""
+        shared = TABLE_TOKENS + tokens.spelling * SHARED_NUMBERS + (tokens.code % U64(SHARED_NUMBERS)).astype(np.int64)
+        if not len(self.code):
+            return shared
+        at = np.minimum(np.searchsorted(self.code, tokens.code), len(self.code) - 1)
+        return np.where(self.code[at] == tokens.code, ranks[at], shared)
 
 
 def frequent_tokens(counts: DataFrame) -> FrequentTokens:
@@ -166,7 +174,8 @@ def frequent_tokens(counts: DataFrame) -> FrequentTokens:
     size[0] = max(totals[0, 0] + 1, 1)
     table = table.sort_values("code")
     return FrequentTokens(table["code"].to_numpy(U64), table["n"].to_numpy(np.int64), table["own"].to_numpy(np.int64),
-                          least, size, int(totals[:, 0].sum()), int(totals[:, 1].sum()))
+                          table["spelling"].to_numpy(np.int64), least, size, int(totals[:, 0].sum()),
+                          int(totals[:, 1].sum()))
 
 
 def context_keys(classes: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -287,56 +296,70 @@ def _summed(docs: DataFrame, frequent: FrequentTokens, factor: np.ndarray, id_co
     return docs.select(id_col, text_col).mapInArrow(run, f"id {kind}, text long, token long, times int, value double")
 
 
-def _packed(events: Events, text: np.ndarray, buckets: int) -> Iterator[tuple[int, int, bytes]]:
+def base_model(counts: DataFrame, frequent: FrequentTokens, weights: np.ndarray) -> tuple[BaseModel, np.ndarray]:
+    """The chances that word histories change, and whether a number is too common for one bucket."""
+    spelling, code = F.col("spelling").cast("long"), F.col("token").bitwiseAND(SHARED_NUMBERS - 1)
+    shared = (counts.where(F.col("n") < frequent.least)
+              .groupBy((F.lit(TABLE_TOKENS) + spelling * SHARED_NUMBERS + code).alias("number"))
+              .agg(F.sum(F.col("n") + 1).alias("n")).toPandas())
+    size, own_class = np.zeros(START + 1), np.zeros(START + 1, np.int16)
+    own_class[TABLE_TOKENS:TABLE_TOKENS + CLASSES * SHARED_NUMBERS] = np.repeat(np.arange(CLASSES), SHARED_NUMBERS)
+    size[shared["number"].to_numpy(np.int64)] = shared["n"]
+    ranks = frequent.ranks()
+    size[ranks] = frequent.count + 1
+    own_class[ranks] = np.where(frequent.own_class, frequent.own_class, frequent.spelling)
+    size[START] = size[own_class == 0].sum()
+    chances = class_chances(weights, np.arange(CLASSES * CLASSES)).astype(np.float32)
+    share = (size / frequent.class_size[own_class]).astype(np.float32)
+    return BaseModel(chances, own_class, share), size > BUCKET_TOKENS * HEAVY_SHARE
+
+
+def _packed(events: Events, text: np.ndarray, heavy: np.ndarray, buckets: int) -> Iterator[tuple[int, int, bytes]]:
     """``(bucket, tokens, payload)``: the events of each bucket as compressed byte planes."""
-    bucket = bucket_of(events.token, events.before, events.skip, buckets)
+    bucket = bucket_of(events.before, events.skip, heavy, buckets)
     order = np.argsort(bucket, kind="stable")
     found, starts = np.unique(bucket[order], return_index=True)
     text = text[order]
     ahead = np.diff(text, prepend=0)
     ahead[starts] = text[starts]
-    lift = np.clip(np.rint(events.lift * LIFT_STEPS) + 64, 0, 127).astype(np.uint8) << 1 | events.learn
-    planes = np.concatenate([
-        events.token[order].astype("<u4").view(np.uint8).reshape(-1, 4).T,
-        events.before[order].astype("<u4").view(np.uint8).reshape(-1, 4).T[:3],
-        events.skip[order].astype("<u4").view(np.uint8).reshape(-1, 4).T[:3],
-        lift[order][None, :], ahead.astype("<u4").view(np.uint8).reshape(-1, 4).T])
+    numbers = (events.token | events.learn.astype(np.int64) << NUMBER_BITS, events.before, events.skip, ahead)
+    planes = np.concatenate([(x if x is ahead else x[order]).astype("<u4").view(np.uint8).reshape(-1, 4).T[:size]
+                             for x, size in zip(numbers, (3, 3, 3, 4))])
     codec = pa.Codec("zstd", compression_level=1)
     for b, start, stop in zip(found.tolist(), starts.tolist(), [*starts[1:].tolist(), len(order)]):
         yield b, stop - start, codec.compress(planes[:, start:stop].tobytes(), asbytes=True)
 
 
 def _unpacked(n: int, payload: bytes) -> tuple[Events, np.ndarray]:
-    planes = np.frombuffer(pa.Codec("zstd").decompress(payload, 15 * n, asbytes=True), np.uint8).reshape(15, n)
+    planes = np.frombuffer(pa.Codec("zstd").decompress(payload, 13 * n, asbytes=True), np.uint8).reshape(13, n)
 
     def number(first: int, stop: int) -> np.ndarray:
         return sum(planes[k].astype(np.uint32) << np.uint32(8 * (k - first)) for k in range(first, stop))
 
-    lift = ((planes[10] >> 1).astype(np.float32) - 64) / LIFT_STEPS
-    return (Events(number(0, 4), number(4, 7), number(7, 10), lift, (planes[10] & 1).astype(bool)),
-            np.cumsum(number(11, 15), dtype=np.int64))
+    token = number(0, 3)
+    return (Events(token & np.uint32(START), number(3, 6), number(6, 9), token >> np.uint32(NUMBER_BITS) > 0),
+            np.cumsum(number(9, 13), dtype=np.int64))
 
 
-def _word_evidence(docs: DataFrame, learn: Column, frequent: FrequentTokens, factor: np.ndarray, id_col: str,
-                   text_col: str) -> DataFrame:
-    """``(id, text, token, times, value)`` as in :func:`_summed`, with ``times`` -5: what word histories add to a text."""
+def _word_evidence(docs: DataFrame, learn: Column, counts: DataFrame, frequent: FrequentTokens, weights: np.ndarray,
+                   scratch: Scratch, id_col: str, text_col: str) -> DataFrame:
+    """``(id, text, token, times, value)`` as in :func:`_summed`; with ``times`` -5, what histories add."""
     buckets = max(1, -(-frequent.total // BUCKET_TOKENS))
-    shares = np.zeros(HEAVY)
-    heaviest = np.sort(frequent.count)[::-1][:HEAVY]
-    shares[:len(heaviest)] = heaviest / max(frequent.total, 1)
-    total = max(frequent.total, 1)
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, factor))
+    base, heavy = base_model(counts, frequent, weights)
+    context = docs.sparkSession.sparkContext
+    known, model = context.broadcast((frequent, heavy)), context.broadcast(base)
     kind = docs.schema[id_col].dataType.simpleString()
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, factor = shared.value
+        frequent, heavy = known.value
+        ranks = frequent.ranks()
         held, ids, names, size, texts = [], [], [], 0, 0
         chunk = TaskContext.get().partitionId() << 32
 
         def sent() -> Iterator[pa.RecordBatch]:
             columns = [np.concatenate(x) for x in zip(*held)]
             owners = pa.concat_arrays(ids).to_pylist()
-            for k, (bucket, n, payload) in enumerate(_packed(Events(*columns[:5]), columns[5], buckets)):
+            for k, (bucket, n, payload) in enumerate(_packed(Events(*columns[:4]), columns[4], heavy, buckets)):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([bucket], pa.int32()), pa.array([chunk]), pa.array([n], pa.int32()), pa.array([payload]),
                      pa.array([owners if k == 0 else None], pa.list_(ids[0].type)),
@@ -347,17 +370,11 @@ def _word_evidence(docs: DataFrame, learn: Column, frequent: FrequentTokens, fac
             learns = batch.column(2).fill_null(False).to_numpy(zero_copy_only=False)
             for block in text_blocks(batch.column(1)):
                 tokens = tokens_of(block)
-                _, classes = frequent.look_up(tokens)
-                number = frequent.numbers(tokens)
-                word = np.where(number < TABLE_TOKENS, number,
-                                TABLE_TOKENS + number % np.uint32((1 << 24) - TABLE_TOKENS)).astype(np.uint32)
-                # Before a text stands a word that no token has.
-                before, skip = (np.full(len(word), (1 << 24) - 1, np.uint32) for _ in range(2))
-                before[1:] = np.where(tokens.owner[1:] == tokens.owner[:-1], word[:-1], before[1:])
-                skip[2:] = np.where(tokens.owner[2:] == tokens.owner[:-2], word[:-2], skip[2:])
-                lift = np.log(10) * (factor[context_keys(classes, tokens.owner)] + np.log10(total))
-                held.append((number, before, skip, lift.astype(np.float32),
-                             learns[block.start:block.stop][tokens.owner], tokens.owner + texts))
+                number = frequent.numbers(tokens, ranks)
+                before, skip = np.full(len(number), START), np.full(len(number), START)
+                before[1:] = np.where(tokens.owner[1:] == tokens.owner[:-1], number[:-1], START)
+                skip[2:] = np.where(tokens.owner[2:] == tokens.owner[:-2], number[:-2], START)
+                held.append((number, before, skip, learns[block.start:block.stop][tokens.owner], tokens.owner + texts))
                 ids.append(batch.column(0)[block.start:block.stop])
                 names.append(text_names(block))
                 size, texts = size + len(number), texts + len(block)
@@ -374,8 +391,8 @@ def _word_evidence(docs: DataFrame, learn: Column, frequent: FrequentTokens, fac
         def weighed() -> Iterator[pa.RecordBatch]:
             parts = [_unpacked(row["n"], row["payload"]) for row in rows]
             joined = Events(*(np.concatenate([getattr(events, name) for events, _ in parts])
-                              for name in ("token", "before", "skip", "lift", "learn")))
-            values, done = evidence(joined, shares, total, buckets), 0
+                              for name in ("token", "before", "skip", "learn")))
+            values, done = evidence(joined, model.value), 0
             for row, (_, text) in zip(rows, parts):
                 found, place = np.unique(text, return_inverse=True)
                 sums = np.bincount(place, values[done:done + len(text)])
@@ -388,36 +405,48 @@ def _word_evidence(docs: DataFrame, learn: Column, frequent: FrequentTokens, fac
         for batch in batches:
             ids_type = batch.schema.field("ids").type
             for row in batch.to_pylist():
-                if rows and row["bucket"] != last:
+                own = row["bucket"], row["part"]
+                if rows and own != last:
                     yield from weighed()
                     rows = []
-                last = row["bucket"]
+                last = own
                 rows.append(row)
         if rows:
             yield from weighed()
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
-        owners = {}
+        parts, last = [], None
+
+        def gathered() -> pa.RecordBatch:
+            ids, names = next((row["ids"], row["names"]) for row in parts if row["names"] is not None)
+            ids, names = pa.array(ids, ids_type), pa.array(np.frombuffer(names, np.int64))
+            value = np.zeros(len(names))
+            for row in parts:
+                value[np.frombuffer(row["place"], "<u4")] += np.frombuffer(row["sums"], "<f4")
+            return pa.RecordBatch.from_arrays(
+                [ids, names, names, pa.array(np.full(len(names), -5, np.int32)), pa.array(value / np.log(10))],
+                ["id", "text", "token", "times", "value"])
+
         for batch in batches:
             ids_type = batch.schema.field("ids").type.value_type
             for row in batch.to_pylist():
-                parts.setdefault(row["chunk"], []).append(
-                    (np.frombuffer(row["place"], "<u4"), np.frombuffer(row["sums"], "<f4")))
-                if row["names"] is not None:
-                    owners[row["chunk"]] = pa.array(row["ids"], ids_type), np.frombuffer(row["names"], np.int64)
-        for chunk, (ids, names) in owners.items():
-            place, sums = (np.concatenate(x) for x in zip(*parts.pop(chunk)))
-            value = np.bincount(place, sums, len(names)) / np.log(10)
-            yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(names), pa.array(names), pa.array(np.full(len(names), -5, np.int32)), pa.array(value)],
-                ["id", "text", "token", "times", "value"])
-
-    sent = docs.select(id_col, text_col, learn.alias("learn")).mapInArrow(
-        send, f"bucket int, chunk long, n int, payload binary, ids array<{kind}>, names binary")
-    weighed = sent.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(
+                if parts and row["chunk"] != last:
+                    yield gathered()
+                    parts = []
+                last = row["chunk"]
+                parts.append(row)
+        if parts:
+            yield gathered()
+
+    sent = scratch.keep(docs.select(id_col, text_col, learn.alias("learn")).mapInArrow(
+        send, f"bucket int, chunk long, n int, payload binary, ids array<{kind}>, names binary"), "histories")
+    # A bucket may hold one history that returns very often; its chunks are then learnt in several parts.
+    large = sent.groupBy("bucket").agg(F.sum("n").alias("size")).where(F.col("size") > 2 * BUCKET_TOKENS)
+    part = F.pmod(F.xxhash64("chunk"), F.ceil(F.col("size") / BUCKET_TOKENS))
+    dealt = sent.join(large, "bucket", "left").withColumn("part", F.coalesce(part, F.lit(0))).drop("size")
+    weighed = dealt.repartition(buckets, "bucket", "part").sortWithinPartitions("bucket", "part", "chunk").mapInArrow(
         weigh, f"chunk long, place binary, sums binary, ids array<{kind}>, names binary")
-    return weighed.repartition("chunk").mapInArrow(
+    return weighed.repartition("chunk").sortWithinPartitions("chunk").mapInArrow(
         gather, f"id {kind}, text long, token long, times int, value double")
 
 
@@ -442,8 +471,9 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     rare = counts.where(F.col("n") < frequent.least).select("token", "n")
     factor = class_factor(frequent, weights)
+    added = _word_evidence(docs, learn, counts, frequent, weights, scratch, id_col, text_col)
     found = _summed(docs, frequent, factor, id_col, text_col).join(rare, "token", "left").unionByName(
-        _word_evidence(docs, learn, frequent, factor, id_col, text_col).withColumn("n", F.lit(None).cast("long")))
+        added.withColumn("n", F.lit(None).cast("long")))
 
     def total(kind: int) -> Column:
         return F.sum(F.when(F.col("times") == kind, F.col("value")).otherwise(0.0))
@@ -461,7 +491,8 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     return each.select(
         "id", F.round("tokens").cast("long").alias("n_tokens"), F.round("known").cast("long").alias("n_known"),
         F.lit(frequent.total).cast("long").alias("train_tokens"),
-        (F.col("logs") - F.col("tokens") * norm).alias("base_score"), (F.col("logs") + F.col("histories")).alias("score"))
+        (F.col("logs") - F.col("tokens") * norm).alias("base_score"),
+        (F.col("logs") + F.col("histories")).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

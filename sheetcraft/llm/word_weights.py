@@ -1,13 +1,16 @@
 """Maximum-entropy weights for word histories, learnt bucket by bucket.
 
-A token's features are the word before it (a bigram), the word before that (a
-skip) and both (a trigram), each together with the token.  All occurrences of
-a token lie in one bucket, with all its features, so each bucket learns its own
-weights.  The few heaviest tokens are spread by their history instead.
-
-The weights multiply the chances of a simpler model.  Each token also has a
-constant that keeps its expected count as seen, so chances over all tokens sum
-to one on average over the histories of the corpus.
+The features of a token are the word before it (a bigram) and the two words
+before it (a trigram), each together with the token.  They multiply the chances
+of the class-factored model, and the chances after each history are divided by
+their sum, so they add up to one for every history.
+
+A bucket holds all that follows its histories, which is what the sums need.
+Words without a feature keep the simpler model's chance, so a sum only visits
+the words seen after a history and the classes they belong to.
+
+Weights are penalised by their size: a step leads to the counts seen less a
+discount, and what the discounts free goes to words not seen there.
 """
 
 from __future__ import annotations
@@ -18,36 +21,47 @@ import numpy as np
 
 from sheetcraft.llm.blocks import mixed
 
-HEAVY = 32
-ROUNDS = 6
-FEATURES = 3
-#: Counts that a weight of 1 must be worth, and the least expected count a step is measured by.
-DECAY = 4.0
-PRIOR = 1.0
-CELLS = 1 << 21
+ROUNDS = 3
+#: What the penalty takes from the count of each bigram and trigram.
+DISCOUNT = 0.75
+#: Histories whose class chances are held at once.
+SLICE = 1 << 16
+NUMBER_BITS = 21
+#: The word that stands before a text.
+START = (1 << NUMBER_BITS) - 1
 U64 = np.uint64
 
 
 @dataclass
 class Events:
-    """Tokens with the two words before them; ``lift`` is the log of the simpler model's chance over the token's share."""
+    """Tokens with the two words before them, as numbers below ``START``."""
 
     token: np.ndarray
     before: np.ndarray
     skip: np.ndarray
-    lift: np.ndarray
     learn: np.ndarray
 
 
-def bucket_of(token: np.ndarray, before: np.ndarray, skip: np.ndarray, buckets: int) -> np.ndarray:
-    """By token; for heavy tokens by the word before, and by both words if that one is heavy too."""
-    history = before.astype(U64) + U64(1 << 33)
-    history = np.where(before < HEAVY, history + (skip.astype(U64) + U64(1) << U64(34)), history)
-    return (mixed(np.where(token < HEAVY, history, token.astype(U64))) % U64(buckets)).astype(np.int64)
+@dataclass
+class BaseModel:
+    """Chances to start from: of a class given the two classes before, and of a number within its class.
+
+    Row ``skip * classes + before`` of ``class_chance`` belongs to that context.
+    """
+
+    class_chance: np.ndarray
+    own_class: np.ndarray
+    share: np.ndarray
+
+
+def bucket_of(before: np.ndarray, skip: np.ndarray, heavy: np.ndarray, buckets: int) -> np.ndarray:
+    """By the word before; by both words where ``heavy`` says that the word before is too common for one bucket."""
+    history = before.astype(U64) + (heavy[before] * (skip.astype(U64) + U64(1)) << U64(NUMBER_BITS))
+    return (mixed(history) % U64(buckets)).astype(np.int64)
 
 
 def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First place of each distinct key, and the number of each key."""
+    """First place of each distinct key, and the number of each key; numbers follow the order of the keys."""
     order = np.argsort(keys)
     new = np.ones(len(keys), bool)
     new[1:] = keys[order[1:]] != keys[order[:-1]]
@@ -56,76 +70,72 @@ def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[new], number
 
 
-def evidence(events: Events, shares: np.ndarray, total: int, buckets: int) -> np.ndarray:
-    """What the histories add to the log chance of each event; learnt from those marked ``learn``.
-
-    ``shares`` are the heavy tokens' shares of all ``total`` tokens.
-    """
-    token, before, skip = (x.astype(U64) for x in (events.token, events.before, events.skip))
-    pair = mixed(token << U64(24) | before)
-    first, event_triple = _groups(mixed(pair + (skip + U64(1)) * U64(0x9E3779B97F4A7C15)))
-    seen = np.bincount(event_triple, events.learn, len(first))
-    lift = np.exp(events.lift[first].astype(float))
-    heavy = events.token[first] < HEAVY
-    _, word = _groups(token[first])
-    _, bigram = _groups(pair[first])
-    _, gap = _groups(mixed(token[first] << U64(24) | skip[first] | U64(1 << 60)))
-
-    # How often a history occurs.  A bucket holds every heavy token of its histories, and of
-    # the other tokens' histories a random part beside the token's own.
-    heavy_share = min(max(float(shares.sum()), 1e-9), 1 - 1e-9)
-    scale = np.where(heavy, 1 / heavy_share, buckets / (1 - heavy_share))
-    kind = np.where(heavy, U64(1 << 62), U64(0))
-
-    def occurrences(history: np.ndarray, own: np.ndarray) -> np.ndarray:
-        cell = (mixed(history + kind) % U64(CELLS)).astype(np.int64)
-        found = np.bincount(cell, seen, CELLS)[cell]
-        return np.where(heavy, found * scale, own + (found - own) * scale)
-
-    def summed(group: np.ndarray, values: np.ndarray) -> np.ndarray:
-        return np.bincount(group, values)
-
-    n_word, n_bigram, n_gap = (summed(group, seen) for group in (word, bigram, gap))
-    share = n_word[word] / total
-    share[heavy] = shares[events.token[first][heavy]]
-    scope = np.where(heavy, max(seen[heavy].sum(), 1) / heavy_share, total)
-    chance = share * lift
-    weight_of = seen / np.maximum(n_bigram[bigram], 1)
-    base_bigram = summed(bigram, weight_of * chance * occurrences(before[first], n_bigram[bigram]))
-    weight_of = seen / np.maximum(n_gap[gap], 1)
-    base_gap = summed(gap, weight_of * chance * occurrences(skip[first] + U64(1 << 25), n_gap[gap]))
-    base_triple = chance * occurrences(before[first] << U64(24) | skip[first] | U64(1 << 61), seen)
-    # A token's expected count by the simpler model alone.
-    base_word = np.zeros(len(n_word))
-    base_word[word] = np.maximum(share * scope, 1e-9)
-    word_of_bigram, word_of_gap = np.zeros(len(n_bigram), np.int64), np.zeros(len(n_gap), np.int64)
-    word_of_bigram[bigram], word_of_gap[gap] = word, word
-
-    bigrams, gaps, triples = np.zeros(len(n_bigram)), np.zeros(len(n_gap)), np.zeros(len(seen))
-    constant = np.zeros(len(n_word))
-
-    def expected() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        by_bigram, by_gap = base_bigram * np.exp(bigrams), base_gap * np.exp(gaps)
-        # Mean factor of a token's bigrams and skips over all histories; most have neither.
-        mean_bigram = np.maximum(1 + summed(word_of_bigram, by_bigram - base_bigram) / base_word, 0.05)
-        mean_gap = np.maximum(1 + summed(word_of_gap, by_gap - base_gap) / base_word, 0.05)
-        both = base_triple * np.exp(bigrams[bigram] + gaps[gap])
-        by_triple = both * np.exp(triples)
-        more = by_triple - both
-        return (base_word * mean_bigram * mean_gap + summed(word, more),
-                by_bigram * mean_gap[word_of_bigram] + summed(bigram, more),
-                by_gap * mean_bigram[word_of_gap] + summed(gap, more), by_triple)
-
-    def step(weights: np.ndarray, n: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        slope = (n - wanted - DECAY * weights) / (wanted + PRIOR)
-        return np.where(n > 0, weights + np.log1p(np.maximum(slope, -0.9)) / FEATURES, 0)
+def _step(wanted: np.ndarray, expected: np.ndarray, history: np.ndarray, total: np.ndarray, freed: np.ndarray,
+          learnt: np.ndarray) -> np.ndarray:
+    """Change of each weight that leads its expected count to the wanted one, all others after its history included."""
+    rest = np.maximum(total - np.bincount(history, expected * learnt, len(total)), 1e-3 * total)
+    gain = np.log(rest / np.maximum(freed, 1e-9), where=freed > 0, out=np.zeros(len(total)))
+    return np.where(learnt, np.log(wanted / np.maximum(expected, 1e-30)) + gain[history], 0)
+
+
+def evidence(events: Events, base: BaseModel) -> np.ndarray:
+    """What the histories add to the log chance of each event; learnt from those marked ``learn``."""
+    classes = base.class_chance.shape[1]
+    token, before, skip = (x.astype(np.int64) for x in (events.token, events.before, events.skip))
+    _, event_history = _groups(before << NUMBER_BITS | skip)
+    first, triple = _groups(event_history << NUMBER_BITS | token)
+    token, before, skip, history = token[first], before[first], skip[first], event_history[first]
+    seen = np.bincount(triple, events.learn, len(first))
+
+    # Histories that share the word before and the class before that share their bigrams' chances.
+    of_history, _ = _groups(history)
+    of_block, block = _groups(before[of_history] * classes + base.own_class[skip[of_history]])
+    of_word, word = _groups(before[of_history][of_block])
+    context = (base.own_class[skip] * classes + base.own_class[before])[of_history][of_block]
+    of_bigram, bigram = _groups(before << NUMBER_BITS | token)
+    bigram_word = word[block[history[of_bigram]]]
+    bigram_class = base.own_class[token[of_bigram]]
+    bigram_share = base.share[token[of_bigram]]
+    cell = bigram_word * classes + bigram_class
+    chance = base.class_chance[base.own_class[skip] * classes + base.own_class[before],
+                               base.own_class[token]] * base.share[token]
+
+    n_bigram = np.bincount(bigram, seen)
+    n_history = np.bincount(history, seen)
+    n_word = np.bincount(bigram_word, n_bigram)
+    learnt, bigram_learnt = seen > 0, n_bigram > 0
+    freed = DISCOUNT * np.bincount(history, learnt)
+    word_freed = DISCOUNT * np.bincount(bigram_word, bigram_learnt)
+    bigrams, triples = np.zeros(len(n_bigram)), np.zeros(len(seen))
+
+    def sums() -> tuple[np.ndarray, np.ndarray]:
+        """The sum of all chances after each history, and what trigrams add to each chance."""
+        more = np.bincount(cell, bigram_share * np.expm1(bigrams), len(of_word) * classes)
+        more = more.reshape(-1, classes).astype(np.float32)
+        by_block = np.concatenate([
+            np.einsum("ij,ij->i", more[word[k:k + SLICE]], base.class_chance[context[k:k + SLICE]])
+            for k in range(0, len(context), SLICE)])
+        extra = chance * np.exp(bigrams[bigram]) * np.expm1(triples)
+        return np.maximum(1 + by_block[block] + np.bincount(history, extra), 1e-6), extra
+
+    def bigram_counts() -> np.ndarray:
+        total, extra = sums()
+        weight = n_history / total
+        by_block = np.bincount(block, weight).astype(np.float32)
+        by_class = np.zeros((len(of_word), classes), np.float32)
+        for k in range(0, len(context), SLICE):
+            own = word[k:k + SLICE]
+            starts = np.flatnonzero(np.diff(own, prepend=-1))
+            by_class[own[starts]] += np.add.reduceat(
+                base.class_chance[context[k:k + SLICE]] * by_block[k:k + SLICE, None], starts)
+        by_bigram = bigram_share * np.exp(bigrams) * by_class.reshape(-1)[cell]
+        return by_bigram + np.bincount(bigram, weight[history] * extra)
 
     for _ in range(ROUNDS):
-        by_word, by_bigram, by_gap, by_triple = expected()
-        constant = np.log(np.maximum(n_word, 1e-9) / np.maximum(by_word, 1e-9))
-        level = np.exp(np.where(n_word > 0, constant, 0))
-        bigrams = step(bigrams, n_bigram, by_bigram * level[word_of_bigram])
-        gaps = step(gaps, n_gap, by_gap * level[word_of_gap])
-        triples = step(triples, seen, by_triple * level[word])
-    constant = np.where(n_word > 0, np.log(np.maximum(n_word, 1e-9) / np.maximum(expected()[0], 1e-9)), 0)
-    return (constant[word] + bigrams[bigram] + gaps[gap] + triples)[event_triple]
+        bigrams += _step(np.maximum(n_bigram - DISCOUNT, 1e-3), bigram_counts(), bigram_word, n_word, word_freed,
+                         bigram_learnt)
+        total, _ = sums()
+        expected = (n_history / total)[history] * chance * np.exp(bigrams[bigram] + triples)
+        triples += _step(np.maximum(seen - DISCOUNT, 1e-3), expected, history, n_history, freed, learnt)
+    total, _ = sums()
+    return (bigrams[bigram] + triples - np.log(total)[history])[triple]
