@@ -31,7 +31,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sheetcraft.llm.blocks import LOWER, Block, mixed, prefix_sums, span_hashes, text_blocks, words
@@ -314,6 +314,30 @@ def base_model(counts: DataFrame, frequent: FrequentTokens, weights: np.ndarray)
     return BaseModel(chances, own_class, share), size > BUCKET_TOKENS * HEAVY_SHARE
 
 
+def histories(tokens: Tokens, frequent: FrequentTokens, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of each token, of the token before it and of the one before that; ``START`` where the text begins."""
+    number = frequent.numbers(tokens, ranks)
+    before, skip = np.full(len(number), START), np.full(len(number), START)
+    before[1:] = np.where(tokens.owner[1:] == tokens.owner[:-1], number[:-1], START)
+    skip[2:] = np.where(tokens.owner[2:] == tokens.owner[:-2], number[:-2], START)
+    return number, before, skip
+
+
+def large_buckets(texts: DataFrame, known: Broadcast, buckets: int) -> DataFrame:
+    """``(bucket, size)`` of the buckets with more than twice the usual tokens: a history there returns very often."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, heavy = known.value
+        ranks = frequent.ranks()
+        for batch in batches:
+            for block in text_blocks(batch.column(0)):
+                _, before, skip = histories(tokens_of(block), frequent, ranks)
+                bucket, n = np.unique(bucket_of(before, skip, heavy, buckets), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int32)), pa.array(n)], ["bucket", "n"])
+
+    sizes = texts.mapInArrow(run, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("size"))
+    return sizes.where(F.col("size") > 2 * BUCKET_TOKENS)
+
+
 def _packed(events: Events, text: np.ndarray, heavy: np.ndarray, buckets: int) -> Iterator[tuple[int, int, bytes]]:
     """``(bucket, tokens, payload)``: the events of each bucket as compressed byte planes."""
     bucket = bucket_of(events.before, events.skip, heavy, buckets)
@@ -370,10 +394,7 @@ def _word_evidence(docs: DataFrame, learn: Column, counts: DataFrame, frequent:
             learns = batch.column(2).fill_null(False).to_numpy(zero_copy_only=False)
             for block in text_blocks(batch.column(1)):
                 tokens = tokens_of(block)
-                number = frequent.numbers(tokens, ranks)
-                before, skip = np.full(len(number), START), np.full(len(number), START)
-                before[1:] = np.where(tokens.owner[1:] == tokens.owner[:-1], number[:-1], START)
-                skip[2:] = np.where(tokens.owner[2:] == tokens.owner[:-2], number[:-2], START)
+                number, before, skip = histories(tokens, frequent, ranks)
                 held.append((number, before, skip, learns[block.start:block.stop][tokens.owner], tokens.owner + texts))
                 ids.append(batch.column(0)[block.start:block.stop])
                 names.append(text_names(block))
@@ -438,10 +459,10 @@ def _word_evidence(docs: DataFrame, learn: Column, counts: DataFrame, frequent:
         if parts:
             yield gathered()
 
-    sent = scratch.keep(docs.select(id_col, text_col, learn.alias("learn")).mapInArrow(
-        send, f"bucket int, chunk long, n int, payload binary, ids array<{kind}>, names binary"), "histories")
-    # A bucket may hold one history that returns very often; its chunks are then learnt in several parts.
-    large = sent.groupBy("bucket").agg(F.sum("n").alias("size")).where(F.col("size") > 2 * BUCKET_TOKENS)
+    sent = docs.select(id_col, text_col, learn.alias("learn")).mapInArrow(
+        send, f"bucket int, chunk long, n int, payload binary, ids array<{kind}>, names binary")
+    # Large buckets are learnt in parts.  Their table is stored, so Spark knows its size before it plans the join.
+    large = scratch.keep(large_buckets(docs.select(text_col), known, buckets), "large-buckets")
     part = F.pmod(F.xxhash64("chunk"), F.ceil(F.col("size") / BUCKET_TOKENS))
     dealt = sent.join(large, "bucket", "left").withColumn("part", F.coalesce(part, F.lit(0))).drop("size")
     weighed = dealt.repartition(buckets, "bucket", "part").sortWithinPartitions("bucket", "part", "chunk").mapInArrow(
