@@ -36,7 +36,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where each document's tokens lie in sequences of 1024."""
+    """Each document's token ids, packed into sequences of 1024."""
     return packing.packed_texts(docs)
 
 

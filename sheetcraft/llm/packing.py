@@ -88,29 +88,33 @@ def cut(tokens: int, capacity: int = CAPACITY) -> list[tuple[int, int]]:
 
 def pieces(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text",
            capacity: int = CAPACITY) -> DataFrame:
-    """``(id, piece, start, length, ids_crc32)`` of all texts; a null or empty text is its end token alone."""
+    """``(id, piece, start, length, ids_crc32, ids)`` of all texts; a null or empty text is its end token alone."""
     end = np.array([END_TOKEN], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(folder).encode
         for batch in batches:
-            row, piece, starts, lengths, sums = [], [], [], [], []
+            row, piece, starts, lengths, sums, tokens = [], [], [], [], [], []
             for k, text in enumerate(batch.column(1)):
                 ids = encode(text.as_py() or "") + end
+                tokens.append(ids)
                 for number, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
                     row.append(k)
                     piece.append(number)
                     starts.append(start)
                     lengths.append(length)
                     sums.append(zlib.crc32(ids[4 * start:4 * (start + length)]))
+            # The pieces of a text follow each other and leave nothing out, so their ids lie end to end.
+            bounds = pa.array(np.cumsum([0, *lengths]), pa.int32())
+            ids = pa.ListArray.from_arrays(bounds, pa.array(np.frombuffer(b"".join(tokens), "<i4")))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()),
-                 *(pa.array(x, pa.int64()) for x in (starts, lengths, sums))],
-                ["id", "piece", "start", "length", "ids_crc32"])
+                 *(pa.array(x, pa.int64()) for x in (starts, lengths, sums)), ids],
+                ["id", "piece", "start", "length", "ids_crc32", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(
-        run, f"id {kind}, piece int, start long, length long, ids_crc32 long")
+        run, f"id {kind}, piece int, start long, length long, ids_crc32 long, ids array<int>")
 
 
 def best_fit(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np.ndarray]:
@@ -193,11 +197,19 @@ def pack(pieces: DataFrame, scratch: Scratch, capacity: int = CAPACITY, group_pi
 
 def packed_texts(docs: DataFrame, folder: str | None = None, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """Where each piece of each text lies; ``folder`` holds the vocabulary, by default ``$TOKENIZER_DIR``."""
+    """Every piece of each text with its token ids, its sequence and its place there.
+
+    A sequence is the ``ids`` of its pieces in order of ``offset``.  ``folder``
+    holds the vocabulary, by default ``$TOKENIZER_DIR``.  Packing needs only the
+    lengths; the ids are stored beside them and joined to the places found.
+    """
+    scratch = Scratch(docs.sparkSession, "packing")
     found = pieces(docs, folder or os.environ["TOKENIZER_DIR"], id_col, text_col)
-    return pack(found, Scratch(docs.sparkSession, "packing")).withColumnRenamed("id", id_col)
+    found = scratch.keep(found.withColumn("number", F.monotonically_increasing_id()), "tokens")
+    placed = pack(found.drop("ids"), scratch)
+    return placed.join(found.select("number", "ids"), "number").drop("number").withColumnRenamed("id", id_col)
 
 
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens."""
-    return packed_texts(read_table(spark, data_dir, "documents"))
+    return packed_texts(read_table(spark, data_dir, "documents")).drop("ids")

@@ -137,6 +137,15 @@ def test_pieces_rebuild_the_tokens_and_sequences_are_full(spark):
     assert max(sequences.values()) <= 1024 and least <= len(sequences) <= least + 2
 
 
+def test_packed_sequences_hold_the_tokens_of_every_text(spark):
+    docs = spark.createDataFrame(list(enumerate(ODD_TEXTS)), "doc_id int, text string")
+    rows = packing.packed_texts(docs).collect()
+    full = tokenizers.Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    for k, text in enumerate(ODD_TEXTS):
+        own = sorted((r for r in rows if r.doc_id == k), key=lambda r: r.piece)
+        assert [i for r in own for i in r.ids] == [*full.encode(text or "", add_special_tokens=False).ids, 2]
+
+
 def test_language_model_against_plain_counts(spark):
     texts = [*ODD_TEXTS[:8], *(prose(k, 120, lang) for k in range(30) for lang in ("en", "fr"))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
