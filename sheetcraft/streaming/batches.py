@@ -73,8 +73,13 @@ def merge_batch(rows: DataFrame, root: str, batch_id: int, merge: Callable[[Data
     if before is not None:
         touched = rows.select(SECTION).distinct()
         rows = rows.unionByName(before.join(touched, SECTION, "left_semi").select(rows.columns))
-    merged = merge(rows).write.mode("overwrite")
-    (merged.partitionBy(SECTION) if section else merged).parquet(batch_path(root, batch_id))
+    merged = merge(rows)
+    if section:
+        # Gathered by section, or every task would write a file for each of them.
+        writer = merged.repartition(SECTION).write.partitionBy(SECTION)
+    else:
+        writer = merged.write
+    writer.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
 def run_to_end(writer, checkpoint: str):
