@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from sheetcraft.sources import tablesets
 from sheetcraft.streaming.batches import batch_path, current, merge_batch
 
 
@@ -20,3 +21,11 @@ def test_a_batch_writes_each_section_once(spark, tmp_path):
     files = [name for folder in folders for name in os.listdir(folder) if name.endswith(".parquet")]
     assert (len(folders), len(files)) == (5, 5)
     assert current(spark, root).count() == 4000
+
+
+def test_many_members_are_stored_without_a_folder_each(spark, tmp_path):
+    path = str(tmp_path / "set")
+    rows = spark.range(0, 3000, 1, 4).selectExpr("nullif(concat('m', id % 300), 'm7') AS member", "id AS row_index")
+    saved = tablesets.save_by_member(rows, path, "member", ["row_index"])
+    assert not [entry.name for entry in os.scandir(path) if entry.is_dir()]
+    assert saved.exceptAll(rows).isEmpty() and saved.count() == 3000
