@@ -51,7 +51,11 @@ def parse_datetime(c: Column, formats=DEFAULT_FORMATS, serial_days: tuple[int, i
     a whole number in that inclusive range is read as a 1900-system
     spreadsheet day serial (days after 1899-12-30).
     """
-    text = strip(c)
+    return parse_trimmed_datetime(strip(c), formats, serial_days)
+
+
+def parse_trimmed_datetime(text: Column, formats=DEFAULT_FORMATS, serial_days: tuple[int, int] | None = None) -> Column:
+    """:func:`parse_datetime` for text without white space around it."""
     candidates = [_parse_one(text, spec) for spec in formats]
     if serial_days is not None:
         lo, hi = serial_days

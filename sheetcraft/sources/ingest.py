@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetcraft.functions.dates import (DMY_SLASH_STRICT, YMD_CHINESE, YMD_HMS_STRICT, YMD_SLASH, YMD_STRICT,
-                                        parse_datetime)
+                                        parse_trimmed_datetime)
 from sheetcraft.functions.numbers import parse_amount, parse_whole
 from sheetcraft.functions.text import blank_to_null
 
@@ -58,7 +58,8 @@ def typed_detail(rows: DataFrame, sheet_index: int = 0) -> DataFrame:
     header = (sheets.filter(is_header).groupBy(*SHEET_KEY)
               .agg(F.min(F.struct(F.col("row_index").alias("at"), F.col("_cells").alias("labels"))).alias("_h"))
               .select(*SHEET_KEY, F.col("_h.at").alias("_header_at"), F.col("_h.labels").alias("_labels")))
-    data = (sheets.join(header, SHEET_KEY)
+    # Files are dealt out by their key: a join that sends all rows to the headers would parse them in one task.
+    data = (sheets.join(header.hint("shuffle_hash"), SHEET_KEY)
             .filter(F.col("row_index") > F.col("_header_at"))
             .filter(~F.forall("_cells", lambda c: c.isNull()))
             .filter(~F.coalesce(F.try_element_at("_cells", F.lit(1)) == TOTAL_LABEL, F.lit(False))))
@@ -68,14 +69,17 @@ def typed_detail(rows: DataFrame, sheet_index: int = 0) -> DataFrame:
         pos = _position(labels, *names)
         return F.when(pos.isNotNull(), F.try_element_at(F.col("_cells"), pos))
 
-    return data.select(
+    # Cells are looked up first: reading a value refers to its text many times.
+    texts = data.select(
         "file_id", "sheet_index", "row_index",
-        parse_datetime(cell(DATE), DETAIL_DATE_FORMATS, SERIAL_DAYS).alias("order_date"),
-        cell(ORDER_NO).alias("order_no"),
-        cell(CUSTOMER).alias("customer"),
-        cell(PRODUCT).alias("product_code"),
-        parse_whole(cell(QUANTITY)).alias("quantity"),
-        parse_amount(cell(*PRICE_LABELS)).alias("unit_price"),
-        cell(REMARK).alias("remark"),
+        cell(DATE).alias("date"), cell(ORDER_NO).alias("order_no"), cell(CUSTOMER).alias("customer"),
+        cell(PRODUCT).alias("product_code"), cell(QUANTITY).alias("quantity"), cell(*PRICE_LABELS).alias("price"),
+        cell(REMARK).alias("remark"))
+    return texts.select(
+        "file_id", "sheet_index", "row_index",
+        parse_trimmed_datetime(F.col("date"), DETAIL_DATE_FORMATS, SERIAL_DAYS).alias("order_date"),
+        "order_no", "customer", "product_code",
+        parse_whole(F.col("quantity")).alias("quantity"),
+        parse_amount(F.col("price")).alias("unit_price"),
+        "remark",
     )
-

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from sheetcraft.operators.ordering import remove_duplicates
 from sheetcraft.sources.ingest import TYPED_DETAIL_SCHEMA, typed_detail
-from sheetcraft.streaming.batches import SECTION, current, merge_batch, read_batches, run_to_end, write_batch
+from sheetcraft.streaming.batches import (SECTION, batch_path, current, merge_batch, read_batches, run_to_end,
+                                          write_batch)
 
 ENTRY_ORDER = ["entered_at", "line_id"]
 LINE = ["line_id"]
@@ -46,8 +47,8 @@ def ingest_report_files(stream: DataFrame, target: str, checkpoint: str) -> None
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        typed = typed_detail(batch)
-        write_batch(typed, f"{target}/rows", batch_id)
+        write_batch(typed_detail(batch), f"{target}/rows", batch_id)
+        typed = batch.sparkSession.read.schema(TYPED_DETAIL_SCHEMA).parquet(batch_path(f"{target}/rows", batch_id))
         counts = typed.groupBy("file_id").agg(F.count(F.lit(1)).alias("typed_rows"))
         files = batch.groupBy("file_id").agg(F.count(F.lit(1)).alias("sheet_rows"))
         log = files.join(counts, "file_id", "left").select(
