Read only the touched sections when a batch is merged

Symptom: order_lines_upsert_stream shuffled 1120 MB for 1.79 million order lines. Each batch, and each read of the table, joined all stored versions with a list of the newest ones, which shuffled every version.
Evidence: at ten times sf0.1, 258 MB of the shuffles only picked the newest version of each section, and stored rows were read again with every batch.
Fix: the newest version of a section is found by its folder. A batch reads just the sections that its rows belong to, and reading the table needs no join. The section name is no longer shuffled with the rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1031 -> 951 s, shuffle 11.39 -> 7.88 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.17 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 503 -> 268 MB; at 6 GB of input CPU 4254 -> 4646 s, shuffle 69.60 -> 48.22 GB, spill 11.08 -> 10.90 GB, read 21.64 -> 19.69 GB, longest task 40 -> 42 s, peak JVM execution memory of a task 973 -> 906 MB; with hot keys, at 1 GB of input CPU 1076 -> 894 s, shuffle 11.38 -> 7.92 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.17 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 503 -> 268 MB.

@@ -15,8 +15,9 @@ rewrites only the sections that it touches.
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetcraft.sources import storage
@@ -48,13 +49,36 @@ def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
 
 
 SECTION = "_section"
+#: Where Spark's writer puts rows whose section is missing.
+NO_SECTION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def section_folders(root: str, before: int | None = None) -> dict[str, str]:
+    """The folder with the newest version of each section (of those before a batch).
+
+    Empty for tables that are not divided.  Rows without a section belong to no version.
+    """
+    prefix = f"{BATCH_COLUMN}="
+    batches = sorted(int(name.removeprefix(prefix)) for name in storage.folders(root) if name.startswith(prefix))
+    newest = {}
+    for batch_id in batches:
+        if before is None or batch_id < before:
+            path = batch_path(root, batch_id)
+            newest |= {unquote(name.removeprefix(f"{SECTION}=")): storage.join(path, name)
+                       for name in storage.folders(path) if name.startswith(f"{SECTION}=")}
+    newest.pop(NO_SECTION, None)
+    return newest
 
 
 def current(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
     """The newest version of each section (of those before a batch), with its ``_section``; None if there is none."""
     if not storage.exists(root):
         return None
-    versions = spark.read.option("basePath", root).parquet(root)
+    reader = spark.read.option("basePath", root)
+    folders = section_folders(root, before)
+    if folders:
+        return reader.parquet(*folders.values()).drop(BATCH_COLUMN)
+    versions = reader.parquet(root)
     if before is not None:
         versions = versions.where(F.col(BATCH_COLUMN) < before)
     newest = versions.groupBy(SECTION).agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
@@ -68,18 +92,28 @@ def merge_batch(rows: DataFrame, root: str, batch_id: int, merge: Callable[[Data
     ``merge`` turns old and new rows together into the rows to keep.
     ``section`` is an SQL expression; rows that may replace each other share its value.
     """
-    rows = rows.withColumn(SECTION, F.expr(section) if section else F.lit("all"))
+    if section:
+        _merge_sections(rows, root, batch_id, merge, F.expr(section).cast("string"))
+        return
+    rows = rows.withColumn(SECTION, F.lit("all"))
     before = current(rows.sparkSession, root, batch_id)
     if before is not None:
         touched = rows.select(SECTION).distinct()
         rows = rows.unionByName(before.join(touched, SECTION, "left_semi").select(rows.columns))
-    merged = merge(rows)
-    if section:
-        # Gathered by section, or every task would write a file for each of them.
-        writer = merged.repartition(SECTION).write.partitionBy(SECTION)
-    else:
-        writer = merged.write
-    writer.mode("overwrite").parquet(batch_path(root, batch_id))
+    merge(rows).write.mode("overwrite").parquet(batch_path(root, batch_id))
+
+
+def _merge_sections(rows: DataFrame, root: str, batch_id: int, merge: Callable[[DataFrame], DataFrame],
+                    section: Column) -> None:
+    """Merge a batch with the sections that it touches; no other files are read."""
+    folders = section_folders(root, batch_id)
+    if folders:
+        touched = [folders[name] for name, in rows.select(section).distinct().collect() if name in folders]
+        if touched:
+            rows = rows.unionByName(rows.sparkSession.read.parquet(*touched).select(rows.columns))
+    # Gathered by section, or every task would write a file for each of them.
+    gathered = merge(rows).repartition(section).withColumn(SECTION, section)
+    gathered.write.partitionBy(SECTION).mode("overwrite").parquet(batch_path(root, batch_id))
 
 
 def run_to_end(writer, checkpoint: str):
