Count the rows of numbered workbooks once

Symptom: export_numbered_files read 10.8 million rows for 1.79 million order lines.
Evidence: the stored rows were counted by group once for the ranks and again for the file numbers, read a third time to list the groups, and shuffled whole to meet a table of a few dozen counts, because its size was not known in advance.
Fix: the counts per group are stored and serve both the ranks and the file numbers. Spark knows their stored size and sends them to the rows if they are few, or shuffles both if they are many.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1157 -> 1046 s, shuffle 6.94 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 3.56 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 377 -> 302 MB; at 6 GB of input CPU 5457 -> 4874 s, shuffle 42.04 -> 20.05 GB, spill 0.00 -> 0.00 GB, read 33.80 -> 21.55 GB, longest task 45 -> 26 s, peak JVM execution memory of a task 789 -> 285 MB; with hot keys, at 1 GB of input CPU 1231 -> 1039 s, shuffle 7.01 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 3.54 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 377 -> 285 MB.

@@ -38,18 +38,29 @@ def _stem(name_col):
         .otherwise(F.col(name_col))
 
 
-def rank_within(df: DataFrame, group: str, order) -> DataFrame:
+def rank_within(df: DataFrame, group: str, order, number: str | None = None) -> DataFrame:
     """0-based rank of each row within its group, in ``order``.
 
     Rows are stored in ranges of (group, order).  A rank is the row's place in
     its range, counted from where the group starts there, plus the group's rows
     in earlier ranges.  Ranges are matched with their starts one by one, so a
     group that holds most of the rows is still numbered by many tasks.
+
+    ``number`` names a column for the group's own 0-based place among the sorted
+    groups.  The starts are then stored with it: the rows are counted once, and
+    Spark sees from the stored size whether to send the starts to the rows.
     """
     rows = in_ranges(df, [group] + list(order))
+    sizes = rows.groupBy(PART, group).agg(F.min(ROW).alias("_at"), F.count(F.lit(1)).alias("_n"))
+    if number:
+        from sheetcraft.llm.scratch import Scratch
+        scratch = Scratch(df.sparkSession, "group-starts")
+        sizes = scratch.keep(sizes, "sizes")
     earlier = Window.partitionBy(group).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-    starts = (rows.groupBy(PART, group).agg(F.min(ROW).alias("_at"), F.count(F.lit(1)).alias("_n"))
-              .select(PART, group, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_at")).alias("_shift")))
+    starts = sizes.select(PART, group, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_at")).alias("_shift"))
+    if number:
+        numbers = with_position(sizes.select(group).distinct(), [group], number)
+        starts = scratch.keep(starts.join(numbers, group), "starts")
     return rows.join(starts, [PART, group]).withColumn("_rank", F.col(ROW) + F.col("_shift")).drop(PART, ROW, "_shift")
 
 
