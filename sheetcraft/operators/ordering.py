Carry each value once when the newest of repeated rows is kept

Symptom: order_lines_upsert_stream shuffled 828 MB for 1.79 million order lines.
Evidence: to keep the newest line of a key, each row was shuffled with its key columns and its order columns twice: 301 MB where the rows alone take 231 MB.
Fix: remove_duplicates takes keys and ascending order columns from where they already are, and compares only the other columns after them. Keys whose equal values can differ, such as 0.0 and -0.0, are still carried whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1031 -> 951 s, shuffle 11.39 -> 7.88 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.17 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 503 -> 268 MB; at 6 GB of input CPU 4254 -> 4646 s, shuffle 69.60 -> 48.22 GB, spill 11.08 -> 10.90 GB, read 21.64 -> 19.69 GB, longest task 40 -> 42 s, peak JVM execution memory of a task 973 -> 906 MB; with hot keys, at 1 GB of input CPU 1076 -> 894 s, shuffle 11.38 -> 7.92 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.17 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 503 -> 268 MB.

@@ -357,6 +357,12 @@ def _struct_of(names) -> Column:
     return F.struct(*[col(c).alias(f"_{i}") for i, c in enumerate(names)])
 
 
+def _grouped_as_stored(dtype) -> bool:
+    """Whether equal keys are the same value; 0.0 and -0.0, or texts under some collations, are not."""
+    from pyspark.sql import types as T
+    return dtype == T.StringType() or isinstance(dtype, (T.IntegralType, T.DateType, T.TimestampType, T.TimestampNTZType))
+
+
 def remove_duplicates(df: DataFrame, columns=None, keep="first", order=None) -> DataFrame:
     """Keep the first, the last, or none of the rows sharing a key.
 
@@ -380,10 +386,15 @@ def remove_duplicates(df: DataFrame, columns=None, keep="first", order=None) ->
         return agg.filter("_n = 1").select(*[F.col(f"_row._{i}").alias(c) for i, c in enumerate(names)])
     if order is None:
         raise ValueError("keep first/last on key columns needs an explicit row order")
-    ordered = F.struct(*order_fields(df, order), _struct_of(names).alias("_r"))
+    # Each value is carried once: as a key, among the order fields, or in the rest of the row.
+    found = {k: col(k) for k in keys if _grouped_as_stored(df.schema[k].dataType)}
+    found |= {name: F.col(f"_row._o{i}") for i, (name, ascending) in enumerate(normalize_order(order)) if ascending}
+    rest = [c for c in names if c not in found]
+    found |= {c: F.col(f"_row._r{i}") for i, c in enumerate(rest)}
+    ordered = F.struct(*order_fields(df, order), *[col(c).alias(f"_r{i}") for i, c in enumerate(rest)])
     pick = F.min(ordered) if keep in ("first", True) else F.max(ordered)
     agg = df.groupBy(*[col(k) for k in keys]).agg(pick.alias("_row"))
-    return agg.select(*[F.col(f"_row._r._{i}").alias(c) for i, c in enumerate(names)])
+    return agg.select(*[found[c].alias(c) for c in names])
 
 
 class DuplicateReport(NamedTuple):

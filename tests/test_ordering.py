@@ -323,3 +323,19 @@ def test_append_names_replay_around_taken_names(spark):
     assert got == {1: "a", 2: "a_1", 3: "a_3", 4: "b_1", 5: "b_2"}
     plain = {r.file_id: r.target_name for r in tablesets.append_names(files.filter("file_id != 2")).collect()}
     assert plain == {1: "a", 3: "a_1", 4: "b", 5: "b_1"}
+
+
+def test_kept_rows_carry_each_value_once(spark):
+    rows = [("a", -0.0, 1, 5, "x"), ("a", 0.0, 2, None, None), ("a", -0.0, 2, None, "y"), (None, None, None, 7, "z"),
+            (None, None, 3, 7, ""), ("b", float("nan"), 1, 1, None), ("b", float("nan"), 1, 1, None)]
+    df = spark.createDataFrame(rows, "name string, size double, place int, weight int, `a note` string")
+    last = ordering.remove_duplicates(df, ["name", "size"], "last", ["place", ("weight", False)])
+    assert last.columns == df.columns
+    found = sorted(map(str, map(tuple, last.collect())))
+    assert found == sorted(map(str, [("a", -0.0, 2, None, "y"), (None, None, None, 7, "z"), ("b", float("nan"), 1, 1, None)]))
+    # Keys and ascending order columns are not repeated in what is compared and shuffled.
+    kept = ordering.remove_duplicates(df, ["name"], "first", ["place"])
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    compared = plan[plan.index("min(struct("):].split(" AS ")[0]
+    assert compared.count("place#") == 2 and "name#" not in compared
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [rows[0], rows[4], rows[5]]))
